@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.checksql import UTC_EVENTS
 from cartlens.functions import half_up_ratio, month_key, safe_ratio, truncate_time, utc_date
 from cartlens.functions import weekday_name, weekday_order
 from cartlens.schema import CART, FUNNEL_TYPES, PURCHASE, UNKNOWN_BRAND, VIEW
@@ -134,3 +135,75 @@ def new_users_per_month(ev: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("new_users"))
         .orderBy("month")
     )
+
+
+# --- DuckDB check queries ------------------------------------------------------
+
+HOURLY_ACTIVITY_SQL = f"""
+WITH {UTC_EVENTS},
+c AS (SELECT CAST(hour(event_time) AS INTEGER) AS hour,
+             count(*) FILTER (WHERE event_type = 'view') AS total_views,
+             count(*) FILTER (WHERE event_type = 'cart') AS total_cart,
+             count(*) FILTER (WHERE event_type = 'purchase') AS total_purchase
+      FROM ev WHERE event_type IN ('view', 'cart', 'purchase') AND event_time IS NOT NULL GROUP BY 1)
+SELECT hour, total_views, CAST(total_views AS DOUBLE) / (total_views + total_cart + total_purchase) AS view_per,
+       total_cart, CAST(total_cart AS DOUBLE) / (total_views + total_cart + total_purchase) AS cart_per,
+       total_purchase, CAST(total_purchase AS DOUBLE) / (total_views + total_cart + total_purchase) AS purchase_per,
+       total_views + total_cart + total_purchase AS total_interactions
+FROM c ORDER BY total_interactions DESC, hour
+"""
+
+_WEEKDAYS = f"""{UTC_EVENTS},
+g AS (SELECT event_time, event_type, count(*) AS n FROM ev
+      WHERE event_type IN ('view', 'cart', 'purchase') AND event_time IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT dayname(event_time) AS day, isodow(event_time) AS dow,
+             count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+             CAST(sum(n) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase_events,
+             count(*) FILTER (WHERE event_type = 'cart') AS cart_count,
+             CAST(sum(n) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart_events,
+             count(*) FILTER (WHERE event_type = 'view') AS view_count,
+             CAST(sum(n) FILTER (WHERE event_type = 'view') AS BIGINT) AS view_events,
+             CAST(sum(n) AS BIGINT) AS total_events
+      FROM g GROUP BY 1, 2),
+a AS (SELECT *,
+        CASE WHEN purchase_count = 0 THEN NULL
+             ELSE CAST((200 * purchase_events + purchase_count) // (2 * purchase_count) AS DOUBLE) / 100 END AS purchase_avg,
+        CASE WHEN cart_count = 0 THEN NULL
+             ELSE CAST((200 * cart_events + cart_count) // (2 * cart_count) AS DOUBLE) / 100 END AS cart_avg,
+        CASE WHEN view_count = 0 THEN NULL
+             ELSE CAST((200 * view_events + view_count) // (2 * view_count) AS DOUBLE) / 100 END AS view_avg
+      FROM w)"""
+
+WEEKDAY_ACTIVITY_SQL = f"""
+WITH {_WEEKDAYS}
+SELECT day, purchase_count, purchase_avg, cart_count, cart_avg, view_count, view_avg,
+       purchase_count + cart_count + view_count AS total_interactions, total_events
+FROM a ORDER BY purchase_count DESC, dow
+"""
+
+WEEKDAY_INTENSITY_SQL = f"""
+WITH {_WEEKDAYS}
+SELECT day, cart_avg AS cart, purchase_avg AS purchase, view_avg AS view
+FROM a ORDER BY purchase_avg DESC NULLS LAST, dow
+"""
+
+BUSIEST_DAYS_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS interactions FROM ev
+WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY interactions DESC, event_date LIMIT 10
+"""
+
+BRAND_SHARE_SQL = f"""
+WITH {UTC_EVENTS},
+t AS (SELECT count(*) AS total FROM ev),
+b AS (SELECT brand, count(*) AS interactions FROM ev
+      WHERE brand IS NOT NULL AND brand <> 'unknown' GROUP BY brand)
+SELECT brand, interactions, CAST((20000 * interactions + total) // (2 * total) AS DOUBLE) / 100 AS percentage
+FROM b CROSS JOIN t ORDER BY interactions DESC, brand LIMIT 5
+"""
+
+NEW_USERS_PER_MONTH_SQL = f"""
+WITH {UTC_EVENTS},
+f AS (SELECT user_id, min(event_time) AS first_seen FROM ev WHERE event_time IS NOT NULL GROUP BY user_id)
+SELECT strftime(first_seen, '%Y-%m') AS month, count(*) AS new_users FROM f GROUP BY 1 ORDER BY 1
+"""

@@ -7,6 +7,8 @@ import random
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlens.checksql import UTC_EVENTS
+
 from cartlens.functions import month_key, unit_hash
 from cartlens.schema import EVENT_COLUMNS, UNKNOWN_BRAND, UNSPECIFIED_CATEGORY
 
@@ -174,3 +176,62 @@ def attach_products(facts: DataFrame, products: DataFrame) -> DataFrame:
         "user_id",
         "user_session",
     )
+
+
+# --- DuckDB check queries ------------------------------------------------------
+
+EVENTS_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session FROM ev
+"""
+
+DROP_DUPLICATE_EVENTS_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM ev
+"""
+
+FILL_MISSING_LABELS_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT event_time, event_type, product_id, category_id, coalesce(category_code, 'not specified') AS category_code,
+       coalesce(brand, 'unknown') AS brand, price, user_id, user_session
+FROM ev
+"""
+
+MONTHLY_EXTRACT_SQL = f"""
+WITH {UTC_EVENTS},
+r AS (SELECT strftime(event_time, '%Y-%m') AS month,
+             row_number() OVER (PARTITION BY strftime(event_time, '%Y-%m')
+                                ORDER BY user_session NULLS FIRST, event_time NULLS FIRST, event_type NULLS FIRST,
+                                         product_id NULLS FIRST, category_id NULLS FIRST, category_code NULLS FIRST,
+                                         brand NULLS FIRST, price NULLS FIRST, user_id NULLS FIRST) AS position,
+             event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+      FROM ev WHERE event_time IS NOT NULL)
+SELECT month, CAST(position AS INTEGER) AS position, event_time, event_type, product_id, category_id,
+       category_code, brand, price, user_id, user_session
+FROM r WHERE position <= 3000
+"""
+
+SPLIT_PRODUCTS_SQL = """
+SELECT DISTINCT product_id AS id, category_id, category_code, brand FROM shop_events
+"""
+
+ATTACH_PRODUCTS_SQL = """
+WITH c AS (SELECT id, category_id, category_code, brand,
+                  row_number() OVER (PARTITION BY id ORDER BY category_id DESC NULLS LAST,
+                                     category_code DESC NULLS LAST, brand DESC NULLS LAST) AS k
+           FROM product_catalog)
+SELECT timezone('UTC', try_strptime(f.date_time, '%Y-%m-%dT%H:%M:%S.%g%z')) AS event_time, f.event_type,
+       f.product_id, c.category_id, c.category_code, c.brand, f.price, f.user_id, f.user_session
+FROM event_facts f LEFT JOIN c ON c.id = f.product_id AND c.k = 1
+"""
+
+LATEST_PRODUCT_STATE_SQL = f"""
+WITH {UTC_EVENTS},
+r AS (SELECT product_id, category_id, category_code, brand, price, event_time AS last_seen,
+             row_number() OVER (PARTITION BY product_id ORDER BY event_time DESC NULLS LAST,
+                                category_id DESC NULLS LAST, category_code DESC NULLS LAST,
+                                brand DESC NULLS LAST, price DESC NULLS LAST) AS k
+      FROM ev WHERE event_time IS NOT NULL)
+SELECT product_id, category_id, category_code, brand, price, last_seen FROM r WHERE k = 1
+"""

@@ -160,3 +160,74 @@ def data_profile(df: DataFrame, skew_threshold: float = 1.0, cardinality_thresho
             "high_cardinality",
         )
     )
+
+
+# --- DuckDB check queries over the event table ---------------------------------
+
+_EVENT_COLUMNS_SQL = (
+    ("event_time", "timestamp", False),
+    ("event_type", "string", False),
+    ("product_id", "bigint", True),
+    ("category_id", "bigint", True),
+    ("category_code", "string", False),
+    ("brand", "string", False),
+    ("price", "decimal(10,2)", True),
+    ("user_id", "bigint", True),
+    ("user_session", "string", False),
+)
+
+
+def _cell_bytes_sql(name: str, ddl: str) -> str:
+    return f"coalesce(strlen({name}), 0)" if ddl == "string" else f"CASE WHEN {name} IS NULL THEN 0 ELSE 8 END"
+
+
+PROFILE_OVERVIEW_SQL = f"""
+WITH d AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM shop_events)),
+m AS (SELECT count(*) AS rows,
+             {" + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c, _, _ in _EVENT_COLUMNS_SQL)} AS missing_cells,
+             sum({" + ".join(_cell_bytes_sql(c, t) for c, t, _ in _EVENT_COLUMNS_SQL)}) AS size_bytes
+      FROM shop_events)
+SELECT rows, 9 AS columns, missing_cells,
+       CASE WHEN rows = 0 THEN NULL ELSE CAST(missing_cells AS DOUBLE) / (rows * 9) END AS missing_share,
+       rows - d.n AS duplicate_rows, CAST(coalesce(size_bytes, 0) AS BIGINT) AS size_bytes,
+       4 AS numeric_columns, 5 AS categorical_columns
+FROM m CROSS JOIN d
+"""
+
+PROFILE_MISSING_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) END "
+    f"AS missing_share FROM shop_events"
+    for i, (c, _, _) in enumerate(_EVENT_COLUMNS_SQL)
+)
+
+
+def _distribution_sql(name: str, numeric: bool) -> str:
+    if not numeric:
+        return (
+            f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values, "
+            f"CAST(NULL AS DOUBLE) AS skewness, false AS is_skewed, count(DISTINCT {name}) > 50 AS high_cardinality "
+            f"FROM shop_events"
+        )
+    x = f"CAST({name} AS DOUBLE)"
+    skew = (
+        f"CASE WHEN avg(({x} - mu) * ({x} - mu)) > 0 THEN avg(({x} - mu) * ({x} - mu) * ({x} - mu)) "
+        f"/ pow(avg(({x} - mu) * ({x} - mu)), 1.5) END"
+    )
+    return (
+        f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values, {skew} AS skewness, "
+        f"coalesce(abs({skew}) > 1, false) AS is_skewed, false AS high_cardinality "
+        f"FROM shop_events CROSS JOIN (SELECT avg({x}) AS mu FROM shop_events) m"
+    )
+
+
+PROFILE_DISTRIBUTION_SQL = " UNION ALL ".join(_distribution_sql(c, num) for c, _, num in _EVENT_COLUMNS_SQL)
+
+DATA_PROFILE_SQL = f"""
+WITH mi AS ({PROFILE_MISSING_SQL}), di AS ({PROFILE_DISTRIBUTION_SQL}),
+ty AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{t}')" for c, t, _ in _EVENT_COLUMNS_SQL)}) v(column_name, spark_type))
+SELECT ty.column_name, ty.spark_type, mi.missing, mi.missing_share, di.distinct_values, di.skewness,
+       di.is_skewed, di.high_cardinality
+FROM ty JOIN mi ON mi.column_name = ty.column_name JOIN di ON di.column_name = ty.column_name
+ORDER BY mi.position
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.checksql import UTC_EVENTS
+
 from cartlens.schema import EVENT_COLUMNS
 
 
@@ -44,3 +46,24 @@ def product_category_changes(ev: DataFrame) -> DataFrame:
         F.transform("seen", lambda s: s["category_id"]).alias("category_ids"),
         F.col("seen")[1]["first_seen"].alias("first_change"),
     )
+
+
+# --- DuckDB check queries ------------------------------------------------------
+
+DUPLICATE_EVENT_AUDIT_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
+       count(*) AS copies
+FROM ev GROUP BY ALL HAVING count(*) >= 2
+"""
+
+PRODUCT_CATEGORY_CHANGES_SQL = f"""
+WITH {UTC_EVENTS},
+f AS (SELECT product_id, category_id, min(event_time) AS first_seen FROM ev
+      WHERE event_time IS NOT NULL GROUP BY product_id, category_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY first_seen, category_id) AS k FROM f)
+SELECT product_id, CAST(count(*) AS INTEGER) AS categories,
+       list(category_id ORDER BY first_seen, category_id) AS category_ids,
+       max(first_seen) FILTER (WHERE k = 2) AS first_change
+FROM r GROUP BY product_id HAVING count(*) >= 2
+"""

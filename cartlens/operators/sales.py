@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.checksql import UTC_EVENTS
 from cartlens.functions import half_up_ratio, month_key, safe_ratio, utc_date
 from cartlens.schema import CART, PURCHASE, VIEW
 
@@ -158,7 +159,9 @@ def monthly_product_sales(ev: DataFrame, n: int = 20) -> DataFrame:
     )
     # The kept keys are at most n rows: broadcasting them limits the month revenue
     # table to those keys without shuffling it.
-    kept = per_month.join(F.broadcast(top.select(*PRODUCT_KEY)), list(PRODUCT_KEY), "left_semi").alias("k")
+    keys = top.select(*[F.col(c).alias(f"top_{c}") for c in PRODUCT_KEY])
+    on_key = [per_month[c].eqNullSafe(keys[f"top_{c}"]) for c in PRODUCT_KEY]
+    kept = per_month.join(F.broadcast(keys), on_key, "left_semi").alias("k")
     cond = [F.col(f"g.{c}").eqNullSafe(F.col(f"k.{c}")) for c in PRODUCT_KEY] + [
         F.col("g.month") == F.col("k.month")
     ]
@@ -303,3 +306,141 @@ def carted_not_purchased(ev: DataFrame) -> DataFrame:
         .select("product_id", F.col("cart_events").cast("bigint"), F.col("cart_users").cast("bigint"))
         .orderBy(F.col("cart_events").desc(), F.col("product_id").asc_nulls_first())
     )
+
+
+# --- DuckDB check queries ------------------------------------------------------
+TOP_CATEGORIES_SQL = f"""
+WITH {UTC_EVENTS},
+p AS (SELECT * FROM ev WHERE event_type = 'purchase'),
+cat AS (SELECT category_id, count(*) AS n, sum(price) AS rev FROM p GROUP BY category_id),
+prod AS (SELECT category_id, product_id, count(*) AS n, sum(price) AS rev FROM p GROUP BY category_id, product_id),
+best AS (SELECT *, max(n) OVER (PARTITION BY category_id) AS mx FROM prod),
+codes AS (SELECT DISTINCT category_id, product_id, category_code FROM p)
+SELECT c.category_id, k.category_code, c.n AS count_purchase_category,
+       CAST(c.rev AS DECIMAL(20,2)) AS sales_category, b.product_id AS best_selling_product_id,
+       b.n AS count_purchase_product, CAST(b.rev AS DECIMAL(20,2)) AS sales_product,
+       CASE WHEN c.rev = 0 THEN NULL ELSE CAST(b.rev AS DOUBLE) / CAST(c.rev AS DOUBLE) END AS category_sales_per
+FROM best b JOIN cat c ON c.category_id = b.category_id
+JOIN codes k ON k.category_id = b.category_id AND k.product_id = b.product_id
+WHERE b.n = b.mx
+ORDER BY count_purchase_category DESC, c.category_id, best_selling_product_id, k.category_code NULLS FIRST
+LIMIT 10
+"""
+
+REPEAT_PURCHASES_SQL = f"""
+WITH {UTC_EVENTS},
+p AS (SELECT product_id, brand, strftime(event_time, '%Y-%m') AS month, user_id, user_session
+      FROM ev WHERE event_type = 'purchase' AND event_time IS NOT NULL),
+rec AS (SELECT product_id, brand, month, user_id,
+               count(DISTINCT user_session) + max(CASE WHEN user_session IS NULL THEN 1 ELSE 0 END) AS r
+        FROM p GROUP BY product_id, brand, month, user_id),
+bands AS (SELECT product_id, brand, month,
+                 count(*) FILTER (WHERE r <= 15) AS users_2_15,
+                 count(*) FILTER (WHERE r > 15 AND r <= 30) AS users_16_30,
+                 count(*) FILTER (WHERE r > 30) AS users_over_30
+          FROM rec WHERE r >= 2 GROUP BY product_id, brand, month),
+ranked AS (SELECT *, users_2_15 + users_16_30 + users_over_30 AS total_recurrence,
+                  dense_rank() OVER (PARTITION BY month ORDER BY users_2_15 + users_16_30 + users_over_30 DESC) AS rk
+           FROM bands)
+SELECT month, CAST(rk AS INTEGER) AS rank, product_id, brand, users_2_15, users_16_30, users_over_30, total_recurrence
+FROM ranked WHERE rk <= 10
+ORDER BY month, rank, product_id, brand NULLS FIRST
+"""
+
+MONTHLY_PRODUCT_SALES_SQL = f"""
+WITH {UTC_EVENTS},
+p AS (SELECT product_id, category_id, brand, strftime(event_time, '%Y-%m') AS month, price
+      FROM ev WHERE event_type = 'purchase' AND event_time IS NOT NULL),
+km AS (SELECT product_id, category_id, brand, month, sum(price) AS t FROM p GROUP BY ALL),
+mt AS (SELECT month, sum(t) AS all_products FROM km GROUP BY month),
+kt AS (SELECT product_id, category_id, brand, sum(t) AS total FROM km GROUP BY ALL
+       ORDER BY total DESC, product_id, category_id, brand NULLS FIRST LIMIT 20)
+SELECT kt.product_id, kt.category_id, kt.brand, mt.month,
+       CAST(coalesce(km.t, 0) AS DECIMAL(20,2)) AS month_total,
+       CASE WHEN mt.all_products = 0 THEN NULL
+            ELSE CAST(coalesce(km.t, 0) AS DOUBLE) / CAST(mt.all_products AS DOUBLE) END AS month_share,
+       CAST(kt.total AS DECIMAL(20,2)) AS total_sales_product
+FROM kt CROSS JOIN mt
+LEFT JOIN km ON km.product_id = kt.product_id AND km.category_id = kt.category_id
+            AND km.brand IS NOT DISTINCT FROM kt.brand AND km.month = mt.month
+ORDER BY total_sales_product DESC, kt.product_id, kt.category_id, kt.brand NULLS FIRST, mt.month
+"""
+
+_DAILY = f"""{UTC_EVENTS},
+d AS (SELECT CAST(event_time AS DATE) AS date, sum(price) AS sales, count(*) AS purchases
+      FROM ev WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY 1)"""
+
+DAILY_SALES_TOTALS_SQL = f"""
+WITH {_DAILY}
+SELECT date, CAST(sales AS DECIMAL(20,2)) AS sales, purchases FROM d ORDER BY date
+"""
+
+DAILY_SALES_VARIABILITY_SQL = f"""
+WITH {_DAILY}
+SELECT CAST(min(sales) AS DECIMAL(20,2)) AS min_sales, CAST(max(sales) AS DECIMAL(20,2)) AS max_sales,
+       CAST(max(sales) - min(sales) AS DECIMAL(20,2)) AS range_sales,
+       avg(CAST(sales AS DOUBLE)) AS avg_sales, stddev_samp(CAST(sales AS DOUBLE)) AS stddev,
+       CASE WHEN avg(CAST(sales AS DOUBLE)) = 0 THEN NULL
+            ELSE stddev_samp(CAST(sales AS DOUBLE)) / avg(CAST(sales AS DOUBLE)) END AS coefficient_var
+FROM d
+"""
+
+TOP_SALES_DAYS_SQL = f"""
+WITH {_DAILY},
+m AS (SELECT avg(CAST(sales AS DOUBLE)) AS mean FROM d)
+SELECT date, CAST(sales AS DECIMAL(20,2)) AS sales, CAST(sales AS DOUBLE) - mean AS deviation,
+       CASE WHEN mean = 0 THEN NULL ELSE (CAST(sales AS DOUBLE) - mean) / mean END AS deviation_per
+FROM d CROSS JOIN m ORDER BY d.sales DESC, date LIMIT 20
+"""
+
+PRICE_VARIATION_SQL = f"""
+WITH {UTC_EVENTS},
+p AS (SELECT product_id, category_id, brand, price FROM ev WHERE event_type = 'purchase'),
+tot AS (SELECT product_id, category_id, brand, sum(price) AS total_sales FROM p GROUP BY ALL),
+dp AS (SELECT DISTINCT product_id, category_id, brand, price FROM p),
+st AS (SELECT product_id, category_id, brand, avg(CAST(price AS DOUBLE)) AS avg_price,
+              max(price) - min(price) AS range_price, stddev_samp(CAST(price AS DOUBLE)) AS stddev_price
+       FROM dp GROUP BY ALL)
+SELECT t.product_id, t.category_id, t.brand, CAST(t.total_sales AS DECIMAL(20,2)) AS total_sales, s.avg_price,
+       CAST(s.range_price AS DECIMAL(20,2)) AS range_price, s.stddev_price,
+       CASE WHEN s.avg_price = 0 THEN NULL ELSE s.stddev_price / s.avg_price END AS coefficient_var
+FROM tot t JOIN st s ON s.product_id = t.product_id AND s.category_id = t.category_id
+                    AND s.brand IS NOT DISTINCT FROM t.brand
+ORDER BY t.total_sales DESC, t.product_id, t.category_id, t.brand NULLS FIRST
+LIMIT 20
+"""
+
+PRODUCT_CONVERSION_SQL = f"""
+WITH {UTC_EVENTS},
+c AS (SELECT product_id, brand,
+             count(*) FILTER (WHERE event_type = 'cart') AS cart,
+             count(*) FILTER (WHERE event_type = 'purchase') AS purchase,
+             count(*) FILTER (WHERE event_type = 'view') AS view
+      FROM ev GROUP BY product_id, brand)
+SELECT product_id, brand, cart, purchase, view,
+       CASE WHEN view = 0 THEN NULL
+            ELSE CAST((2000 * purchase + view) // (2 * view) AS DOUBLE) / 1000 END AS sales_views_relation
+FROM c ORDER BY purchase DESC, product_id, brand NULLS FIRST LIMIT 10
+"""
+
+CATEGORY_PURCHASES_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT category_id, category_code, count(*) AS sales FROM ev WHERE event_type = 'purchase'
+GROUP BY category_id, category_code ORDER BY sales DESC, category_id, category_code NULLS FIRST LIMIT 5
+"""
+
+ALL_CATEGORY_PURCHASES_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT category_id, category_code, count(*) AS sales FROM ev WHERE event_type = 'purchase'
+GROUP BY category_id, category_code
+"""
+
+CARTED_NOT_PURCHASED_SQL = f"""
+WITH {UTC_EVENTS},
+c AS (SELECT product_id, count(*) FILTER (WHERE event_type = 'cart') AS cart_events,
+             count(DISTINCT user_id) FILTER (WHERE event_type = 'cart') AS cart_users,
+             count(*) FILTER (WHERE event_type = 'purchase') AS buys
+      FROM ev GROUP BY product_id)
+SELECT product_id, cart_events, cart_users FROM c WHERE cart_events > 0 AND buys = 0
+ORDER BY cart_events DESC, product_id
+"""

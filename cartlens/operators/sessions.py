@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.checksql import UTC_EVENTS
+
 from cartlens.operators import visits
 from cartlens.schema import CART, PURCHASE, SESSION_CART, SESSION_PURCHASE, SESSION_VIEW
 
@@ -110,3 +112,59 @@ def session_user_conflicts(ev: DataFrame) -> DataFrame:
 def sessionize_by_gap(ev: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits rebuilt from each user's event times (see ``cartlens.operators.visits``)."""
     return visits.sessionize_by_gap(ev, gap_seconds)
+
+
+# --- DuckDB check queries ------------------------------------------------------
+
+SESSION_DURATIONS_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT user_session, CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS session_duration_seconds
+FROM ev GROUP BY user_session
+"""
+
+_OUTCOMES = f"""{UTC_EVENTS},
+o AS (SELECT user_session,
+             CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS session_duration_seconds,
+             CASE WHEN bool_or(event_type = 'purchase') THEN 'purchase'
+                  WHEN bool_or(event_type = 'cart') THEN 'cart_view_only'
+                  ELSE 'view_only' END AS session_type
+      FROM ev WHERE user_session IS NOT NULL GROUP BY user_session)"""
+
+SESSION_OUTCOMES_SQL = f"""
+WITH {_OUTCOMES}
+SELECT * FROM o
+"""
+
+SESSION_DURATION_HISTOGRAM_SQL = f"""
+WITH {_OUTCOMES},
+t AS (SELECT * FROM o WHERE session_duration_seconds IS NOT NULL),
+w AS (SELECT greatest(1, max(session_duration_seconds) // 10) AS width FROM t),
+b AS (SELECT session_duration_seconds - session_duration_seconds % width AS start, width, session_type
+      FROM t CROSS JOIN w)
+SELECT start AS range_start_seconds,
+       CAST((start + 30) // 60 AS VARCHAR) || '.0 - ' || CAST((start + width + 30) // 60 AS VARCHAR) || '.0 minutes' AS ranges,
+       count(*) FILTER (WHERE session_type = 'purchase') AS purchase,
+       count(*) FILTER (WHERE session_type = 'cart_view_only') AS cart_view_only,
+       count(*) FILTER (WHERE session_type = 'view_only') AS view_only
+FROM b GROUP BY start, width ORDER BY range_start_seconds
+"""
+
+SESSION_USER_CONFLICTS_SQL = f"""
+WITH {UTC_EVENTS}
+SELECT user_session, count(DISTINCT user_id) AS users, count(*) AS events FROM ev
+WHERE user_session IS NOT NULL GROUP BY user_session HAVING count(DISTINCT user_id) >= 2
+"""
+
+SESSIONIZE_BY_GAP_SQL = f"""
+WITH {UTC_EVENTS},
+l AS (SELECT user_id, event_time, user_session,
+             lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
+      FROM ev WHERE event_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END AS opens
+      FROM l),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_time
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no FROM f)
+SELECT user_id, CAST(visit_no AS INTEGER) AS visit_no, min(event_time) AS visit_start, max(event_time) AS visit_end,
+       count(*) AS events, count(DISTINCT user_session) AS sessions
+FROM n GROUP BY user_id, visit_no
+"""

@@ -174,3 +174,24 @@ def data_profile_report(df: DataFrame, dest: str, show: bool = True) -> DataFram
     report = profiling.data_profile(df)
     write_counted(report, dest, "data_profile", 20, show)
     return report
+
+
+# --- DuckDB check query --------------------------------------------------------
+
+
+def _money_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL ELSE '$ ' || format('{{:,.2f}}', round_even(CAST({c} AS DOUBLE), 2)) END"
+
+
+FORMATTED_TOP_CATEGORIES_SQL = f"""
+WITH t AS ({sales.TOP_CATEGORIES_SQL})
+SELECT CAST(category_id AS VARCHAR) AS category_id, category_code,
+       format('{{:,}}', count_purchase_category) AS count_purchase_category,
+       {_money_sql("sales_category")} AS sales_category,
+       CAST(best_selling_product_id AS VARCHAR) AS best_selling_product_id,
+       format('{{:,}}', count_purchase_product) AS count_purchase_product,
+       {_money_sql("sales_product")} AS sales_product,
+       CASE WHEN category_sales_per IS NULL THEN NULL
+            ELSE format('{{:,.2f}}', round_even(category_sales_per * 100, 2)) || ' %' END AS category_sales_per
+FROM t
+"""
