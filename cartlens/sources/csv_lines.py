@@ -4,8 +4,8 @@ Input is a DataFrame of ``(file_name, line_no, line)``, as produced by
 ``cartlens.sources.files.read_raw_lines`` from landed files.  Each file's first
 line is its header, and data lines bind their fields by the header's column
 names, so files whose columns come in another order parse correctly (Spark's
-own CSV reader binds by position).  Fields are split by Spark's CSV parser
-(``from_csv``), so all parsing stays inside the JVM and whole-stage codegen.
+own CSV reader binds by position).  A line is split into fields by one regular
+expression pass, once per line, so all parsing stays inside the JVM.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from cartlens.schema import EVENT_COLUMNS
 
 _BOM = "\ufeff"
 _N = len(EVENT_COLUMNS)
-# Fields read from a line by the lenient scan, whose headers may name extra columns.
-_WIDE = 32
-# Double quotes escape themselves inside a quoted field ("" is one quote).
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# One CSV field per match, on the line with a comma put in front: the comma,
+# then a double-quoted field ("" is an escaped quote inside it) or a run of
+# characters up to the next comma.  Every match consumes its comma, so empty
+# fields are never skipped.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Accepted event time texts: "2024-10-01 09:15:04 UTC" and ISO 8601 with
 # milliseconds and an offset, "2024-10-01T03:15:04.000-06:00".
@@ -48,17 +49,20 @@ def strip_bom(c: Column) -> Column:
     return F.regexp_replace(c, "^" + _BOM, "")
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
+def _unquote(f: Column) -> Column:
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(f)
+
 
+def split_fields(line: Column) -> Column:
+    """All CSV fields of a line as an array of strings, quotes removed."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
 
-def split_fields(line: Column, width: int = _N) -> Column:
-    """The first ``width`` CSV fields of a line as an array of strings (empty -> null)."""
-    ddl = ", ".join(f"f{i} string" for i in range(width))
-    parsed = F.from_csv(line, ddl, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+
+def field_count(line: Column) -> Column:
+    """Number of comma-separated fields, commas inside double quotes not counting."""
+    return F.size(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -83,30 +87,29 @@ def _blank_to_null(text: Column) -> Column:
     return F.when(text != F.lit(""), text)
 
 
-def _headers(lines: DataFrame, width: int) -> DataFrame:
+def _headers(lines: DataFrame) -> DataFrame:
     """Each file's header line (line 1, byte-order mark dropped) and its field positions.
 
     ``header_ok`` holds when the header names exactly the nine event columns, in
     any order; ``header_complete`` when it names all nine, perhaps among others.
     """
     head = lines.where(F.col("line_no") == 1).select("file_name", strip_bom(F.col("line")).alias("header"))
-    names = split_fields(F.col("header"), width)
-    first = F.slice(names, 1, _N)
-    exact = (field_count(F.col("header")) == _N) & (
-        F.array_sort(F.transform(first, lambda x: F.coalesce(x, F.lit(""))))
-        == F.array(*[F.lit(c) for c in sorted(EVENT_COLUMNS)])
+    named = head.select("file_name", "header", split_fields(F.col("header")).alias("names"))
+    names = F.col("names")
+    exact = (F.size(names) == _N) & (
+        F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(EVENT_COLUMNS)])
     )
     complete = F.lit(True)
     for c in EVENT_COLUMNS:
         complete = complete & F.array_contains(names, F.lit(c))
     positions = [F.array_position(names, F.lit(c)).cast("int").alias(f"pos_{c}") for c in EVENT_COLUMNS]
-    return head.select(
+    return named.select(
         "file_name", "header", exact.alias("header_ok"), complete.alias("header_complete"), *positions
     )
 
 
 def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame | None = None) -> DataFrame:
-    """Attach each data line's header and raw field texts, bound by column name.
+    """Attach each data line's raw field texts, bound by the header's column names.
 
     Output columns: file_name, line_no, line, header_ok, n_fields and one text
     column per event column (``raw_<name>``).  Header lines, repeats of the
@@ -115,24 +118,26 @@ def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame
     ``header_lines`` supplies the files' first lines when they are not all in
     ``lines`` (a stream whose files arrive over several batches).
     """
-    width = _WIDE if lenient else _N
-    headers = _headers(lines if header_lines is None else header_lines, width)
+    headers = _headers(lines if header_lines is None else header_lines)
     usable = F.col("header_complete") if lenient else F.col("header_ok")
     body = lines.select("file_name", "line_no", strip_bom(F.col("line")).alias("text"), "line")
     joined = body.join(headers, "file_name", "left")
     kept = joined.where(
         (F.col("line_no") != 1) & (F.col("text") != F.lit("")) & ~F.col("text").eqNullSafe(F.col("header"))
     )
-    fields = split_fields(F.col("text"), width)
-    raw = [F.when(usable, F.element_at(fields, F.col(f"pos_{c}"))).alias(f"raw_{c}") for c in EVENT_COLUMNS]
-    return kept.select(
+    split = kept.select(
         "file_name",
         "line_no",
         "line",
         F.coalesce(usable, F.lit(False)).alias("header_ok"),
-        field_count(F.col("text")).alias("n_fields"),
-        *raw,
+        split_fields(F.col("text")).alias("fields"),
+        *[F.col(f"pos_{c}") for c in EVENT_COLUMNS],
     )
+    raw = [
+        F.when(F.col("header_ok"), F.try_element_at(F.col("fields"), F.col(f"pos_{c}"))).alias(f"raw_{c}")
+        for c in EVENT_COLUMNS
+    ]
+    return split.select("file_name", "line_no", "line", "header_ok", F.size("fields").alias("n_fields"), *raw)
 
 
 def _typed(c: str) -> Column:
@@ -160,7 +165,7 @@ def parse_event_lines(lines: DataFrame, header_lines: DataFrame | None = None) -
 
 
 def _header_lines_of_bad_files(lines: DataFrame) -> DataFrame:
-    heads = _headers(lines, _N).where(~F.col("header_ok")).select("file_name")
+    heads = _headers(lines).where(~F.col("header_ok")).select("file_name")
     return lines.where(F.col("line_no") == 1).join(heads, "file_name", "left_semi").select(
         "file_name", "line_no", "line", F.lit(BAD_HEADER).alias("reason")
     )
