@@ -19,14 +19,9 @@ _LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def event_stream(spark: SparkSession, root: str, table: str = "shop_events", schema=EVENT_SCHEMA) -> DataFrame:
-    """A stream of the rows of ``<root>/<table>.parquet`` and of files landing beside it."""
+    """A stream of the rows of ``<root>/<table>.parquet``."""
     use_utc(spark)
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    return q.parquet_stream(spark, root, schema, f"{table}.parquet")
 
 
 def _paths(spark: SparkSession, job: str) -> q.StreamPaths:

@@ -36,6 +36,18 @@ class StreamPaths:
     checkpoint: str
 
 
+def parquet_stream(
+    spark: SparkSession, folder: str, schema=EVENT_SCHEMA, pattern: str = "*.parquet", files_per_batch: int = 1
+) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder`` whose names match ``pattern``."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
+
+
 def _start(df: DataFrame, mode: str, sink, paths: StreamPaths, available_now: bool, name: str) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
