@@ -24,20 +24,31 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_profile_distribution(df: DataFrame, cardinality_threshold: int = 50) -> DataFrame:
-    """Estimated distinct non-null values of every column, in one pass."""
+    """Estimated distinct non-null values of every column, in one pass.
+
+    Each cell becomes (column position, 64-bit hash of the value); one sketch is
+    kept per column position.  A single sketch per group keeps the aggregation
+    state small however many columns the table has.
+    """
     fields = df.schema.fields
-    wide = df.agg(*[F.approx_count_distinct(F.col(f.name), DISTINCT_RSD).alias(f"d{i}") for i, f in enumerate(fields)])
-    entries = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"d{i}").cast("double").alias("approx_distinct"),
-            (F.lit(not is_numeric(f.dataType)) & (F.col(f"d{i}") > F.lit(cardinality_threshold))).alias(
-                "high_cardinality"
-            ),
+    cells = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("position"), F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"))
+                    for i, f in enumerate(fields)
+                ]
+            )
         )
-        for i, f in enumerate(fields)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    )
+    per_column = cells.groupBy("position").agg(F.approx_count_distinct("h", DISTINCT_RSD).alias("d"))
+    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("position") + 1)
+    numeric = F.element_at(F.array(*[F.lit(is_numeric(f.dataType)) for f in fields]), F.col("position") + 1)
+    return per_column.orderBy("position").select(
+        names.alias("column_name"),
+        F.col("d").cast("double").alias("approx_distinct"),
+        (~numeric & (F.col("d") > F.lit(cardinality_threshold))).alias("high_cardinality"),
+    )
 
 
 def approx_distinct_users_by_month(ev: DataFrame) -> DataFrame:
@@ -51,13 +62,27 @@ def approx_distinct_users_by_month(ev: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(ev: DataFrame) -> DataFrame:
-    """Estimated distinct users and sessions per calendar day."""
+    """Estimated distinct users and sessions per calendar day.
+
+    Users and sessions are hashed into one stream of (day, kind, hash) so each
+    group keeps a single sketch.
+    """
+    timed = ev.where(F.col("event_time").isNotNull())
+    keys = timed.select(
+        utc_date(F.col("event_time")).alias("date"),
+        F.inline(
+            F.array(
+                F.struct(F.lit(0).alias("kind"), F.xxhash64("user_id").alias("h")),
+                F.struct(F.lit(1).alias("kind"), F.when(F.col("user_session").isNotNull(), F.xxhash64("user_session")).alias("h")),
+            )
+        ),
+    )
+    per_kind = keys.groupBy("date", "kind").agg(F.approx_count_distinct("h", DISTINCT_RSD).alias("d"))
     return (
-        ev.where(F.col("event_time").isNotNull())
-        .groupBy(utc_date(F.col("event_time")).alias("date"))
+        per_kind.groupBy("date")
         .agg(
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users"),
-            F.approx_count_distinct("user_session", DISTINCT_RSD).cast("double").alias("approx_sessions"),
+            F.max(F.when(F.col("kind") == 0, F.col("d"))).cast("double").alias("approx_users"),
+            F.max(F.when(F.col("kind") == 1, F.col("d"))).cast("double").alias("approx_sessions"),
         )
         .orderBy("date")
     )
