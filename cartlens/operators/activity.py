@@ -32,6 +32,21 @@ def hourly_activity(ev: DataFrame) -> DataFrame:
     return hourly_shares(counts)
 
 
+def hourly_activity_from(instants: DataFrame) -> DataFrame:
+    """``hourly_activity`` rolled up from whole-second ``instant_counts``."""
+    t, e = F.col("event_type"), F.col("events")
+    counts = (
+        instants.groupBy(F.hour("instant").alias("hour"))
+        .agg(
+            F.sum(F.when(t == VIEW, e).otherwise(0)).alias("total_views"),
+            F.sum(F.when(t == CART, e).otherwise(0)).alias("total_cart"),
+            F.sum(F.when(t == PURCHASE, e).otherwise(0)).alias("total_purchase"),
+        )
+        .withColumn("total_interactions", F.col("total_views") + F.col("total_cart") + F.col("total_purchase"))
+    )
+    return hourly_shares(counts)
+
+
 def hourly_shares(counts: DataFrame) -> DataFrame:
     """Add per-type shares to hourly counts and order by total, then hour."""
     total = F.col("total_interactions")
@@ -63,7 +78,16 @@ def weekday_activity(ev: DataFrame, grain: str | None = None) -> DataFrame:
     ``*_count`` counts active instants, ``*_avg`` is their mean number of events
     rounded half-up to 2 places, and ``total_events`` counts the rows.
     """
-    per_instant = instant_counts(ev, grain)
+    return weekday_activity_from(instant_counts(ev, grain))
+
+
+def weekday_activity_from(instants: DataFrame, grain: str | None = None) -> DataFrame:
+    """``weekday_activity`` from ``instant_counts``; with ``grain`` they are truncated first."""
+    per_instant = instants
+    if grain is not None:
+        per_instant = instants.groupBy(truncate_time(F.col("instant"), grain).alias("instant"), "event_type").agg(
+            F.sum("events").alias("events")
+        )
     t, e = F.col("event_type"), F.col("events")
     aggs = []
     for kind in (PURCHASE, CART, VIEW):
@@ -83,7 +107,12 @@ def weekday_activity(ev: DataFrame, grain: str | None = None) -> DataFrame:
 
 def weekday_intensity(ev: DataFrame, grain: str | None = None) -> DataFrame:
     """Mean events per active instant by weekday and type, by the purchase average."""
-    act = weekday_activity(ev, grain)
+    return weekday_intensity_from(instant_counts(ev, grain))
+
+
+def weekday_intensity_from(instants: DataFrame, grain: str | None = None) -> DataFrame:
+    """``weekday_intensity`` from ``instant_counts``."""
+    act = weekday_activity_from(instants, grain)
     order = F.when(F.col("day") == "Monday", 0)
     for i, name in enumerate(("Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"), start=1):
         order = order.when(F.col("day") == name, i)

@@ -39,15 +39,19 @@ def _resolve_seed(seed: int | None) -> int:
 def sample_events(ev: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
     """Keep each row, and each copy of a repeated row, independently with ``fraction``.
 
-    The decision for a copy is a hash of the seed, the row's values and the
-    copy's number among equal rows, so a seeded sample is the same however the
-    input is partitioned.  Equal rows are first counted (combined map-side) and
-    then expanded again in bounded chunks, so a heavily repeated row is spread
-    over many tasks.
+    With a seed, the decision for a copy is a hash of the seed, the row's values
+    and the copy's number among equal rows, so the sample is the same however
+    the input is partitioned.  Equal rows are first counted (combined
+    map-side) and then expanded again in bounded chunks, so a heavily repeated
+    row is spread over many tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    s = _resolve_seed(seed)
+    if seed is None:
+        # Without a seed nothing has to be repeatable: Spark's own Bernoulli
+        # sample keeps each row independently, inside the scan, with no shuffle.
+        return ev.select(*EVENT_COLUMNS).sample(withReplacement=False, fraction=fraction)
+    s = int(seed)
     cols = [F.col(c) for c in EVENT_COLUMNS]
     counted = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     chunks = counted.withColumn(

@@ -29,6 +29,26 @@ def _asc(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_first() for n in names]
 
 
+# The finest grain the purchase reports need; every one of them can be rolled
+# up from purchase totals at this grain, so a report run aggregates the raw
+# events once for all of them.
+PURCHASE_GRAIN = ("category_id", "product_id", "category_code", "brand", "date", "price")
+
+
+def purchase_totals(ev: DataFrame, keys: tuple[str, ...] = PURCHASE_GRAIN) -> DataFrame:
+    """Purchase count ``n`` and revenue per ``keys``; ``date`` is the event's calendar day.
+
+    Rows without a time keep a null ``date``: they count in the reports that
+    ignore time and are left out of the daily and monthly ones.
+    """
+    cols = [utc_date(F.col("event_time")).alias("date") if k == "date" else F.col(k) for k in keys]
+    return purchases(ev).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"))
+
+
+def _roll_up(totals: DataFrame, *keys) -> DataFrame:
+    return totals.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
+
+
 def top_categories(ev: DataFrame, n: int = 10) -> DataFrame:
     """Categories by purchase count, each with its most purchased product(s).
 
@@ -38,18 +58,19 @@ def top_categories(ev: DataFrame, n: int = 10) -> DataFrame:
     is product revenue over category revenue.  The first ``n`` rows are kept, so
     ties can leave fewer than ``n`` categories.
     """
-    grain = (
-        purchases(ev)
-        .groupBy("category_id", "product_id", "category_code")
-        .agg(F.count(F.lit(1)).alias("n_code"), F.sum("price").alias("rev_code"))
-    )
+    return top_categories_from(purchase_totals(ev, ("category_id", "product_id", "category_code")), n)
+
+
+def top_categories_from(totals: DataFrame, n: int = 10) -> DataFrame:
+    """``top_categories`` rolled up from ``purchase_totals`` at any grain including its keys."""
+    grain = _roll_up(totals, "category_id", "product_id", "category_code")
     by_category = Window.partitionBy("category_id")
     by_product = Window.partitionBy("category_id", "product_id")
     ranked = (
-        grain.withColumn("count_purchase_category", F.sum("n_code").over(by_category))
-        .withColumn("sales_category", F.sum("rev_code").over(by_category))
-        .withColumn("count_purchase_product", F.sum("n_code").over(by_product))
-        .withColumn("sales_product", F.sum("rev_code").over(by_product))
+        grain.withColumn("count_purchase_category", F.sum("n").over(by_category))
+        .withColumn("sales_category", F.sum("revenue").over(by_category))
+        .withColumn("count_purchase_product", F.sum("n").over(by_product))
+        .withColumn("sales_product", F.sum("revenue").over(by_product))
         .withColumn("best_count", F.max("count_purchase_product").over(by_category))
         .where(F.col("count_purchase_product") == F.col("best_count"))
     )
@@ -119,13 +140,12 @@ def repeat_purchases(ev: DataFrame, n: int = 10, bounds: tuple[int, int] = (15,
     )
 
 
-def month_revenue(ev: DataFrame) -> DataFrame:
-    """Purchase revenue per product key and ``yyyy-MM`` month."""
+def month_revenue(totals: DataFrame) -> DataFrame:
+    """Revenue per product key and ``yyyy-MM`` month, from dated purchase totals."""
     return (
-        purchases(ev)
-        .where(F.col("event_time").isNotNull())
-        .groupBy(*PRODUCT_KEY, month_key(F.col("event_time")).alias("month"))
-        .agg(F.sum("price").alias("month_total"))
+        totals.where(F.col("date").isNotNull())
+        .groupBy(*PRODUCT_KEY, month_key(F.col("date")).alias("month"))
+        .agg(F.sum("revenue").alias("month_total"))
     )
 
 
@@ -136,7 +156,12 @@ def monthly_product_sales(ev: DataFrame, n: int = 20) -> DataFrame:
     the key sold nothing shows 0.00.  The share divides by the month's revenue
     over all products, before the cut.
     """
-    per_month = month_revenue(ev)
+    return monthly_product_sales_from(purchase_totals(ev, (*PRODUCT_KEY, "date")), n)
+
+
+def monthly_product_sales_from(totals: DataFrame, n: int = 20) -> DataFrame:
+    """``monthly_product_sales`` rolled up from purchase totals that include the key and date."""
+    per_month = month_revenue(totals)
     months = per_month.groupBy("month").agg(F.sum("month_total").alias("all_products"))
     # The month list is bounded by the calendar span of the data, so it is
     # computed once as a scalar subquery instead of being joined to every row.
@@ -178,21 +203,22 @@ def monthly_product_sales(ev: DataFrame, n: int = 20) -> DataFrame:
 
 def daily_sales_totals(ev: DataFrame) -> DataFrame:
     """Purchase revenue and purchase count per calendar day holding a purchase."""
+    return daily_sales_totals_from(purchase_totals(ev, ("date",)))
+
+
+def daily_sales_totals_from(totals: DataFrame) -> DataFrame:
+    """``daily_sales_totals`` rolled up from dated purchase totals."""
     return (
-        purchases(ev)
-        .where(F.col("event_time").isNotNull())
-        .groupBy(utc_date(F.col("event_time")).alias("date"))
-        .agg(F.sum("price").cast("decimal(20,2)").alias("sales"), F.count(F.lit(1)).alias("purchases"))
+        _roll_up(totals.where(F.col("date").isNotNull()), "date")
+        .select("date", F.col("revenue").cast("decimal(20,2)").alias("sales"), F.col("n").cast("bigint").alias("purchases"))
         .orderBy("date")
     )
 
 
-def _daily_sales(ev: DataFrame) -> DataFrame:
+def _daily_sales(totals: DataFrame) -> DataFrame:
     return (
-        purchases(ev)
-        .where(F.col("event_time").isNotNull())
-        .groupBy(utc_date(F.col("event_time")).alias("date"))
-        .agg(F.sum("price").cast("decimal(20,2)").alias("sales"))
+        _roll_up(totals.where(F.col("date").isNotNull()), "date")
+        .select("date", F.col("revenue").cast("decimal(20,2)").alias("sales"))
     )
 
 
@@ -202,7 +228,12 @@ def daily_sales_variability(ev: DataFrame) -> DataFrame:
     Days without purchases are absent, not zero.  ``stddev`` is the sample
     standard deviation; the coefficient of variation is stddev over mean.
     """
-    daily = _daily_sales(ev)
+    return daily_sales_variability_from(purchase_totals(ev, ("date",)))
+
+
+def daily_sales_variability_from(totals: DataFrame) -> DataFrame:
+    """``daily_sales_variability`` rolled up from dated purchase totals."""
+    daily = _daily_sales(totals)
     stats = daily.agg(
         F.min("sales").alias("min_sales"),
         F.max("sales").alias("max_sales"),
@@ -221,7 +252,12 @@ def daily_sales_variability(ev: DataFrame) -> DataFrame:
 
 def top_sales_days(ev: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` days with the highest purchase revenue and their distance from the mean day."""
-    daily = _daily_sales(ev)
+    return top_sales_days_from(purchase_totals(ev, ("date",)), n)
+
+
+def top_sales_days_from(totals: DataFrame, n: int = 20) -> DataFrame:
+    """``top_sales_days`` rolled up from dated purchase totals."""
+    daily = _daily_sales(totals)
     mean = daily.agg(F.avg("sales").cast("double")).scalar()
     sales = F.col("sales").cast("double")
     return (
@@ -243,7 +279,12 @@ def price_variation(ev: DataFrame, n: int = 20) -> DataFrame:
     ``total_sales`` sums every purchase; the mean, range and sample standard
     deviation weigh each distinct price once.
     """
-    by_price = purchases(ev).groupBy(*PRODUCT_KEY, "price").agg(F.sum("price").alias("paid"))
+    return price_variation_from(purchase_totals(ev, (*PRODUCT_KEY, "price")), n)
+
+
+def price_variation_from(totals: DataFrame, n: int = 20) -> DataFrame:
+    """``price_variation`` rolled up from purchase totals that include the key and price."""
+    by_price = totals.groupBy(*PRODUCT_KEY, "price").agg(F.sum("revenue").alias("paid"))
     p = F.col("price").cast("double")
     stats = by_price.groupBy(*PRODUCT_KEY).agg(
         F.sum("paid").cast("decimal(20,2)").alias("total_sales"),
@@ -283,7 +324,12 @@ def product_conversion(ev: DataFrame, n: int = 10) -> DataFrame:
 
 def category_purchases(ev: DataFrame, n: int | None = 5) -> DataFrame:
     """Purchase counts per (category_id, category_code); the top ``n`` when ``n`` is given."""
-    counts = purchases(ev).groupBy("category_id", "category_code").agg(F.count(F.lit(1)).alias("sales"))
+    return category_purchases_from(purchase_totals(ev, ("category_id", "category_code")), n)
+
+
+def category_purchases_from(totals: DataFrame, n: int | None = 5) -> DataFrame:
+    """``category_purchases`` rolled up from purchase totals that include the category."""
+    counts = totals.groupBy("category_id", "category_code").agg(F.sum("n").cast("bigint").alias("sales"))
     ordered = counts.orderBy(F.col("sales").desc(), *_asc("category_id", "category_code"))
     return ordered if n is None else ordered.limit(n)
 

@@ -48,59 +48,92 @@ def format_report(
     return df.select(*cols)
 
 
+class ReportInputs:
+    """What reports are computed from: the events and two shared aggregates.
+
+    ``totals`` (purchase count and revenue at ``sales.PURCHASE_GRAIN``) feeds
+    every purchase report, and ``instants`` (events per whole second and type)
+    feeds the hourly and weekday reports.  By default both are lazy
+    aggregations of ``events``; a report run stores them once instead.
+    """
+
+    def __init__(self, events: DataFrame, totals: DataFrame | None = None, instants: DataFrame | None = None):
+        self.events = events
+        self.totals = sales.purchase_totals(events) if totals is None else totals
+        self.instants = activity.instant_counts(events) if instants is None else instants
+
+    def stored(self, folder: str) -> "ReportInputs":
+        """The same inputs with both aggregates written under ``folder`` and read back.
+
+        Writing them to the job's shared folder cuts their lineage: a lost
+        executor costs a re-read of a small table, not a rescan of the events.
+        """
+        spark = self.events.sparkSession
+        totals_path, instants_path = f"{folder}/purchase_totals", f"{folder}/instant_counts"
+        self.totals.write.mode("overwrite").parquet(totals_path)
+        self.instants.write.mode("overwrite").parquet(instants_path)
+        return ReportInputs(self.events, spark.read.parquet(totals_path), spark.read.parquet(instants_path))
+
+
 @dataclass(frozen=True)
 class ReportSpec:
-    """A named report: how to compute it from events and how to display it."""
+    """A named report: how to compute it from report inputs and how to display it."""
 
     name: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     currency: tuple[str, ...] = ()
     percent: tuple[str, ...] = ()
     counts: tuple[str, ...] = ()
     preview: int = 20
     options: dict = field(default_factory=dict)
 
-    def compute(self, ev: DataFrame) -> DataFrame:
-        return self.build(ev, **self.options)
+    def compute(self, source: DataFrame | ReportInputs) -> DataFrame:
+        inputs = source if isinstance(source, ReportInputs) else ReportInputs(source)
+        return self.build(inputs, **self.options)
 
-    def display(self, ev: DataFrame) -> DataFrame:
-        return format_report(self.compute(ev), self.currency, self.percent, self.counts)
+    def display(self, source: DataFrame | ReportInputs) -> DataFrame:
+        return format_report(self.compute(source), self.currency, self.percent, self.counts)
 
 
 # The eight marketing reports, in the order they are written.
 INSIGHT_REPORTS = (
     ReportSpec(
         "top_categories",
-        sales.top_categories,
+        lambda i, **o: sales.top_categories_from(i.totals, **o),
         currency=("sales_category", "sales_product"),
         percent=("category_sales_per",),
         counts=("count_purchase_category", "count_purchase_product"),
     ),
     ReportSpec(
         "hourly_activity",
-        activity.hourly_activity,
+        lambda i, **o: activity.hourly_activity_from(i.instants, **o),
         percent=("view_per", "cart_per", "purchase_per"),
         counts=("total_views", "total_cart", "total_purchase", "total_interactions"),
         preview=24,
     ),
-    ReportSpec("repeat_purchases", sales.repeat_purchases, preview=30),
+    ReportSpec("repeat_purchases", lambda i, **o: sales.repeat_purchases(i.events, **o), preview=30),
     ReportSpec(
         "monthly_product_sales",
-        sales.monthly_product_sales,
+        lambda i, **o: sales.monthly_product_sales_from(i.totals, **o),
         currency=("month_total", "total_sales_product"),
         percent=("month_share",),
     ),
     ReportSpec(
         "daily_sales_variability",
-        sales.daily_sales_variability,
+        lambda i, **o: sales.daily_sales_variability_from(i.totals, **o),
         currency=("min_sales", "max_sales", "range_sales", "avg_sales", "stddev"),
         percent=("coefficient_var",),
     ),
-    ReportSpec("top_sales_days", sales.top_sales_days, currency=("deviation",), percent=("deviation_per",)),
-    ReportSpec("weekday_activity", activity.weekday_activity),
+    ReportSpec(
+        "top_sales_days",
+        lambda i, **o: sales.top_sales_days_from(i.totals, **o),
+        currency=("deviation",),
+        percent=("deviation_per",),
+    ),
+    ReportSpec("weekday_activity", lambda i, **o: activity.weekday_activity_from(i.instants, **o)),
     ReportSpec(
         "price_variation",
-        sales.price_variation,
+        lambda i, **o: sales.price_variation_from(i.totals, **o),
         currency=("total_sales", "avg_price", "range_price", "stddev_price"),
         percent=("coefficient_var",),
     ),
@@ -108,11 +141,11 @@ INSIGHT_REPORTS = (
 
 # The five reports of the earlier version of the report set.
 EARLIER_REPORTS = (
-    ReportSpec("product_conversion", sales.product_conversion),
-    ReportSpec("busiest_days", activity.busiest_days),
-    ReportSpec("category_purchases", sales.category_purchases),
-    ReportSpec("brand_share", activity.brand_share),
-    ReportSpec("weekday_intensity", activity.weekday_intensity),
+    ReportSpec("product_conversion", lambda i, **o: sales.product_conversion(i.events, **o)),
+    ReportSpec("busiest_days", lambda i, **o: activity.busiest_days(i.events, **o)),
+    ReportSpec("category_purchases", lambda i, **o: sales.category_purchases_from(i.totals, **o)),
+    ReportSpec("brand_share", lambda i, **o: activity.brand_share(i.events, **o)),
+    ReportSpec("weekday_intensity", lambda i, **o: activity.weekday_intensity_from(i.instants, **o)),
 )
 
 RUN_SCHEMA = T.StructType(
@@ -132,26 +165,40 @@ def write_counted(df: DataFrame, dest: str, name: str, preview: int = 20, show:
 
 
 def write_reports(
-    spark: SparkSession, ev: DataFrame, specs: Iterable[ReportSpec], dest: str, show: bool = True
+    spark: SparkSession, inputs: ReportInputs, specs: Iterable[ReportSpec], dest: str, show: bool = True
 ) -> DataFrame:
     """Compute, format and write each report; one row per report with path and rows."""
     written = []
     for spec in specs:
-        path, rows = write_counted(spec.display(ev), dest, spec.name, spec.preview, show)
+        path, rows = write_counted(spec.display(inputs), dest, spec.name, spec.preview, show)
         written.append((spec.name, path, rows))
     return spark.createDataFrame(written, RUN_SCHEMA)
 
 
+def _shared_inputs(ev: DataFrame, dest: str) -> tuple[ReportInputs, Observation]:
+    """Store the shared aggregates under ``<dest>/shared``, counting the input rows on the way."""
+    seen = Observation("input_rows")
+    counted = ev.observe(seen, F.count(F.lit(1)).alias("rows"))
+    inputs = ReportInputs(ev, instants=activity.instant_counts(counted)).stored(f"{dest.rstrip('/')}/shared")
+    return inputs, seen
+
+
 def run_insight_reports(spark: SparkSession, ev: DataFrame, dest: str, show: bool = True) -> DataFrame:
-    """Count the prepared events, then write the eight marketing reports under ``dest``."""
-    rows = ev.count()
-    log.info("running reports over %d prepared events", rows)
-    return write_reports(spark, ev, INSIGHT_REPORTS, dest, show)
+    """Count the prepared events, then write the eight marketing reports under ``dest``.
+
+    The events are scanned three times in all: once for the purchase totals,
+    once for the per-instant counts (which also counts the input rows), and
+    once for the repeat purchases, which need users and sessions.
+    """
+    inputs, seen = _shared_inputs(ev, dest)
+    log.info("running reports over %d prepared events", seen.get["rows"])
+    return write_reports(spark, inputs, INSIGHT_REPORTS, dest, show)
 
 
 def run_earlier_reports(spark: SparkSession, ev: DataFrame, dest: str, show: bool = True) -> DataFrame:
     """Write the five reports of the earlier report set under ``dest``."""
-    return write_reports(spark, ev, EARLIER_REPORTS, dest, show)
+    inputs, _ = _shared_inputs(ev, dest)
+    return write_reports(spark, inputs, EARLIER_REPORTS, dest, show)
 
 
 def session_analysis_report(ev: DataFrame, dest: str, bins: int = 10, show: bool = True) -> DataFrame:

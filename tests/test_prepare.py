@@ -124,3 +124,11 @@ def test_attach_takes_the_greatest_catalog_row_and_keeps_unknown_ids(spark):
     out = sorted(as_tuples(prepare.attach_products(facts, catalog)), key=lambda r: r[2])
     assert out[0][:6] == (dt.datetime(2024, 10, 1, 15, 15, 4), "view", 5, 10, "x", None)
     assert out[1][0] is None and out[1][3:6] == (None, None, None)
+
+
+def test_unseeded_sample_is_a_sub_multiset_of_about_the_fraction(spark, odd):
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    s = prepare.sample_events(ev, 0.2)
+    low, high = _sample_bounds(ev.count(), 0.2)
+    assert low <= s.count() <= high
+    assert s.exceptAll(ev).count() == 0
