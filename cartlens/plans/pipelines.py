@@ -10,7 +10,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,7 @@ from cartlens.operators.prepare import (
 )
 from cartlens.plans.reports import run_insight_reports
 from cartlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from cartlens.sources.csv_lines import ingest_event_lines
+from cartlens.sources.csv_lines import ingest_event_lines, parse_event_lines, split_parsed
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +39,13 @@ def ingest_event_files(lines: DataFrame, dest: str) -> tuple[str, str]:
 
     Returns the paths of ``<dest>/events`` and ``<dest>/quarantine``.
     """
-    events, rejected = ingest_event_lines(lines)
+    # Both outputs come from one parse of each line, kept while they are written.
+    parsed = parse_event_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    events, rejected = split_parsed(parsed, lines)
     events_path, quarantine_path = _join(dest, "events"), _join(dest, "quarantine")
     events.write.mode("overwrite").parquet(events_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
+    parsed.unpersist()
     return events_path, quarantine_path
 
 
@@ -148,11 +152,11 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> D
     return left.join(right, cond, "left_anti")
 
 
-def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int = 1) -> DataFrame:
+def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Add landed event files to the cleaned event table at ``table``, each file once.
 
     Files not yet in the table's load log are taken in file-name order,
-    ``files_per_batch`` at a time.  A batch's valid rows get their labels
+    ``files_per_batch`` at a time (all of them in one batch by default).  A batch's valid rows get their labels
     filled, repeats inside the batch are dropped and rows already stored are
     left out; they are appended to ``<table>/events`` (partitioned by event
     date), rejected lines to ``<table>/quarantine``, and the files to the load
@@ -174,19 +178,24 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int = 1)
         for r in lines.select("file_name").distinct().join(loaded, "file_name", "left_anti").orderBy("file_name").collect()
     ]
     stored_schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+    files_per_batch = files_per_batch or max(1, len(new_files))
     for i in range(0, len(new_files), files_per_batch):
         batch_files = new_files[i : i + files_per_batch]
         batch_id = last_batch + 1 + i // files_per_batch
         names = spark.createDataFrame([(f,) for f in batch_files], "file_name string")
         batch_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
-        events, rejected = ingest_event_lines(batch_lines)
+        parsed = parse_event_lines(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        events, rejected = split_parsed(parsed, batch_lines)
         fresh = drop_duplicate_events(fill_missing_labels(events.select(*EVENT_COLUMNS))).withColumn(
             "event_date", F.to_date("event_time")
         )
         stored = _read_or_empty(spark, events_path, stored_schema)
         new_rows = _null_safe_anti(fresh, stored, [*EVENT_COLUMNS, "event_date"])
-        new_rows.write.mode("append").partitionBy("event_date").parquet(events_path)
+        # Rebalancing by date gives few files per date; adaptive execution splits
+        # a date that holds a large share of the batch over several tasks.
+        new_rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(events_path)
         rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_path)
+        parsed.unpersist()
         names.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
         log.info("loaded batch %d: %s", batch_id, ", ".join(batch_files))
     return _read_or_empty(spark, events_path, stored_schema).select(*EVENT_COLUMNS)

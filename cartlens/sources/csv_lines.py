@@ -125,13 +125,15 @@ def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame
     kept = joined.where(
         (F.col("line_no") != 1) & (F.col("text") != F.lit("")) & ~F.col("text").eqNullSafe(F.col("header"))
     )
+    # The split is produced by a generator so that it is evaluated once per
+    # line: Catalyst does not copy generated columns into later filters.
     split = kept.select(
         "file_name",
         "line_no",
         "line",
         F.coalesce(usable, F.lit(False)).alias("header_ok"),
-        split_fields(F.col("text")).alias("fields"),
         *[F.col(f"pos_{c}") for c in EVENT_COLUMNS],
+        F.explode(F.array(split_fields(F.col("text")))).alias("fields"),
     )
     raw = [
         F.when(F.col("header_ok"), F.try_element_at(F.col("fields"), F.col(f"pos_{c}"))).alias(f"raw_{c}")
@@ -140,6 +142,19 @@ def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame
     return split.select("file_name", "line_no", "line", "header_ok", F.size("fields").alias("n_fields"), *raw)
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over at least as many tasks as the cluster has cores.
+
+    Raw line tables often arrive as a few large files; parsing is CPU-bound, so
+    a small input with fewer partitions than cores is redistributed first.
+    Large inputs already scan in many splits and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _typed(c: str) -> Column:
     text = F.col(f"raw_{c}")
     if c == "event_time":
@@ -156,12 +171,15 @@ def parse_event_lines(lines: DataFrame, header_lines: DataFrame | None = None) -
 
     Columns: file_name, line_no, line, the nine event columns, reason.
     """
-    bound = bind_lines(lines, header_lines=header_lines)
+    bound = bind_lines(_spread(lines), header_lines=header_lines)
     typed = bound.select("file_name", "line_no", "line", "header_ok", "n_fields", *[_typed(c) for c in EVENT_COLUMNS])
     reason = F.when(~F.col("header_ok"), F.lit(BAD_HEADER)).when(F.col("n_fields") != _N, F.lit(FIELD_COUNT))
     for c, why in REASON_CHECKS:
         reason = reason.when(F.col(c).isNull(), F.lit(why))
-    return typed.select("file_name", "line_no", "line", *EVENT_COLUMNS, reason.alias("reason"))
+    # As in bind_lines, a generator makes the typed cells and the verdict a
+    # once-per-line computation that filters on ``reason`` then read.
+    row = F.struct(*[F.col(c) for c in ("file_name", "line_no", "line", *EVENT_COLUMNS)], reason.alias("reason"))
+    return typed.select(F.inline(F.array(row)))
 
 
 def _header_lines_of_bad_files(lines: DataFrame) -> DataFrame:
@@ -171,6 +189,13 @@ def _header_lines_of_bad_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_parsed(parsed: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid typed events and the quarantine from the output of ``parse_event_lines``."""
+    events = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
+    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return events, rejected.unionByName(_header_lines_of_bad_files(lines))
+
+
 def ingest_event_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into valid typed events and a quarantine of rejected lines.
 
@@ -178,10 +203,7 @@ def ingest_event_lines(lines: DataFrame, header_lines: DataFrame | None = None)
     nine event columns; ``quarantine`` has file_name, line_no, line and reason.
     A file whose header does not name the nine columns is rejected whole.
     """
-    parsed = parse_event_lines(lines, header_lines)
-    events = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return events, rejected.unionByName(_header_lines_of_bad_files(lines))
+    return split_parsed(parse_event_lines(lines, header_lines), lines)
 
 
 def read_event_lines(lines: DataFrame, strict_header: bool = True) -> DataFrame:
@@ -191,7 +213,7 @@ def read_event_lines(lines: DataFrame, strict_header: bool = True) -> DataFrame:
     are ignored.  With ``strict_header`` a file whose header lacks one of the
     nine column names makes the scan fail.
     """
-    bound = bind_lines(lines, lenient=True)
+    bound = bind_lines(_spread(lines), lenient=True)
     name = F.col("file_name")
     if strict_header:
         # Part of an output column, so the check cannot be pruned away.
