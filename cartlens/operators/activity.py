@@ -166,6 +166,30 @@ def new_users_per_month(ev: DataFrame) -> DataFrame:
     )
 
 
+def category_funnel(ev: DataFrame) -> DataFrame:
+    """Per category: views, cart additions and purchases, and the step-to-step rates.
+
+    ``cart_rate`` is carts per view, ``purchase_rate`` purchases per cart and
+    ``conversion`` purchases per view; each is null when its divisor is 0.
+    Ordered by purchases, then views, descending, then category_id.
+    """
+    t = F.col("event_type")
+    counts = ev.where(t.isin(*FUNNEL_TYPES)).groupBy("category_id").agg(
+        F.count_if(t == VIEW).alias("views"),
+        F.count_if(t == CART).alias("carts"),
+        F.count_if(t == PURCHASE).alias("purchases"),
+    )
+    return counts.select(
+        "category_id",
+        "views",
+        "carts",
+        "purchases",
+        safe_ratio(F.col("carts"), F.col("views")).alias("cart_rate"),
+        safe_ratio(F.col("purchases"), F.col("carts")).alias("purchase_rate"),
+        safe_ratio(F.col("purchases"), F.col("views")).alias("conversion"),
+    ).orderBy(F.col("purchases").desc(), F.col("views").desc(), F.col("category_id").asc())
+
+
 # --- DuckDB check queries ------------------------------------------------------
 
 HOURLY_ACTIVITY_SQL = f"""
@@ -236,3 +260,16 @@ WITH {UTC_EVENTS},
 f AS (SELECT user_id, min(event_time) AS first_seen FROM ev WHERE event_time IS NOT NULL GROUP BY user_id)
 SELECT strftime(first_seen, '%Y-%m') AS month, count(*) AS new_users FROM f GROUP BY 1 ORDER BY 1
 """
+
+CATEGORY_FUNNEL_SQL = f"""
+WITH {UTC_EVENTS},
+c AS (SELECT category_id, count(*) FILTER (WHERE event_type = 'view') AS views,
+             count(*) FILTER (WHERE event_type = 'cart') AS carts,
+             count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+      FROM ev WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY category_id)
+SELECT category_id, views, carts, purchases,
+       CASE WHEN views = 0 THEN NULL ELSE CAST(carts AS DOUBLE) / views END AS cart_rate,
+       CASE WHEN carts = 0 THEN NULL ELSE CAST(purchases AS DOUBLE) / carts END AS purchase_rate,
+       CASE WHEN views = 0 THEN NULL ELSE CAST(purchases AS DOUBLE) / views END AS conversion
+FROM c ORDER BY purchases DESC, views DESC, category_id
+"""

@@ -354,6 +354,38 @@ def carted_not_purchased(ev: DataFrame) -> DataFrame:
     )
 
 
+def brand_monthly_revenue(ev: DataFrame, n: int = 10) -> DataFrame:
+    """Per ``yyyy-MM`` month, the brands with the most purchase revenue and their share.
+
+    ``rank`` is the dense rank of revenue within the month (ranks up to ``n``
+    are kept); a null brand is a brand of its own.  ``month_share`` divides by
+    the month's revenue over all brands.
+    """
+    return brand_monthly_revenue_from(purchase_totals(ev, ("brand", "date")), n)
+
+
+def brand_monthly_revenue_from(totals: DataFrame, n: int = 10) -> DataFrame:
+    """``brand_monthly_revenue`` rolled up from dated purchase totals that include the brand."""
+    per_brand = totals.where(F.col("date").isNotNull()).groupBy(month_key(F.col("date")).alias("month"), "brand").agg(
+        F.sum("revenue").alias("revenue"), F.sum("n").alias("purchases")
+    )
+    in_month = Window.partitionBy("month")
+    ranked = per_brand.withColumn("rank", F.dense_rank().over(in_month.orderBy(F.col("revenue").desc())))
+    ranked = ranked.withColumn("month_revenue", F.sum("revenue").over(in_month))
+    return (
+        ranked.where(F.col("rank") <= n)
+        .select(
+            "month",
+            F.col("rank").cast("int"),
+            "brand",
+            F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+            F.col("purchases").cast("bigint").alias("purchases"),
+            safe_ratio(F.col("revenue"), F.col("month_revenue")).alias("month_share"),
+        )
+        .orderBy(*_asc("month", "rank", "brand"))
+    )
+
+
 # --- DuckDB check queries ------------------------------------------------------
 TOP_CATEGORIES_SQL = f"""
 WITH {UTC_EVENTS},
@@ -490,3 +522,15 @@ c AS (SELECT product_id, count(*) FILTER (WHERE event_type = 'cart') AS cart_eve
 SELECT product_id, cart_events, cart_users FROM c WHERE cart_events > 0 AND buys = 0
 ORDER BY cart_events DESC, product_id
 """
+
+BRAND_MONTHLY_REVENUE_SQL = f"""
+WITH {UTC_EVENTS},
+b AS (SELECT strftime(event_time, '%Y-%m') AS month, brand, sum(price) AS revenue, count(*) AS purchases
+      FROM ev WHERE event_type = 'purchase' AND event_time IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY month ORDER BY revenue DESC) AS rk,
+             sum(revenue) OVER (PARTITION BY month) AS month_revenue FROM b)
+SELECT month, CAST(rk AS INTEGER) AS rank, brand, CAST(revenue AS DECIMAL(20,2)) AS revenue, purchases,
+       CASE WHEN month_revenue = 0 THEN NULL ELSE CAST(revenue AS DOUBLE) / CAST(month_revenue AS DOUBLE) END
+       AS month_share
+FROM r WHERE rk <= 10 ORDER BY month, rank, brand NULLS FIRST
+"""

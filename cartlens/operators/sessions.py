@@ -114,6 +114,35 @@ def sessionize_by_gap(ev: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return visits.sessionize_by_gap(ev, gap_seconds)
 
 
+def abandoned_cart_sessions(ev: DataFrame) -> DataFrame:
+    """Per day, the sessions that added to the cart but bought nothing, and the value left.
+
+    A session belongs to the calendar day of its first event.  ``cart_value``
+    sums the prices of the session's cart events (repeats counted).
+    """
+    t = F.col("event_type")
+    per_session = (
+        ev.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_session")
+        .agg(
+            F.min("event_time").alias("first"),
+            F.bool_or(t == PURCHASE).alias("bought"),
+            F.count_if(t == CART).alias("carts"),
+            F.sum(F.when(t == CART, F.col("price"))).alias("cart_value"),
+        )
+    )
+    return (
+        per_session.where((F.col("carts") > 0) & ~F.col("bought"))
+        .groupBy(F.to_date("first").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("carts").cast("bigint").alias("cart_events"),
+            F.sum("cart_value").cast("decimal(20,2)").alias("cart_value"),
+        )
+        .orderBy("date")
+    )
+
+
 # --- DuckDB check queries ------------------------------------------------------
 
 SESSION_DURATIONS_SQL = f"""
@@ -168,3 +197,14 @@ SELECT user_id, CAST(visit_no AS INTEGER) AS visit_no, min(event_time) AS visit_
        count(*) AS events, count(DISTINCT user_session) AS sessions
 FROM n GROUP BY user_id, visit_no
 """
+
+ABANDONED_CART_SESSIONS_SQL = f"""
+WITH {UTC_EVENTS},
+s AS (SELECT user_session, min(event_time) AS first, bool_or(event_type = 'purchase') AS bought,
+             count(*) FILTER (WHERE event_type = 'cart') AS carts,
+             sum(price) FILTER (WHERE event_type = 'cart') AS cart_value
+      FROM ev WHERE user_session IS NOT NULL AND event_time IS NOT NULL GROUP BY user_session)
+SELECT CAST(first AS DATE) AS date, count(*) AS sessions, CAST(sum(carts) AS BIGINT) AS cart_events,
+       CAST(sum(cart_value) AS DECIMAL(20,2)) AS cart_value
+FROM s WHERE carts > 0 AND NOT bought GROUP BY 1 ORDER BY 1
+"""

@@ -112,6 +112,18 @@ def daily_sales_totals(spark: SparkSession, root: str) -> DataFrame:
     return sales.daily_sales_totals(shop_events(spark, root))
 
 
+def category_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return activity.category_funnel(shop_events(spark, root))
+
+
+def brand_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sales.brand_monthly_revenue(shop_events(spark, root))
+
+
+def abandoned_cart_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.abandoned_cart_sessions(shop_events(spark, root))
+
+
 # --- sessions ----------------------------------------------------------------
 
 

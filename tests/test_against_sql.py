@@ -45,6 +45,9 @@ CASES = {
     "attach_products": (jobs.attach_products, prepare.ATTACH_PRODUCTS_SQL),
     "read_events": (jobs.read_events, prepare.EVENTS_SQL),
     "data_profile_report": (jobs.data_profile_report, profiling.DATA_PROFILE_SQL),
+    "category_funnel": (jobs.category_funnel, activity.CATEGORY_FUNNEL_SQL),
+    "brand_monthly_revenue": (jobs.brand_monthly_revenue, sales.BRAND_MONTHLY_REVENUE_SQL),
+    "abandoned_cart_sessions": (jobs.abandoned_cart_sessions, sessions.ABANDONED_CART_SESSIONS_SQL),
 }
 
 TABLES = ("shop_events", "event_facts", "product_catalog")
