@@ -147,6 +147,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -
         return spark.createDataFrame([], schema)
 
 
+def only_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows on the event dates that ``batch`` touches.
+
+    The stored table is partitioned by ``event_date`` and the batch's dates are
+    a short list (calendar days), so the semi join is broadcast and Spark
+    prunes the other dates' folders at run time: checking a batch for rows
+    already stored reads only the days it covers.
+    """
+    dates = batch.select("event_date").distinct()
+    return stored.join(F.broadcast(dates), "event_date", "left_semi")
+
+
 def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> DataFrame:
     cond = [left[c].eqNullSafe(right[c]) for c in cols]
     return left.join(right, cond, "left_anti")
@@ -189,7 +201,7 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         fresh = drop_duplicate_events(fill_missing_labels(events.select(*EVENT_COLUMNS))).withColumn(
             "event_date", F.to_date("event_time")
         )
-        stored = _read_or_empty(spark, events_path, stored_schema)
+        stored = only_dates_of(_read_or_empty(spark, events_path, stored_schema), fresh)
         new_rows = _null_safe_anti(fresh, stored, [*EVENT_COLUMNS, "event_date"])
         # Rebalancing by date gives few files per date; adaptive execution splits
         # a date that holds a large share of the batch over several tasks.

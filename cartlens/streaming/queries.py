@@ -291,12 +291,17 @@ class EventFileIngest:
         self.headers.write(batch.where(F.col("line_no") == 1).select("file_name", "line_no", "line"), epoch_id)
         headers = self.headers.read(spark).where(F.col("epoch") <= F.lit(epoch_id)).drop("epoch")
         events, rejected = ingest_event_lines(batch, header_lines=headers)
-        fresh = fill_missing_labels(events.select(*EVENT_COLUMNS)).distinct()
+        fresh = (
+            fill_missing_labels(events.select(*EVENT_COLUMNS)).distinct().withColumn("event_date", F.to_date("event_time"))
+        )
         stored = self.events.read(spark, before=epoch_id)
         if stored is not None:
+            # Only the batch's days are read back: the table is partitioned by event date.
+            dates = fresh.select("event_date").distinct()
+            stored = stored.join(F.broadcast(dates), "event_date", "left_semi")
             cond = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS]
             fresh = fresh.join(stored.select(*EVENT_COLUMNS), cond, "left_anti")
-        self.events.write(fresh, epoch_id)
+        self.events.write(fresh, epoch_id, partition_by="event_date")
         self.quarantine.write(rejected, epoch_id)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:

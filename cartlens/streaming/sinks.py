@@ -41,8 +41,11 @@ class EpochTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+    def write(self, batch: DataFrame, epoch_id: int, partition_by: str | None = None) -> None:
+        writer = batch.write.mode("overwrite")
+        if partition_by:
+            writer = batch.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+        writer.parquet(f"{self.path}/epoch={epoch_id}")
 
     def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame | None:
         """All rows (or those of epochs before ``before``); None when nothing was written."""
