@@ -94,6 +94,28 @@ def profile_missing(df: DataFrame) -> DataFrame:
     return _unpivot(wide, entries)
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-null values per column: (position, distinct_values).
+
+    Cells are unpivoted into narrow (position, value as text) pairs and made
+    distinct once, instead of expanding every row once per column with all its
+    columns; equal values have equal text, so the counts are exact.
+    """
+    cells = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("position"), F.col(f.name).cast("string").alias("value"))
+                    for i, f in enumerate(df.schema.fields)
+                ]
+            )
+        )
+    )
+    return cells.where(F.col("value").isNotNull()).distinct().groupBy("position").agg(
+        F.count(F.lit(1)).alias("distinct_values")
+    )
+
+
 def profile_distribution(
     df: DataFrame, skew_threshold: float = 1.0, cardinality_threshold: int = 50
 ) -> DataFrame:
@@ -103,27 +125,38 @@ def profile_distribution(
     null where the variance is 0 and for other columns.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
-        if is_numeric(f.dataType):
-            x = F.col(f.name).cast("double")
-            aggs.append(F.when(F.var_pop(x) > 0, F.skewness(x)).alias(f"s{i}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(fields):
-        numeric = is_numeric(f.dataType)
-        skew = F.col(f"s{i}") if numeric else F.lit(None).cast("double")
-        entries.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                skew.alias("skewness"),
-                F.coalesce(F.abs(skew) > F.lit(skew_threshold), F.lit(False)).alias("is_skewed"),
-                (F.lit(not numeric) & (F.col(f"d{i}") > F.lit(cardinality_threshold))).alias("high_cardinality"),
+    numeric = [i for i, f in enumerate(fields) if is_numeric(f.dataType)]
+    aggs = [F.lit(0).alias("__none")]
+    for i in numeric:
+        x = F.col(fields[i].name).cast("double")
+        aggs.append(F.when(F.var_pop(x) > 0, F.skewness(x)).alias(f"s{i}"))
+    skews = df.agg(*aggs).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("position"),
+                        (F.col(f"s{i}") if i in numeric else F.lit(None).cast("double")).alias("skewness"),
+                    )
+                    for i in range(len(fields))
+                ]
             )
         )
-    return _unpivot(wide, entries)
+    )
+    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("position") + 1)
+    is_num = F.element_at(F.array(*[F.lit(is_numeric(f.dataType)) for f in fields]), F.col("position") + 1)
+    counts = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
+    return (
+        skews.join(distinct_counts(df), "position", "left")
+        .orderBy("position")
+        .select(
+            names.alias("column_name"),
+            counts.alias("distinct_values"),
+            F.col("skewness"),
+            F.coalesce(F.abs(F.col("skewness")) > F.lit(skew_threshold), F.lit(False)).alias("is_skewed"),
+            (~is_num & (counts > F.lit(cardinality_threshold))).alias("high_cardinality"),
+        )
+    )
 
 
 def column_types(df: DataFrame) -> DataFrame:

@@ -124,3 +124,27 @@ def test_split_layout_round_trip_and_reports(spark, odd, scratch):
     assert len(out) == 8
     rebuilt = spark.read.parquet(f"{scratch}/rep/events")
     assert out[0].rows == sales.top_categories(rebuilt).count()
+
+
+def test_reports_rolled_up_from_stored_aggregates_equal_the_direct_operators(spark, odd, scratch):
+    from cartlens.operators import activity
+
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    stored = reports.ReportInputs(ev).stored(f"{scratch}/shared")
+    direct = {
+        "top_categories": sales.top_categories,
+        "hourly_activity": activity.hourly_activity,
+        "repeat_purchases": sales.repeat_purchases,
+        "monthly_product_sales": sales.monthly_product_sales,
+        "daily_sales_variability": sales.daily_sales_variability,
+        "top_sales_days": sales.top_sales_days,
+        "weekday_activity": activity.weekday_activity,
+        "price_variation": sales.price_variation,
+        "product_conversion": sales.product_conversion,
+        "busiest_days": activity.busiest_days,
+        "category_purchases": sales.category_purchases,
+        "brand_share": activity.brand_share,
+        "weekday_intensity": activity.weekday_intensity,
+    }
+    for spec in (*reports.INSIGHT_REPORTS, *reports.EARLIER_REPORTS):
+        assert spec.compute(stored).collect() == direct[spec.name](ev).collect(), spec.name
