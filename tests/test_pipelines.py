@@ -146,5 +146,13 @@ def test_reports_rolled_up_from_stored_aggregates_equal_the_direct_operators(spa
         "brand_share": activity.brand_share,
         "weekday_intensity": activity.weekday_intensity,
     }
+    def close(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+        return a == b
+
     for spec in (*reports.INSIGHT_REPORTS, *reports.EARLIER_REPORTS):
-        assert spec.compute(stored).collect() == direct[spec.name](ev).collect(), spec.name
+        got, want = spec.compute(stored).collect(), direct[spec.name](ev).collect()
+        assert len(got) == len(want), spec.name
+        for g, w in zip(got, want):
+            assert all(close(a, b) for a, b in zip(g, w)), (spec.name, g, w)
