@@ -125,24 +125,38 @@ def read_category_purchases(spark: SparkSession, paths: StreamPaths) -> DataFram
 
 
 def start_session_outcomes(events: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Per session: first and last event time and the furthest funnel step so far."""
+    """Per session and calendar day: first and last event time and the funnel steps reached.
+
+    Keying the state by day as well as session lets the watermark drop a day's
+    sessions once no admissible late event can reach them, so the state holds
+    only the lateness window.  A session that spans days leaves one piece per
+    day; minima, maxima and flags combine exactly when the pieces are read.
+    """
     t = F.col("event_type")
-    per_session = (
-        events.where(F.col("user_session").isNotNull())
-        .groupBy("user_session")
+    per_day = (
+        events.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+        .withWatermark("event_time", LATENESS)
+        .groupBy("user_session", F.window("event_time", "1 day").alias("day"))
         .agg(
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
             F.max((t == PURCHASE).cast("int")).alias("bought"),
             F.max((t == CART).cast("int")).alias("carted"),
         )
+        .select("user_session", F.col("day.start").alias("day_start"), "first", "last", "bought", "carted")
     )
-    log = ChangeLog(paths.output, ["user_session"])
-    return _start(per_session, "update", log.write, paths, available_now, "session_outcomes")
+    log = ChangeLog(paths.output, ["user_session", "day_start"])
+    return _start(per_day, "update", log.write, paths, available_now, "session_outcomes")
 
 
 def read_session_outcomes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    s = ChangeLog(paths.output, ["user_session"]).read(spark)
+    pieces = ChangeLog(paths.output, ["user_session", "day_start"]).read(spark)
+    s = pieces.groupBy("user_session").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max("bought").alias("bought"),
+        F.max("carted").alias("carted"),
+    )
     label = (
         F.when(F.col("bought") == 1, F.lit(SESSION_PURCHASE))
         .when(F.col("carted") == 1, F.lit(SESSION_CART))
