@@ -218,7 +218,9 @@ def session_analysis_report(ev: DataFrame, dest: str, bins: int = 10, show: bool
 def data_profile_report(df: DataFrame, dest: str, show: bool = True) -> DataFrame:
     """Write the one-row overview and the per-column profile of a table as reports."""
     write_counted(profiling.profile_overview(df), dest, "profile_overview", 1, show)
-    report = profiling.data_profile(df)
+    # One row per column: kept in memory so the caller's use of the result
+    # does not profile the table a second time.
+    report = profiling.data_profile(df).cache()
     write_counted(report, dest, "data_profile", 20, show)
     return report
 
