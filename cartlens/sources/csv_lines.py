@@ -176,7 +176,7 @@ def parse_event_lines(lines: DataFrame, header_lines: DataFrame | None = None) -
     reason = F.when(~F.col("header_ok"), F.lit(BAD_HEADER)).when(F.col("n_fields") != _N, F.lit(FIELD_COUNT))
     for c, why in REASON_CHECKS:
         reason = reason.when(F.col(c).isNull(), F.lit(why))
-    # As in bind_lines, a generator makes the typed cells and the verdict a
+    # As in bind_lines, a generator makes the typed cells and the reason a
     # once-per-line computation that filters on ``reason`` then read.
     row = F.struct(*[F.col(c) for c in ("file_name", "line_no", "line", *EVENT_COLUMNS)], reason.alias("reason"))
     return typed.select(F.inline(F.array(row)))

@@ -79,3 +79,19 @@ def test_top_viewed_products_cover_the_threshold(spark, odd):
             assert r.product_id in got
         if r.product_id in got:
             assert r["count"] >= 0.009 * total and abs(got[r.product_id] - r["count"]) <= 0.001 * total
+
+
+def test_daily_active_user_estimates_within_five_percent(spark, odd):
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet").where("event_time is not null")
+    exact = {
+        r.d: (r.users, r.sessions)
+        for r in ev.groupBy(F.to_date("event_time").alias("d"))
+        .agg(F.countDistinct("user_id").alias("users"), F.countDistinct("user_session").alias("sessions"))
+        .collect()
+    }
+    got = approx.approx_daily_active_users(ev).collect()
+    assert [r.date for r in got] == sorted(exact)
+    for r in got:
+        users, sessions_ = exact[r.date]
+        assert abs(r.approx_users - users) <= 0.05 * users
+        assert abs(r.approx_sessions - sessions_) <= 0.05 * max(sessions_, 1)
