@@ -84,9 +84,8 @@ def duck_for():
     def get(folder):
         if folder not in cons:
             con = duckdb.connect()
-            con.execute("SET TimeZone = 'UTC'")
             for t in TABLES:
-                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+                con.read_parquet(f"{folder}/{t}.parquet").create_view(t)
             cons[folder] = con
         return cons[folder]
 
