@@ -3,6 +3,7 @@
 from cartlens.operators.activity import (
     brand_share,
     busiest_days,
+    category_funnel,
     hourly_activity,
     new_users_per_month,
     weekday_activity,
@@ -29,6 +30,7 @@ from cartlens.operators.prepare import (
 from cartlens.operators.profiling import data_profile, profile_distribution, profile_missing, profile_overview
 from cartlens.operators.quality import duplicate_event_audit, product_category_changes
 from cartlens.operators.sales import (
+    brand_monthly_revenue,
     carted_not_purchased,
     category_purchases,
     daily_sales_totals,
@@ -41,6 +43,7 @@ from cartlens.operators.sales import (
     top_sales_days,
 )
 from cartlens.operators.sessions import (
+    abandoned_cart_sessions,
     session_duration_histogram,
     session_durations,
     session_outcomes,
@@ -48,4 +51,49 @@ from cartlens.operators.sessions import (
     sessionize_by_gap,
 )
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+__all__ = [
+    "abandoned_cart_sessions",
+    "approx_daily_active_users",
+    "approx_distinct_users_by_month",
+    "approx_price_quantiles_by_category",
+    "approx_profile_distribution",
+    "approx_session_duration_quantiles",
+    "approx_top_viewed_products",
+    "attach_products",
+    "brand_monthly_revenue",
+    "brand_share",
+    "busiest_days",
+    "carted_not_purchased",
+    "category_funnel",
+    "category_purchases",
+    "daily_sales_totals",
+    "daily_sales_variability",
+    "data_profile",
+    "drop_duplicate_events",
+    "duplicate_event_audit",
+    "fill_missing_labels",
+    "hourly_activity",
+    "monthly_extract",
+    "monthly_product_sales",
+    "new_users_per_month",
+    "prepare_events",
+    "price_variation",
+    "product_category_changes",
+    "product_conversion",
+    "profile_distribution",
+    "profile_missing",
+    "profile_overview",
+    "repeat_purchases",
+    "sample_events",
+    "session_duration_histogram",
+    "session_durations",
+    "session_outcomes",
+    "session_sample",
+    "session_user_conflicts",
+    "sessionize_by_gap",
+    "split_events",
+    "top_categories",
+    "top_sales_days",
+    "weekday_activity",
+    "weekday_intensity",
+]

@@ -191,7 +191,10 @@ def run_insight_reports(spark: SparkSession, ev: DataFrame, dest: str, show: boo
     once for the repeat purchases, which need users and sessions.
     """
     inputs, seen = _shared_inputs(ev, dest)
-    log.info("running reports over %d prepared events", seen.get["rows"])
+    rows = seen.get["rows"]
+    log.info("running reports over %d prepared events", rows)
+    if show:
+        print(f"Reports over {rows:,} prepared events")
     return write_reports(spark, inputs, INSIGHT_REPORTS, dest, show)
 
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from cartlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from cartlens.schema import EVENT_SCHEMA
 
 
 @pytest.fixture(scope="session")
@@ -79,4 +79,4 @@ def as_tuples(df, cols=None):
     return [tuple(r) for r in (df.select(*cols) if cols else df).collect()]
 
 
-__all__ = ["EVENT_COLUMNS", "event", "events", "as_tuples", "T0"]
+__all__ = ["event", "events", "as_tuples", "T0"]
