@@ -248,11 +248,10 @@ WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY interactions DESC, event_date L
 
 BRAND_SHARE_SQL = f"""
 WITH {UTC_EVENTS},
-t AS (SELECT count(*) AS total FROM ev),
-b AS (SELECT brand, count(*) AS interactions FROM ev
+b AS (SELECT brand, count(*) AS interactions, (SELECT count(*) FROM ev) AS total FROM ev
       WHERE brand IS NOT NULL AND brand <> 'unknown' GROUP BY brand)
 SELECT brand, interactions, CAST((20000 * interactions + total) // (2 * total) AS DOUBLE) / 100 AS percentage
-FROM b CROSS JOIN t ORDER BY interactions DESC, brand LIMIT 5
+FROM b ORDER BY interactions DESC, brand LIMIT 5
 """
 
 NEW_USERS_PER_MONTH_SQL = f"""

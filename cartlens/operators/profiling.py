@@ -215,16 +215,15 @@ def _cell_bytes_sql(name: str, ddl: str) -> str:
 
 
 PROFILE_OVERVIEW_SQL = f"""
-WITH d AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM shop_events)),
-m AS (SELECT count(*) AS rows,
+WITH m AS (SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_events)) AS distinct_rows,
              {" + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c, _, _ in _EVENT_COLUMNS_SQL)} AS missing_cells,
              sum({" + ".join(_cell_bytes_sql(c, t) for c, t, _ in _EVENT_COLUMNS_SQL)}) AS size_bytes
       FROM shop_events)
 SELECT rows, 9 AS columns, missing_cells,
        CASE WHEN rows = 0 THEN NULL ELSE CAST(missing_cells AS DOUBLE) / (rows * 9) END AS missing_share,
-       rows - d.n AS duplicate_rows, CAST(coalesce(size_bytes, 0) AS BIGINT) AS size_bytes,
+       rows - distinct_rows AS duplicate_rows, CAST(coalesce(size_bytes, 0) AS BIGINT) AS size_bytes,
        4 AS numeric_columns, 5 AS categorical_columns
-FROM m CROSS JOIN d
+FROM m
 """
 
 PROFILE_MISSING_SQL = " UNION ALL ".join(
@@ -243,6 +242,7 @@ def _distribution_sql(name: str, numeric: bool) -> str:
             f"FROM shop_events"
         )
     x = f"CAST({name} AS DOUBLE)"
+    mu = f"(SELECT avg({x}) FROM shop_events)"
     skew = (
         f"CASE WHEN avg(({x} - mu) * ({x} - mu)) > 0 THEN avg(({x} - mu) * ({x} - mu) * ({x} - mu)) "
         f"/ pow(avg(({x} - mu) * ({x} - mu)), 1.5) END"
@@ -250,7 +250,7 @@ def _distribution_sql(name: str, numeric: bool) -> str:
     return (
         f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values, {skew} AS skewness, "
         f"coalesce(abs({skew}) > 1, false) AS is_skewed, false AS high_cardinality "
-        f"FROM shop_events CROSS JOIN (SELECT avg({x}) AS mu FROM shop_events) m"
+        f"FROM (SELECT {name}, {mu} AS mu FROM shop_events)"
     )
 
 

@@ -432,16 +432,17 @@ p AS (SELECT product_id, category_id, brand, strftime(event_time, '%Y-%m') AS mo
 km AS (SELECT product_id, category_id, brand, month, sum(price) AS t FROM p GROUP BY ALL),
 mt AS (SELECT month, sum(t) AS all_products FROM km GROUP BY month),
 kt AS (SELECT product_id, category_id, brand, sum(t) AS total FROM km GROUP BY ALL
-       ORDER BY total DESC, product_id, category_id, brand NULLS FIRST LIMIT 20)
-SELECT kt.product_id, kt.category_id, kt.brand, mt.month,
+       ORDER BY total DESC, product_id, category_id, brand NULLS FIRST LIMIT 20),
+g AS (SELECT *, unnest((SELECT list(month) FROM mt)) AS month FROM kt)
+SELECT g.product_id, g.category_id, g.brand, g.month,
        CAST(coalesce(km.t, 0) AS DECIMAL(20,2)) AS month_total,
        CASE WHEN mt.all_products = 0 THEN NULL
             ELSE CAST(coalesce(km.t, 0) AS DOUBLE) / CAST(mt.all_products AS DOUBLE) END AS month_share,
-       CAST(kt.total AS DECIMAL(20,2)) AS total_sales_product
-FROM kt CROSS JOIN mt
-LEFT JOIN km ON km.product_id = kt.product_id AND km.category_id = kt.category_id
-            AND km.brand IS NOT DISTINCT FROM kt.brand AND km.month = mt.month
-ORDER BY total_sales_product DESC, kt.product_id, kt.category_id, kt.brand NULLS FIRST, mt.month
+       CAST(g.total AS DECIMAL(20,2)) AS total_sales_product
+FROM g JOIN mt ON mt.month = g.month
+LEFT JOIN km ON km.product_id = g.product_id AND km.category_id = g.category_id
+            AND km.brand IS NOT DISTINCT FROM g.brand AND km.month = g.month
+ORDER BY total_sales_product DESC, g.product_id, g.category_id, g.brand NULLS FIRST, g.month
 """
 
 _DAILY = f"""{UTC_EVENTS},
@@ -465,10 +466,10 @@ FROM d
 
 TOP_SALES_DAYS_SQL = f"""
 WITH {_DAILY},
-m AS (SELECT avg(CAST(sales AS DOUBLE)) AS mean FROM d)
+m AS (SELECT *, (SELECT avg(CAST(sales AS DOUBLE)) FROM d) AS mean FROM d)
 SELECT date, CAST(sales AS DECIMAL(20,2)) AS sales, CAST(sales AS DOUBLE) - mean AS deviation,
        CASE WHEN mean = 0 THEN NULL ELSE (CAST(sales AS DOUBLE) - mean) / mean END AS deviation_per
-FROM d CROSS JOIN m ORDER BY d.sales DESC, date LIMIT 20
+FROM m ORDER BY m.sales DESC, date LIMIT 20
 """
 
 PRICE_VARIATION_SQL = f"""

@@ -167,9 +167,8 @@ SELECT * FROM o
 SESSION_DURATION_HISTOGRAM_SQL = f"""
 WITH {_OUTCOMES},
 t AS (SELECT * FROM o WHERE session_duration_seconds IS NOT NULL),
-w AS (SELECT greatest(1, max(session_duration_seconds) // 10) AS width FROM t),
-b AS (SELECT session_duration_seconds - session_duration_seconds % width AS start, width, session_type
-      FROM t CROSS JOIN w)
+w AS (SELECT *, (SELECT greatest(1, max(session_duration_seconds) // 10) FROM t) AS width FROM t),
+b AS (SELECT session_duration_seconds - session_duration_seconds % width AS start, width, session_type FROM w)
 SELECT start AS range_start_seconds,
        CAST((start + 30) // 60 AS VARCHAR) || '.0 - ' || CAST((start + width + 30) // 60 AS VARCHAR) || '.0 minutes' AS ranges,
        count(*) FILTER (WHERE session_type = 'purchase') AS purchase,
