@@ -195,7 +195,9 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         batch_files = new_files[i : i + files_per_batch]
         batch_id = last_batch + 1 + i // files_per_batch
         names = spark.createDataFrame([(f,) for f in batch_files], "file_name string")
-        batch_lines = lines.join(F.broadcast(names), "file_name", "left_semi")
+        # The batch's file list is a local table of known size: Spark broadcasts it
+        # when it is small and falls back to a shuffled semi join otherwise.
+        batch_lines = lines.join(names, "file_name", "left_semi")
         parsed = parse_event_lines(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
         events, rejected = split_parsed(parsed, batch_lines)
         fresh = drop_duplicate_events(fill_missing_labels(events.select(*EVENT_COLUMNS))).withColumn(
