@@ -48,10 +48,11 @@ def parquet_stream(
     )
 
 
-def _start(df: DataFrame, mode: str, sink, paths: StreamPaths, available_now: bool, name: str) -> StreamingQuery:
+def _start(df: DataFrame, mode: str, sink, paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Start ``df`` into a ``foreachBatch`` sink: all available input, or every minute."""
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName(name).start()
+    return writer.start()
 
 
 # --- hourly activity ----------------------------------------------------------
@@ -66,7 +67,7 @@ def start_hourly_activity(events: DataFrame, paths: StreamPaths, available_now:
         F.count_if(t == PURCHASE).alias("total_purchase"),
     )
     log = ChangeLog(paths.output, ["hour"])
-    return _start(counts, "update", log.write, paths, available_now, "hourly_activity")
+    return _start(counts, "update", log.write, paths, available_now)
 
 
 def read_hourly_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -93,7 +94,7 @@ def start_daily_sales(events: DataFrame, paths: StreamPaths, available_now: bool
         .select(F.to_date(F.col("day.start")).alias("date"), "sales", "purchases")
     )
     log = ChangeLog(paths.output, ["date"])
-    return _start(daily, "update", log.write, paths, available_now, "daily_sales")
+    return _start(daily, "update", log.write, paths, available_now)
 
 
 def read_daily_sales(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -112,7 +113,7 @@ def start_category_purchases(events: DataFrame, paths: StreamPaths, available_no
     """Running purchase count per (category_id, category_code)."""
     counts = purchases(events).groupBy("category_id", "category_code").agg(F.count(F.lit(1)).alias("sales"))
     log = ChangeLog(paths.output, ["category_id", "category_code"])
-    return _start(counts, "update", log.write, paths, available_now, "category_purchases")
+    return _start(counts, "update", log.write, paths, available_now)
 
 
 def read_category_purchases(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -146,7 +147,7 @@ def start_session_outcomes(events: DataFrame, paths: StreamPaths, available_now:
         .select("user_session", F.col("day.start").alias("day_start"), "first", "last", "bought", "carted")
     )
     log = ChangeLog(paths.output, ["user_session", "day_start"])
-    return _start(per_day, "update", log.write, paths, available_now, "session_outcomes")
+    return _start(per_day, "update", log.write, paths, available_now)
 
 
 def read_session_outcomes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -186,7 +187,7 @@ def start_dedup_events(events: DataFrame, paths: StreamPaths, available_now: boo
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName("dedup_events").start()
+    return writer.start()
 
 
 def read_dedup_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -266,7 +267,7 @@ class GapVisits:
 
     def start(self, events: DataFrame, available_now: bool = True) -> StreamingQuery:
         cols = events.select("user_id", "event_time", "user_session")
-        return _start(cols, "append", self.process, self.paths, available_now, "gap_visits")
+        return _start(cols, "append", self.process, self.paths, available_now)
 
     def read(self, spark: SparkSession, include_open: bool = True) -> DataFrame:
         """Closed visits, plus the still-open ones when ``include_open`` (end of input)."""
@@ -319,7 +320,7 @@ class EventFileIngest:
         self.quarantine.write(rejected, epoch_id)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
-        return _start(lines, "append", self.process, self.paths, available_now, "event_file_ingest")
+        return _start(lines, "append", self.process, self.paths, available_now)
 
     def read(self, spark: SparkSession) -> DataFrame:
         stored = self.events.read(spark)
