@@ -26,6 +26,7 @@ from cartlens.operators.prepare import (
 from cartlens.plans.reports import run_insight_reports
 from cartlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from cartlens.sources.csv_lines import ingest_event_lines, parse_event_lines, split_parsed
+from cartlens.sources.files import read_raw_lines
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +67,42 @@ def prepare_event_sample(
     return dest, raw_rows
 
 
+def prepare_event_files(
+    spark: SparkSession,
+    source: str,
+    pattern: str = "*.csv",
+    fraction: float = 0.1,
+    dest: str | None = None,
+    seed: int | None = None,
+) -> tuple[str, int]:
+    """Raw event CSV files in ``source`` to a prepared sample at ``dest`` (``<source>/sample``).
+
+    Returns the sample's path and the number of valid raw events.
+    """
+    lines = read_raw_lines(spark, f"{source.rstrip('/')}/{pattern}")
+    return prepare_event_sample(lines, dest or _join(source, "sample"), fraction, seed)
+
+
+def run_reports(
+    spark: SparkSession,
+    path: str,
+    prepared: bool = True,
+    dest: str | None = None,
+    fraction: float = 0.3,
+    pattern: str = "*.csv",
+    show: bool = True,
+) -> DataFrame:
+    """The eight marketing reports from prepared events at ``path``, or from raw CSV files there.
+
+    Raw files are first prepared into a ``fraction`` sample at ``<dest>/sample``.
+    Reports are written under ``<dest>/results``; ``dest`` defaults to ``path``.
+    """
+    dest = dest or path
+    if not prepared:
+        path, _ = prepare_event_files(spark, path, pattern, fraction, _join(dest, "sample"))
+    return run_insight_reports(spark, spark.read.schema(EVENT_SCHEMA).parquet(path), dest, show)
+
+
 def raw_to_insight_reports(
     lines: DataFrame, dest: str, fraction: float = 0.3, seed: int | None = None, show: bool = True
 ) -> DataFrame:

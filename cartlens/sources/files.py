@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from cartlens.sources.csv_lines import read_event_lines
@@ -38,20 +39,34 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_events_csv(spark: SparkSession, path: str, strict_header: bool = True) -> DataFrame:
-    """Typed scan of headed event CSV files; cells that do not parse become null.
+def _glob(path: str, pattern: str | None) -> str:
+    return path if not pattern else f"{path.rstrip('/')}/{pattern}"
 
-    Columns bind by the header's names, so files may order them differently.
-    """
-    return read_event_lines(read_raw_lines(spark, path), strict_header=strict_header)
 
+def read_events_csv(
+    spark: SparkSession, path: str, pattern: str | None = "*.csv", strict_header: bool = True
+) -> DataFrame:
+    """Typed scan of the headed event CSV files matching ``pattern`` in ``path``.
 
-def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of a prepared event dataset in ``fmt`` with the fixed event schema."""
-    reader = spark.read.format(fmt).schema(EVENT_SCHEMA)
+    Columns bind by the header's names, so files may order them differently;
+    cells that do not parse become null.  Pass ``pattern=None`` when ``path``
+    already names the files.
+    """
+    return read_event_lines(read_raw_lines(spark, _glob(path, pattern)), strict_header=strict_header)
+
+
+def read_events(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    pattern: str | None = None,
+    schema: T.StructType = EVENT_SCHEMA,
+) -> DataFrame:
+    """Typed scan of a prepared event dataset in ``fmt`` with a fixed schema (the event schema)."""
+    reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
-    return reader.load(path).select(*EVENT_COLUMNS)
+    return reader.load(_glob(path, pattern)).select(*schema.fieldNames())
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from cartlens.operators import prepare, sales
 from cartlens.plans import pipelines, reports
 from cartlens.schema import EVENT_COLUMNS
 from cartlens.sources import files
-from cartlens.sources.csv_lines import ingest_event_lines
+from cartlens.sources.csv_lines import ingest_event_lines, read_event_lines
 from tests.conftest import event, events
 
 
@@ -156,3 +156,26 @@ def test_reports_rolled_up_from_stored_aggregates_equal_the_direct_operators(spa
         assert len(got) == len(want), spec.name
         for g, w in zip(got, want):
             assert all(close(a, b) for a, b in zip(g, w)), (spec.name, g, w)
+
+
+def _write_csv_files(spark, lines, folder):
+    """Write a raw lines table back out as one CSV file per file name (made-up event rows)."""
+    os.makedirs(folder, exist_ok=True)
+    for name in sorted(r.file_name for r in lines.select("file_name").distinct().collect()):
+        body = [r.line for r in lines.where(lines.file_name == name).orderBy("line_no").collect()]
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(body) + "\n")
+
+
+def test_reports_from_raw_csv_files(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/event_csv_lines.parquet")
+    _write_csv_files(spark, lines, f"{scratch}/raw")
+    typed = files.read_events_csv(spark, f"{scratch}/raw")
+    # Read from files or from the lines table, the lenient scan keeps the same rows.
+    assert sorted(typed.collect()) == sorted(read_event_lines(lines).collect())
+    path, raw_rows = pipelines.prepare_event_files(spark, f"{scratch}/raw", fraction=0.5, seed=4)
+    assert path == f"{scratch}/raw/sample" and raw_rows == ingest_event_lines(lines)[0].count()
+    out = pipelines.run_reports(spark, f"{scratch}/raw", prepared=False, dest=f"{scratch}/out", show=False)
+    assert [r.report for r in out.collect()] == [s.name for s in reports.INSIGHT_REPORTS]
+    again = pipelines.run_reports(spark, f"{scratch}/out/sample", dest=f"{scratch}/out2", show=False)
+    assert again.count() == 8
