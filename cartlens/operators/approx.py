@@ -11,43 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import month_key, utc_date
-from cartlens.operators.profiling import is_numeric
+from cartlens.operators.profiling import DISTINCT_RSD, approx_distinct_counts, is_numeric
 from cartlens.operators.sales import purchases
 from cartlens.operators.sessions import session_outcomes
 from cartlens.schema import VIEW
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps the
-# estimates well inside a 5% error.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error at most 1/accuracy of n.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_profile_distribution(df: DataFrame, cardinality_threshold: int = 50) -> DataFrame:
-    """Estimated distinct non-null values of every column, in one pass.
-
-    Each cell becomes (column position, 64-bit hash of the value); one sketch is
-    kept per column position.  A single sketch per group keeps the aggregation
-    state small however many columns the table has.
-    """
+    """Estimated distinct non-null values of every column, in one pass."""
     fields = df.schema.fields
-    cells = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("position"), F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-        )
-    )
-    per_column = cells.groupBy("position").agg(F.approx_count_distinct("h", DISTINCT_RSD).alias("d"))
+    per_column = approx_distinct_counts(df, DISTINCT_RSD)
     names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("position") + 1)
     numeric = F.element_at(F.array(*[F.lit(is_numeric(f.dataType)) for f in fields]), F.col("position") + 1)
+    d = F.col("distinct_values")
     return per_column.orderBy("position").select(
         names.alias("column_name"),
-        F.col("d").cast("double").alias("approx_distinct"),
-        (~numeric & (F.col("d") > F.lit(cardinality_threshold))).alias("high_cardinality"),
+        d.cast("double").alias("approx_distinct"),
+        (~numeric & (d > F.lit(cardinality_threshold))).alias("high_cardinality"),
     )
 
 

@@ -116,13 +116,43 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
+# Relative standard deviation of the distinct-count sketches: 1% keeps the
+# estimates well inside a 5% error.
+DISTINCT_RSD = 0.01
+
+
+def approx_distinct_counts(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct non-null values per column: (position, distinct_values), in one pass.
+
+    Each cell becomes (column position, 64-bit hash of the value) and one
+    HyperLogLog++ sketch is kept per position, so the aggregation state stays
+    one sketch per group however many columns the table has.
+    """
+    cells = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("position"),
+                        F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"),
+                    )
+                    for i, f in enumerate(df.schema.fields)
+                ]
+            )
+        )
+    )
+    return cells.groupBy("position").agg(F.approx_count_distinct("h", rsd).alias("distinct_values"))
+
+
 def profile_distribution(
-    df: DataFrame, skew_threshold: float = 1.0, cardinality_threshold: int = 50
+    df: DataFrame, skew_threshold: float = 1.0, cardinality_threshold: int = 50, approx: bool = False
 ) -> DataFrame:
-    """Exact distinct values and skewness per column, with skew and cardinality flags.
+    """Distinct values and skewness per column, with skew and cardinality flags.
 
-    Skewness is the population skewness of numeric columns taken as doubles,
-    null where the variance is 0 and for other columns.
+    Distinct values are exact, or HyperLogLog++ estimates with ``approx`` (one
+    pass, no shuffle of values).  Skewness is the population skewness of
+    numeric columns taken as doubles, null where the variance is 0 and for
+    other columns.
     """
     fields = df.schema.fields
     numeric = [i for i, f in enumerate(fields) if is_numeric(f.dataType)]
@@ -146,8 +176,9 @@ def profile_distribution(
     names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("position") + 1)
     is_num = F.element_at(F.array(*[F.lit(is_numeric(f.dataType)) for f in fields]), F.col("position") + 1)
     counts = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
+    counted = approx_distinct_counts(df) if approx else distinct_counts(df)
     return (
-        skews.join(distinct_counts(df), "position", "left")
+        skews.join(counted, "position", "left")
         .orderBy("position")
         .select(
             names.alias("column_name"),

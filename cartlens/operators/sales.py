@@ -149,20 +149,28 @@ def month_revenue(totals: DataFrame) -> DataFrame:
     )
 
 
-def monthly_product_sales(ev: DataFrame, n: int = 20) -> DataFrame:
+def monthly_product_sales(ev: DataFrame, n: int = 20, months: list[str] | None = None) -> DataFrame:
     """Monthly revenue of the top ``n`` product keys and their share of each month.
 
-    One row per kept key and per month holding any purchase; a month in which
-    the key sold nothing shows 0.00.  The share divides by the month's revenue
-    over all products, before the cut.
+    One row per kept key and per month holding any purchase (or per month of
+    ``months``, given as ``yyyy-MM``); a month in which the key sold nothing
+    shows 0.00.  The share divides by the month's revenue over all products,
+    before the cut.  Keys are ranked by their revenue over the whole input.
     """
-    return monthly_product_sales_from(purchase_totals(ev, (*PRODUCT_KEY, "date")), n)
+    return monthly_product_sales_from(purchase_totals(ev, (*PRODUCT_KEY, "date")), n, months)
 
 
-def monthly_product_sales_from(totals: DataFrame, n: int = 20) -> DataFrame:
+def monthly_product_sales_from(totals: DataFrame, n: int = 20, months: list[str] | None = None) -> DataFrame:
     """``monthly_product_sales`` rolled up from purchase totals that include the key and date."""
     per_month = month_revenue(totals)
-    months = per_month.groupBy("month").agg(F.sum("month_total").alias("all_products"))
+    months_seen = per_month.groupBy("month").agg(F.sum("month_total").alias("all_products"))
+    if months is None:
+        months = months_seen
+    else:
+        wanted = totals.sparkSession.createDataFrame([(m,) for m in months], "month string")
+        months = wanted.join(months_seen, "month", "left").select(
+            "month", F.coalesce(F.col("all_products"), F.lit(0).cast("decimal(30,2)")).alias("all_products")
+        )
     # The month list is bounded by the calendar span of the data, so it is
     # computed once as a scalar subquery instead of being joined to every row.
     month_list = months.agg(F.sort_array(F.collect_list(F.struct("month", "all_products")))).scalar()

@@ -95,3 +95,12 @@ def test_daily_active_user_estimates_within_five_percent(spark, odd):
         users, sessions_ = exact[r.date]
         assert abs(r.approx_users - users) <= 0.05 * users
         assert abs(r.approx_sessions - sessions_) <= 0.05 * max(sessions_, 1)
+
+
+def test_profile_distribution_estimates_on_request(spark, odd):
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    exact = {r.column_name: r for r in profiling.profile_distribution(ev).collect()}
+    for r in profiling.profile_distribution(ev, approx=True).collect():
+        e = exact[r.column_name]
+        assert abs(r.distinct_values - e.distinct_values) <= 0.05 * e.distinct_values
+        assert r.skewness == e.skewness

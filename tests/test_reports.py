@@ -148,3 +148,14 @@ def test_currency_and_share_formatting(spark):
     assert [r.m for r in out] == ["$ 0.12", "$ 0.14", "$ -1,234.50", None]
     assert [r.s for r in out] == ["12.34 %", None, "100.00 %", "50.00 %"]
     assert [r.c for r in out] == ["1,234", "5", "0", None]
+
+
+def test_monthly_sales_for_given_months(spark):
+    times = [dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)]
+    ev = events(spark, [event(t, "purchase", price="5.00") for t in times])
+    out = sales.monthly_product_sales(ev, months=["2024-02", "2024-03"]).collect()
+    assert [(r.month, r.month_total, r.month_share) for r in out] == [
+        ("2024-02", D("5.00"), 1.0),
+        ("2024-03", D("0.00"), None),
+    ]
+    assert out[0].total_sales_product == D("10.00")
