@@ -158,10 +158,19 @@ RUN_SCHEMA = T.StructType(
 
 
 def write_counted(df: DataFrame, dest: str, name: str, preview: int = 20, show: bool = True) -> tuple[str, int]:
-    """Write one report and return its path and the number of rows written."""
+    """Preview one report, write it and return its path and the number of rows written.
+
+    The report is small and kept in memory while it is previewed and written,
+    so it is computed once; the rows are counted on the write itself.
+    """
+    report = df.cache()
+    if show and preview > 0:
+        report.show(preview, truncate=False)
     seen = Observation(f"rows_{name}")
-    path = write_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), dest, name, preview, show)
-    return path, int(seen.get["rows"])
+    path = write_report(report.observe(seen, F.count(F.lit(1)).alias("rows")), dest, name, preview, show=False)
+    rows = int(seen.get["rows"])
+    report.unpersist()
+    return path, rows
 
 
 def write_reports(

@@ -179,3 +179,12 @@ def test_reports_from_raw_csv_files(spark, data_root, scratch):
     assert [r.report for r in out.collect()] == [s.name for s in reports.INSIGHT_REPORTS]
     again = pipelines.run_reports(spark, f"{scratch}/out/sample", dest=f"{scratch}/out2", show=False)
     assert again.count() == 8
+
+
+def test_previewed_reports_still_count_every_written_row(spark, odd, scratch):
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    out = {r.report: r.rows for r in reports.run_earlier_reports(spark, ev, scratch, show=True).collect()}
+    for spec in reports.EARLIER_REPORTS:
+        assert out[spec.name] == spec.compute(ev).count()
+    hourly = reports.write_counted(sales.daily_sales_totals(ev), scratch, "daily", preview=3, show=True)
+    assert hourly[1] == sales.daily_sales_totals(ev).count() > 3
