@@ -188,3 +188,11 @@ def test_previewed_reports_still_count_every_written_row(spark, odd, scratch):
         assert out[spec.name] == spec.compute(ev).count()
     hourly = reports.write_counted(sales.daily_sales_totals(ev), scratch, "daily", preview=3, show=True)
     assert hourly[1] == sales.daily_sales_totals(ev).count() > 3
+
+
+def test_prepared_events_read_back_from_csv(spark, odd, scratch):
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    ev.write.option("header", True).csv(f"{scratch}/csv")
+    back = files.read_events(spark, f"{scratch}/csv", fmt="csv", pattern="*.csv")
+    assert back.count() == ev.count()
+    assert back.exceptAll(ev).count() == 0

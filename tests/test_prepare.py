@@ -132,3 +132,14 @@ def test_unseeded_sample_is_a_sub_multiset_of_about_the_fraction(spark, odd):
     low, high = _sample_bounds(ev.count(), 0.2)
     assert low <= s.count() <= high
     assert s.exceptAll(ev).count() == 0
+
+
+def test_seeded_sample_of_a_row_repeated_over_several_chunks(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "_COPY_CHUNK", 7)
+    rows = [event(0)] * 300 + [event(i) for i in range(1, 40)]
+    a = sorted(as_tuples(prepare.sample_events(events(spark, rows, partitions=1), 0.4, seed=8)))
+    b = sorted(as_tuples(prepare.sample_events(events(spark, rows, partitions=6), 0.4, seed=8)))
+    assert a == b
+    kept_copies = sum(1 for r in a if r == event(0))
+    low, high = _sample_bounds(300, 0.4)
+    assert low <= kept_copies <= high
