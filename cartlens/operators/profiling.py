@@ -200,28 +200,44 @@ def column_types(df: DataFrame) -> DataFrame:
 
 
 def data_profile(df: DataFrame, skew_threshold: float = 1.0, cardinality_threshold: int = 50) -> DataFrame:
-    """Per column: type, missing values, distinct values, skewness and flags."""
-    missing = profile_missing(df).drop("position")
-    dist = profile_distribution(df, skew_threshold, cardinality_threshold)
-    order = {f.name: i for i, f in enumerate(df.schema.fields)}
-    pos = F.lit(None).cast("int")
-    for name, i in order.items():
-        pos = F.when(F.col("column_name") == name, F.lit(i)).otherwise(pos)
+    """Per column: type, missing values, distinct values, skewness and flags.
+
+    Missing counts and skewness come from one aggregation pass and distinct
+    values from one pass over the unpivoted cells: two scans of the table.
+    """
+    fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
+        aggs.append(F.count_if(_missing(f)).alias(f"m{i}"))
+        if is_numeric(f.dataType):
+            x = F.col(f.name).cast("double")
+            aggs.append(F.when(F.var_pop(x) > 0, F.skewness(x)).alias(f"s{i}"))
+    entries = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("spark_type"),
+            F.col(f"m{i}").cast("bigint").alias("missing"),
+            F.try_divide(F.col(f"m{i}").cast("double"), F.col("__rows").cast("double")).alias("missing_share"),
+            (F.col(f"s{i}") if is_numeric(f.dataType) else F.lit(None).cast("double")).alias("skewness"),
+            F.lit(is_numeric(f.dataType)).alias("numeric"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    per_column = df.agg(*aggs).select(F.inline(F.array(*entries)))
+    counts = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
     return (
-        column_types(df)
-        .join(missing, "column_name")
-        .join(dist, "column_name")
-        .withColumn("__pos", pos)
-        .orderBy("__pos")
+        per_column.join(distinct_counts(df), "position", "left")
+        .orderBy("position")
         .select(
             "column_name",
             "spark_type",
             "missing",
             "missing_share",
-            "distinct_values",
+            counts.alias("distinct_values"),
             "skewness",
-            "is_skewed",
-            "high_cardinality",
+            F.coalesce(F.abs(F.col("skewness")) > F.lit(skew_threshold), F.lit(False)).alias("is_skewed"),
+            (~F.col("numeric") & (counts > F.lit(cardinality_threshold))).alias("high_cardinality"),
         )
     )
 
