@@ -6,7 +6,7 @@ import decimal
 import pytest
 
 from cartlens.sources.csv_lines import field_count, ingest_event_lines, read_event_lines
-from cartlens.sources.files import read_events_csv, read_raw_lines
+from cartlens.sources.files import read_csv_inferred, read_events_csv, read_raw_lines
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 REORDERED = "user_session,event_time,event_type,price,product_id,category_id,category_code,brand,user_id"
@@ -101,3 +101,12 @@ def test_raw_files_are_numbered_per_file(spark, scratch):
     assert [(f, n) for f, n, _ in raw] == [("x.csv", 1), ("x.csv", 2), ("x.csv", 3), ("x.csv", 4), ("y.csv", 1)]
     typed = read_events_csv(spark, scratch).collect()
     assert sorted(r.line_no for r in typed) == [2, 4]
+
+
+def test_inferred_scan_types_columns_from_the_data(spark, scratch):
+    with open(f"{scratch}/e.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join([HEADER, GOOD, GOOD.replace("1001", "1002")]) + "\n")
+    df = read_csv_inferred(spark, f"{scratch}/e.csv")
+    types = dict(df.dtypes)
+    assert types["product_id"] in ("int", "bigint") and types["price"] == "double"
+    assert types["category_id"] == "bigint" and df.count() == 2
