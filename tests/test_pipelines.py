@@ -196,3 +196,13 @@ def test_prepared_events_read_back_from_csv(spark, odd, scratch):
     back = files.read_events(spark, f"{scratch}/csv", fmt="csv", pattern="*.csv")
     assert back.count() == ev.count()
     assert back.exceptAll(ev).count() == 0
+
+
+def test_session_report_equals_the_direct_histogram(spark, odd, scratch):
+    from cartlens.operators import sessions
+
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    written = reports.session_analysis_report(ev, f"{scratch}/sr", show=False).collect()
+    assert written == sessions.session_duration_histogram(ev).collect()
+    stored = spark.read.parquet(f"{scratch}/sr/sessions")
+    assert stored.count() == sessions.session_outcomes(ev).count()
