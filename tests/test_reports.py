@@ -159,3 +159,12 @@ def test_monthly_sales_for_given_months(spark):
         ("2024-03", D("0.00"), None),
     ]
     assert out[0].total_sales_product == D("10.00")
+
+
+def test_repeat_purchase_ties_can_exceed_n_rows(spark):
+    rows = []
+    for product in (1, 2, 3):
+        for s in range(2):
+            rows.append(event(product * 100 + s, "purchase", product, user=9, session=f"p{product}-{s}"))
+    out = sales.repeat_purchases(events(spark, rows), n=1).collect()
+    assert [(r.rank, r.product_id) for r in out] == [(1, 1), (1, 2), (1, 3)]
