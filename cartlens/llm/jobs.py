@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import runtime
-from cartlens.llm import bpe, encoding, packing, token_totals, tokenfile
+from cartlens.llm import bpe, encoding, licences, packing, quality, token_totals, tokenfile, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +35,20 @@ def document_token_totals(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = bpe.tokenizer_file("byte_bpe_50k.json")
     store.commit(0, token_totals.count_tokens(_table(spark, root, "documents"), tokenizer, "byte_bpe_50k"))
     return store.totals()
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def scan_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that are a known licence text or state a known licence in a line."""
+    return licences.scan(_table(spark, root, "documents"), licences.known_licences(spark))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written as WARC archives, then listed from those archives."""
+    path = runtime.new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), path)
+    return warc.read_pages(spark, path)
