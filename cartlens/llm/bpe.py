@@ -21,7 +21,7 @@ from array import array
 import numpy as np
 
 ID = np.dtype("<u4")
-CACHED = 400_000
+CACHED, CACHED_PIECES = 700_000, 200_000
 _WHITE = b"\t\n\x0b\x0c\r "
 # White space that is more than one byte long, or that regular expression engines disagree on.
 _RARE_WHITE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -172,7 +172,7 @@ class ForcedCutEncoder(_Encoder):
         if not texts:
             return []
         fragments, ends = self.fragments(texts)
-        if len(self.pieces) > CACHED:
+        if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
         new = [p.decode() for p in set(fragments).difference(self.pieces)]
         other = [t for t in new if not _PLAIN.fullmatch(t)]

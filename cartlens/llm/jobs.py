@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import runtime
-from cartlens.llm import bpe, encoding, licences, packing, quality, token_totals, tokenfile, warc
+from cartlens.llm import bpe, encoding, fingerprint, language, licences, packing, quality, token_totals, tokenfile, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,13 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     path = runtime.new_work_dir(spark, "archives")
     warc.write_archives(_table(spark, root, "pages"), path)
     return warc.read_pages(spark, path)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    return language.identify(_table(spark, root, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of a copy edited with its neighbour's text."""
+    return fingerprint.compare_with_next(_table(spark, root, "documents"))
