@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import runtime
-from cartlens.llm import bpe, encoding, fingerprint, language, licences, packing, quality, token_totals, tokenfile, warc
+from cartlens.llm import bpe, encoding, fingerprint, language, licences, near_copies, packing, quality, token_totals, tokenfile, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a copy edited with its neighbour's text."""
     return fingerprint.compare_with_next(_table(spark, root, "documents"))
+
+
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links between sets of three-word shingles that agree to 90 percent."""
+    return near_copies.groups_of_copies(_table(spark, root, "documents"), near_copies.Rule(words=3, percent=90))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm import batches
+from cartlens.llm.expressions import free_name
 
 #: Families of common languages; any other language is a family of its own.
 FAMILIES = {
@@ -180,6 +181,11 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a language that can be told, with all their columns."""
+    """The rows of ``docs`` whose language can be told, with all their columns.
+
+    A missing ``lang`` is filled with the predicted one.
+    """
     model = learn(docs.where(~held_out(F.col("doc_id"))))
-    return docs.where(predicted(F.col("text"), model)["lang"] != UNKNOWN)
+    name = free_name(docs, "predicted")
+    found = docs.withColumn(name, predicted(F.col("text"), model)["lang"]).where(F.col(name) != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", name)).drop(name)
