@@ -11,10 +11,11 @@ classes are compared.
    the sum of the coordinates' minima.
 3. Those pairs are verified on the shingle sets themselves.
 
-Steps 2 and 3 run twice.  The first pass follows a search over each key's classes that
-yields a tree of pairs, not all pairs; the second takes the pairs that connect different
-components of the first.  So no link between components is lost, and a group of thousands
-of near copies is never spelled out pair by pair.
+Steps 2 and 3 run three times.  The first pass follows a search over each key's classes that
+yields a tree of pairs, the second looks between the components found so far, and both
+verify a few pairs of each class only.  The last pass verifies all pairs that still lie
+between components.  So no link between components is lost, and a group of thousands of
+near copies is never spelled out pair by pair.
 """
 
 from __future__ import annotations
@@ -278,6 +279,14 @@ def _points(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["class"].to_numpy(), np.frombuffer(data, "<u2").reshape(-1, COORDINATES)
 
 
+def _few(pairs: DataFrame) -> DataFrame:
+    """Up to three pairs for each class: with its smallest, its largest and a random partner."""
+    ends = pairs.union(pairs.select("b", "a")).groupBy("a")
+    ends = ends.agg(F.array(F.min("b"), F.max("b"), F.min_by("b", F.xxhash64("a", "b"))).alias("partners"))
+    ends = ends.select("a", F.explode("partners").alias("b"))
+    return batches.stored(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "few-pairs")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
     """The pairs whose shingle sets are similar; ``first`` names a document of each class."""
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
@@ -310,14 +319,15 @@ def groups_of_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     blocks = _shared_keys(classes)
     points = classes.where("counts is not null").groupBy("class").agg(F.first("counts").alias("counts"))
     blocks = batches.stored(blocks.join(points, "class"), "blocks")
-    links = _verified(_candidates(blocks, lambda t: spanning_pairs(*_points(t), rule)), docs, first, rule)
-    roots = components(links).selectExpr("id as class", "root")
-    placed = blocks.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    links = _verified(_few(_candidates(blocks, lambda t: spanning_pairs(*_points(t), rule))), docs, first, rule)
 
     def crossing(table: pa.Table) -> list[tuple[int, int]]:
         return crossing_pairs(*_points(table), table["root"].to_numpy(), rule)
 
-    links = links.union(_verified(_candidates(placed, crossing), docs, first, rule))
+    for choose in (_few, lambda pairs: pairs):
+        roots = components(links).selectExpr("id as class", "root")
+        placed = blocks.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+        links = links.union(_verified(choose(_candidates(placed, crossing)), docs, first, rule))
     roots = components(links).selectExpr("id as class", "root")
     least = roots.join(first, "class").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = first.join(roots, "class", "left").join(least, "root", "left")
