@@ -270,6 +270,7 @@ def _candidates(blocks: DataFrame, find: Callable[[pa.Table], list[tuple[int, in
             if len(pairs):
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
+    batches.release_shuffles(blocks.sparkSession)
     ordered = blocks.repartition("block").sortWithinPartitions("block", "class")
     return batches.stored(ordered.mapInArrow(run, "a long, b long").distinct(), "candidates")
 
@@ -301,6 +302,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, rule: Rule) -
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["class"])
     sets = batches.stored(batches.map_slices(texts, make, "class long, shingles array<long>"), "shingle-sets")
+    batches.release_shuffles(docs.sparkSession)
     both = pairs.join(sets.selectExpr("class as a", "shingles as sa"), "a").join(sets.selectExpr("class as b", "shingles as sb"), "b")
     overlap = F.size(F.array_intersect("sa", "sb")).alias("overlap")
     found = both.select("a", "b", overlap, F.size("sa").alias("na"), F.size("sb").alias("nb"))

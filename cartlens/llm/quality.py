@@ -70,9 +70,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> Column:
     corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for row in counts:  # at most one row a bucket
         corpus[row["bucket"]], target[row["bucket"]] = row["n"], row["t"]
-    ratio = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((corpus + 1) / (corpus.sum() + BUCKETS))
-    if not target.any():
-        ratio[:] = 0
+    expected = corpus * (target.sum() / max(corpus.sum(), 1))
+    ratio = np.log((target + 1) / (expected + 1))  # rare n-grams stay near 0
     return F.split(F.lit(",".join(f"{r:.5g}" for r in ratio)), ",").cast("array<double>")
 
 
