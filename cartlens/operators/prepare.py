@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.checksql import UTC_EVENTS
@@ -98,33 +98,27 @@ def monthly_extract(ev: DataFrame, n: int = 3000) -> DataFrame:
     """The first ``n`` events of each ``yyyy-MM`` month in session order, with positions.
 
     Rows are ordered by session, then by the other eight columns, all ascending
-    with nulls first; repeated rows count separately.  Spark keeps a partial
-    top-``n`` per month in every task before the shuffle, so only ``n`` rows per
-    month and task cross the network.
+    with nulls first; repeated rows count separately.  The first ``n`` are taken
+    in each of 256 parts of a month before the month's own order is made, so no
+    task sorts a whole month.
     """
-    spark = ev.sparkSession
-    _raise_group_limit(spark, n)
     order = [F.col("user_session").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in EVENT_COLUMNS if c != "user_session"
     ]
+    part = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(256))
+    in_part = Window.partitionBy("month", part).orderBy(*order)
     w = Window.partitionBy("month").orderBy(*order)
     return (
         ev.where(F.col("event_time").isNotNull())
         .withColumn("month", month_key(F.col("event_time")))
+        .withColumn("position", F.row_number().over(in_part))
+        .where(F.col("position") <= n)
         .withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= n)
         .select("month", F.col("position").cast("int"), *EVENT_COLUMNS)
     )
 
 
-def _raise_group_limit(spark: SparkSession, n: int) -> None:
-    """Let Spark's per-task top-k for window ranks handle limits up to ``n``."""
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    current = int(spark.conf.get(key, "1000"))
-    if current >= 0 and n > current:
-        spark.conf.set(key, str(n))
-
-
 def split_events(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The split layout: narrow event facts and the distinct product rows.
 

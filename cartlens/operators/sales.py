@@ -245,7 +245,7 @@ def daily_sales_variability_from(totals: DataFrame) -> DataFrame:
     stats = daily.agg(
         F.min("sales").alias("min_sales"),
         F.max("sales").alias("max_sales"),
-        F.avg("sales").cast("double").alias("avg_sales"),
+        F.avg(F.col("sales").cast("double")).alias("avg_sales"),
         F.stddev_samp(F.col("sales").cast("double")).alias("stddev"),
     )
     return stats.select(
@@ -266,7 +266,7 @@ def top_sales_days(ev: DataFrame, n: int = 20) -> DataFrame:
 def top_sales_days_from(totals: DataFrame, n: int = 20) -> DataFrame:
     """``top_sales_days`` rolled up from dated purchase totals."""
     daily = _daily_sales(totals)
-    mean = daily.agg(F.avg("sales").cast("double")).scalar()
+    mean = daily.agg(F.avg(F.col("sales").cast("double"))).scalar()
     sales = F.col("sales").cast("double")
     return (
         daily.orderBy(F.col("sales").desc(), F.col("date").asc())

@@ -312,7 +312,7 @@ class ProductDimension:
         return int(row[0] or 0), int(row[1] or 0)
 
     def applied_batch(self) -> int:
-        """The last batch id merged (0 if none)."""
+        """The highest batch id merged (0 if none)."""
         return self._head()[1]
 
     def current(self) -> DataFrame:
@@ -323,8 +323,8 @@ class ProductDimension:
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of events; returns False when the batch was merged before."""
-        version, applied = self._head()
-        if batch_id <= applied:
+        version, _ = self._head()
+        if not self._commits().where(F.col("batch_id") == batch_id).isEmpty():
             return False
         merged = latest_product_state(
             self.current().unionByName(product_state_of_events(batch))

@@ -18,10 +18,10 @@ from cartlens.schema import EVENT_COLUMNS
 _BOM = "\ufeff"
 _N = len(EVENT_COLUMNS)
 # One CSV field per match, on the line with a comma put in front: the comma,
-# then a double-quoted field ("" is an escaped quote inside it) or a run of
-# characters up to the next comma.  Every match consumes its comma, so empty
-# fields are never skipped.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# then plain characters and double-quoted stretches ("" is an escaped quote
+# inside them) up to the next comma outside quotes.  An unclosed quote runs to
+# the end of the line.  Possessive repeats keep long fields off the stack.
+_FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+(?:"|$))*+)'
 
 # Accepted event time texts: "2024-10-01 09:15:04 UTC" and ISO 8601 with
 # milliseconds and an offset, "2024-10-01T03:15:04.000-06:00".
@@ -50,9 +50,11 @@ def strip_bom(c: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(f)
+    """The text of a field that quotes wrap as a whole; any other field as written."""
+    inside = F.substring(f, F.lit(2), F.length(f) - 2)
+    wrapped = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    whole = wrapped & ~F.contains(F.replace(inside, F.lit('""'), F.lit("")), F.lit('"'))
+    return F.when(whole, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def split_fields(line: Column) -> Column:
@@ -113,7 +115,8 @@ def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame
 
     Output columns: file_name, line_no, line, header_ok, n_fields and one text
     column per event column (``raw_<name>``).  Header lines, repeats of the
-    header and blank lines are left out.  The header table has one row per
+    header and blank lines are left out, but for files with a bad header unless
+    ``lenient``.  The header table has one row per
     file; adaptive execution broadcasts it when its measured size allows.
     ``header_lines`` supplies the files' first lines when they are not all in
     ``lines`` (a stream whose files arrive over several batches).
@@ -122,9 +125,10 @@ def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame
     usable = F.col("header_complete") if lenient else F.col("header_ok")
     body = lines.select("file_name", "line_no", strip_bom(F.col("line")).alias("text"), "line")
     joined = body.join(headers, "file_name", "left")
-    kept = joined.where(
-        (F.col("line_no") != 1) & (F.col("text") != F.lit("")) & ~F.col("text").eqNullSafe(F.col("header"))
-    )
+    skipped = (F.col("text") == F.lit("")) | F.col("text").eqNullSafe(F.col("header"))
+    if not lenient:  # files with a bad header are quarantined whole, with blank and repeated lines
+        skipped = skipped & F.coalesce(usable, F.lit(False))
+    kept = joined.where((F.col("line_no") != 1) & ~skipped)
     # The split is produced by a generator so that it is evaluated once per
     # line: Catalyst does not copy generated columns into later filters.
     split = kept.select(
@@ -142,19 +146,6 @@ def bind_lines(lines: DataFrame, lenient: bool = False, header_lines: DataFrame
     return split.select("file_name", "line_no", "line", "header_ok", F.size("fields").alias("n_fields"), *raw)
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over at least as many tasks as the cluster has cores.
-
-    Raw line tables often arrive as a few large files; parsing is CPU-bound, so
-    a small input with fewer partitions than cores is redistributed first.
-    Large inputs already scan in many splits and are left as they are.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _typed(c: str) -> Column:
     text = F.col(f"raw_{c}")
     if c == "event_time":
@@ -171,7 +162,7 @@ def parse_event_lines(lines: DataFrame, header_lines: DataFrame | None = None) -
 
     Columns: file_name, line_no, line, the nine event columns, reason.
     """
-    bound = bind_lines(_spread(lines), header_lines=header_lines)
+    bound = bind_lines(lines, header_lines=header_lines)
     typed = bound.select("file_name", "line_no", "line", "header_ok", "n_fields", *[_typed(c) for c in EVENT_COLUMNS])
     reason = F.when(~F.col("header_ok"), F.lit(BAD_HEADER)).when(F.col("n_fields") != _N, F.lit(FIELD_COUNT))
     for c, why in REASON_CHECKS:
@@ -213,11 +204,9 @@ def read_event_lines(lines: DataFrame, strict_header: bool = True) -> DataFrame:
     are ignored.  With ``strict_header`` a file whose header lacks one of the
     nine column names makes the scan fail.
     """
-    bound = bind_lines(_spread(lines), lenient=True)
-    name = F.col("file_name")
+    bound = bind_lines(lines, lenient=True)
     if strict_header:
-        # Part of an output column, so the check cannot be pruned away.
-        name = F.when(F.col("header_ok"), name).otherwise(
-            F.raise_error(F.concat(F.lit("event file header lacks an event column: "), name))
-        )
-    return bound.select(name.alias("file_name"), "line_no", *[_typed(c) for c in EVENT_COLUMNS])
+        # A filter, so the check runs whatever columns are read.
+        missing = F.raise_error(F.concat(F.lit("event file header lacks an event column: "), F.col("file_name")))
+        bound = bound.where(F.when(F.col("header_ok"), F.lit(True)).otherwise(missing.cast("boolean")))
+    return bound.select("file_name", "line_no", *[_typed(c) for c in EVENT_COLUMNS])

@@ -19,8 +19,12 @@ _LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def event_stream(spark: SparkSession, root: str, table: str = "shop_events", schema=EVENT_SCHEMA) -> DataFrame:
-    """A stream of the rows of ``<root>/<table>.parquet``."""
+    """A stream of the rows of ``<root>/<table>.parquet``, stored as one file or as a folder of files."""
     use_utc(spark)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return q.parquet_stream(spark, f"{root}/{table}.parquet", schema)
     return q.parquet_stream(spark, root, schema, f"{table}.parquet")
 
 

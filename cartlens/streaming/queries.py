@@ -37,7 +37,7 @@ class StreamPaths:
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema=EVENT_SCHEMA, pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema=EVENT_SCHEMA, pattern: str = "*.parquet", files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files landing in ``folder`` whose names match ``pattern``."""
     return (
