@@ -116,9 +116,17 @@ def group_keys(shingles: np.ndarray, rule: Rule) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def counts_of(shingles: np.ndarray) -> bytes:
+def counts_of(shingles: np.ndarray, coordinates: int = COORDINATES) -> bytes:
     """The count vector of a set: shingles in each of the groups given by their lowest bits."""
-    return np.bincount((shingles & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype("<u2").tobytes()
+    groups = (shingles & np.uint64(coordinates - 1)).astype(np.int64)
+    return np.bincount(groups, minlength=coordinates).astype("<u2").tobytes()
+
+
+def most_overlap(a: bytes, b: bytes) -> int:
+    """Bound on the overlap of two sets by their count vectors; the longer one is folded to the other's length."""
+    x, y = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+    size = min(len(x), len(y))
+    return int(np.minimum(x.reshape(-1, size).sum(0), y.reshape(-1, size).sum(0)).sum())
 
 
 class CountVectorTree:
@@ -288,6 +296,23 @@ def _few(pairs: DataFrame) -> DataFrame:
     return batches.stored(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "few-pairs")
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs that count vectors with about one coordinate a shingle still allow.
+
+    These take a small part of the space of the sets, which only the pairs left are joined with.
+    """
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts:
+            overlap = [most_overlap(a, b) for a, b in zip(batch["fa"].to_pylist(), batch["fb"].to_pylist())]
+            fits = rule.linked(np.array(overlap, np.int64), batch["na"].to_numpy(), batch["nb"].to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+
+    both = pairs.join(sets.selectExpr("class as a", "fine as fa", "n as na"), "a")
+    both = both.join(sets.selectExpr("class as b", "fine as fb", "n as nb"), "b").select("a", "b", "fa", "fb", "na", "nb")
+    return batches.stored(both.mapInArrow(run, "a long, b long"), "possible-pairs")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
     """The pairs whose shingle sets are similar; ``first`` names a document of each class."""
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
@@ -296,14 +321,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, rule: Rule) -
     def make():
         def each(batch: pa.RecordBatch) -> dict:
             sets = shingle_sets(batch["text"], rule.words)
-            return {"class": batch["class"], "shingles": [s.view(np.int64) for s in sets]}
+            fine = [counts_of(s, max(COORDINATES, 1 << len(s).bit_length())) for s in sets]
+            return {"class": batch["class"], "n": [len(s) for s in sets], "fine": fine, "shingles": [s.view(np.int64) for s in sets]}
 
         return each
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["class"])
-    sets = batches.stored(batches.map_slices(texts, make, "class long, shingles array<long>"), "shingle-sets")
+    sets = batches.stored(batches.map_slices(texts, make, "class long, n long, fine binary, shingles array<long>"), "shingle-sets")
     batches.release_shuffles(docs.sparkSession)
-    both = pairs.join(sets.selectExpr("class as a", "shingles as sa"), "a").join(sets.selectExpr("class as b", "shingles as sb"), "b")
+    both = _possible(pairs, sets, rule).join(sets.selectExpr("class as a", "shingles as sa"), "a").join(sets.selectExpr("class as b", "shingles as sb"), "b")
     overlap = F.size(F.array_intersect("sa", "sb")).alias("overlap")
     found = both.select("a", "b", overlap, F.size("sa").alias("na"), F.size("sb").alias("nb"))
     return batches.stored(found.where(rule.linked(F.col("overlap"), F.col("na"), F.col("nb"))).select("a", "b"), "links")
