@@ -84,14 +84,18 @@ class _Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, ID).tobytes() for e in found]
 
+    limit = CACHED
+
     def _make_room(self) -> None:
-        if len(self.known) > CACHED:
+        if len(self.known) > self.limit:
             self.known.clear()
 
 
 class WordEncoder(_Encoder):
     """For vocabularies that drop white space: no token spans it, so words are encoded alone."""
 
+    limit = 300_000
+
     def __init__(self, path: str):
         super().__init__(path)
         import regex
