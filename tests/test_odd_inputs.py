@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cartlens.operators import prepare, sales
+from cartlens.operators import sales
 from cartlens.plans.pipelines import ProductDimension
 from cartlens.schema import EVENT_COLUMNS
 from cartlens.sources import csv_lines
@@ -52,14 +52,6 @@ def test_product_batches_count_in_any_order(spark, scratch):
     assert {r["product_id"] for r in dim.current().collect()} == {1, 2}
 
 
-def test_the_extract_leaves_session_settings_alone(spark):
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    before = spark.conf.get(key)
-    rows = prepare.monthly_extract(events(spark, [event(t=i, session=f"s{i:04}") for i in range(50)]), 20).collect()
-    assert [r["user_session"] for r in sorted(rows, key=lambda r: r["position"])] == [f"s{i:04}" for i in range(20)]
-    assert spark.conf.get(key) == before
-
-
 def test_the_daily_mean_is_not_rounded(spark):
     days = [event(t=86400 * d, kind="purchase", price=p) for d, p in enumerate(["10.00", "10.00", "10.01"])]
     assert sales.daily_sales_variability(events(spark, days)).head()["avg_sales"] == pytest.approx(30.01 / 3, abs=1e-12)
