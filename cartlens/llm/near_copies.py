@@ -3,9 +3,10 @@
 Documents with the same shingle set form one class, known by a digest of the set; only
 classes are compared.
 
-1. Shingles are hashed into as many groups as two similar sets may differ in, plus one.
-   Similar sets then have equal contents in at least one group, which makes the group's
-   digest an exact blocking key: no similar pair is without a common key.
+1. Shingles are hashed into more groups than two similar sets may differ in.  Similar sets
+   then have equal contents in at least one group, which makes the group's digest an exact
+   blocking key: no similar pair is without a common key.  Only the fullest groups of a set
+   give keys, as unrelated texts often agree in groups with no shingle or a single one.
 2. Within a key, an R-tree over count vectors (how many shingles fall into each of
    256 other groups) finds the pairs that can still be similar: their overlap is at most
    the sum of the coordinates' minima.
@@ -66,13 +67,21 @@ class Rule:
         """Smallest size that is too large to be similar to ``size``."""
         return 100 * size // self.percent + 1
 
-    def groups(self, level: int) -> int:
-        """One more than two similar sets can differ in, if the larger one is of this level."""
+    def most(self, level: int) -> int:
+        """Size of the largest sets of a level."""
         size = 1
         for _ in range(level + 1):
             size = self.above(size)
-        most = size - 1
-        return 2 * most * (100 - self.percent) // (100 + self.percent) + 1
+        return size - 1
+
+    def difference(self, n: int, level: int) -> int:
+        """How many shingles a set of size ``n`` and a similar one of up to this level can differ in."""
+        other = min(self.most(level), 100 * n // self.percent)
+        return (n + other) * (100 - self.percent) // (100 + self.percent)
+
+    def groups(self, level: int) -> int:
+        """A quarter more groups than two similar sets of up to this level can differ in."""
+        return 5 * self.difference(self.most(level), level) // 4 + 1
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -103,7 +112,11 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
 
 
 def group_keys(shingles: np.ndarray, rule: Rule) -> np.ndarray:
-    """Digests of the groups of a sorted set, for its own size level and the one above."""
+    """Digests of the fullest groups of a sorted set, for its own size level and the one above.
+
+    One group more is taken than a similar set may differ in, so one of them is equal in both
+    sets.  The fullest equal group is among those taken from either set.
+    """
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles))])
     level, keys = rule.level(len(shingles)), []
     for at in (level, level + 1):
@@ -112,7 +125,9 @@ def group_keys(shingles: np.ndarray, rule: Rule) -> np.ndarray:
         bounds = np.searchsorted(shingles, np.arange(1, groups, dtype=np.uint64) * np.uint64(step))
         bounds = np.concatenate([[0], bounds, [len(shingles)]])
         place = np.arange(groups, dtype=np.uint64) + np.uint64((at + 1) << 40)
-        keys.append(mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(place)))
+        digests = mix(sums[bounds[1:]] - sums[bounds[:-1]] + mix(place))
+        fullest = np.lexsort((digests, np.diff(bounds)))[-rule.difference(len(shingles), at) - 1 :]
+        keys.append(digests[fullest])
     return np.concatenate(keys)
 
 

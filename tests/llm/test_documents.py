@@ -119,3 +119,19 @@ def test_groups_of_near_copies_match_all_pairs(spark, rule):
     rows = near_copies.groups_of_copies(docs, rule).orderBy("doc_id").collect()
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), r) for s, r in zip(sets, root)]
     assert near_copies.keep_one_of_each(docs, rule).count() == len(set(root))
+
+
+@pytest.mark.parametrize("rule", [near_copies.Rule(3, 90), near_copies.Rule(5, 80)])
+def test_similar_sets_share_a_blocking_key(rule):
+    rng = np.random.default_rng(1)
+    similar = 0
+    for _ in range(5000):
+        a = np.unique(rng.integers(0, 2**64 - 1, int(rng.integers(1, 300)), dtype=np.uint64))
+        changed = int(rng.integers(0, len(a) // 4 + 1))
+        gone = int(rng.integers(0, changed + 1))
+        new = rng.integers(0, 2**64 - 1, changed - gone, dtype=np.uint64)
+        b = np.unique(np.concatenate([rng.permutation(a)[gone:], new]))
+        if rule.linked(np.array(len(np.intersect1d(a, b))), len(a), len(b)):
+            similar += 1
+            assert len(np.intersect1d(near_copies.group_keys(a, rule), near_copies.group_keys(b, rule)))
+    assert similar > 1000
