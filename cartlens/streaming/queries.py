@@ -1,10 +1,10 @@
 """Streaming queries over a stream of shop events or raw event lines.
 
 Aggregations run in Spark's state store and emit changed rows (``update``
-mode) to keyed change logs; event-time state is bounded by a watermark set to
-the longest lateness the data is allowed (14 days by default).  Visits and raw
-file ingestion need logic a built-in stateful operator lacks, so they process
-each micro-batch with DataFrame operations against versioned state tables.
+mode) to keyed change logs; the state of daily sales is bounded by a watermark
+set to the longest lateness the data is allowed (14 days by default).  Session
+outcomes, deduplication, visits and raw file ingestion process each micro-batch
+with DataFrame operations and tables stored per epoch.
 """
 
 from __future__ import annotations
@@ -125,33 +125,34 @@ def read_category_purchases(spark: SparkSession, paths: StreamPaths) -> DataFram
 # --- session outcomes ---------------------------------------------------------
 
 
+_PIECES_SCHEMA = "user_session string, first timestamp, last timestamp, bought int, carted int"
+
+
 def start_session_outcomes(events: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Per session and calendar day: first and last event time and the funnel steps reached.
+    """Per session and batch: first and last event time and the funnel steps reached.
 
-    Keying the state by day as well as session lets the watermark drop a day's
-    sessions once no admissible late event can reach them, so the state holds
-    only the lateness window.  A session that spans days leaves one piece per
-    day; minima, maxima and flags combine exactly when the pieces are read.
+    Minima, maxima and flags combine exactly when the batches' pieces are read, so the stream
+    keeps no state and rows count however late they arrive.
     """
+    pieces = EpochTable(paths.output)
     t = F.col("event_type")
-    per_day = (
-        events.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
-        .withWatermark("event_time", LATENESS)
-        .groupBy("user_session", F.window("event_time", "1 day").alias("day"))
-        .agg(
+
+    def keep(batch: DataFrame, epoch_id: int) -> None:
+        per_session = batch.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
             F.max((t == PURCHASE).cast("int")).alias("bought"),
             F.max((t == CART).cast("int")).alias("carted"),
         )
-        .select("user_session", F.col("day.start").alias("day_start"), "first", "last", "bought", "carted")
-    )
-    log = ChangeLog(paths.output, ["user_session", "day_start"])
-    return _start(per_day, "update", log.write, paths, available_now)
+        pieces.write(per_session, epoch_id)
+
+    return _start(events.select("user_session", "event_time", "event_type"), "append", keep, paths, available_now)
 
 
 def read_session_outcomes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    pieces = ChangeLog(paths.output, ["user_session", "day_start"]).read(spark)
+    pieces = EpochTable(paths.output).read(spark)
+    if pieces is None:
+        pieces = spark.createDataFrame([], _PIECES_SCHEMA)
     s = pieces.groupBy("user_session").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
@@ -173,25 +174,38 @@ def read_session_outcomes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --- deduplication ------------------------------------------------------------
 
 
+def append_new(table: EpochTable, rows: DataFrame, epoch_id: int) -> None:
+    """Append the distinct event rows that no earlier epoch stored.
+
+    The table is partitioned by event date, so only the days of ``rows`` are read back.
+    """
+    day = F.coalesce(F.to_date("event_time"), F.lit("1970-01-01").cast("date"))  # rows without a time go to one day
+    fresh = rows.select(*EVENT_COLUMNS).distinct().withColumn("event_date", day)
+    stored = table.read(rows.sparkSession, before=epoch_id)
+    if stored is not None:
+        dates = fresh.select("event_date").distinct()
+        stored = stored.join(F.broadcast(dates), "event_date", "left_semi")
+        cond = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS]
+        fresh = fresh.join(stored.select(*EVENT_COLUMNS), cond, "left_anti")
+    table.write(fresh, epoch_id, partition_by="event_date")
+
+
+def _stored_events(spark: SparkSession, table: EpochTable) -> DataFrame:
+    stored = table.read(spark)
+    return spark.createDataFrame([], EVENT_SCHEMA) if stored is None else stored.select(*EVENT_COLUMNS)
+
+
 def start_dedup_events(events: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct event row on once, appending to a Parquet table.
 
-    A row is remembered until the watermark passes its time; copies of a row
-    arrive within the lateness bound, so they all meet the remembered row.
+    Rows are compared with those stored for the same days, so a copy is found however late it comes.
     """
-    distinct = events.withWatermark("event_time", LATENESS).dropDuplicates(list(EVENT_COLUMNS))
-    writer = (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    table = EpochTable(paths.output)
+    return _start(events, "append", lambda batch, epoch_id: append_new(table, batch, epoch_id), paths, available_now)
 
 
 def read_dedup_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.output).select(*EVENT_COLUMNS)
+    return _stored_events(spark, EpochTable(paths.output))
 
 
 # --- gap-based visits ---------------------------------------------------------
@@ -216,7 +230,8 @@ class GapVisits:
     bridge them); a visit is closed and written once the watermark (latest
     event time minus the lateness bound) is more than the gap past its end,
     since no admissible late event can reach it any more.  Events older than
-    the previous watermark are dropped as too late.
+    the previous watermark go to a table of their own (``late_events``); the
+    final result at the end of input includes them.
     """
 
     def __init__(self, paths: StreamPaths, gap_seconds: int = 1800, lateness_seconds: int = LATENESS_SECONDS):
@@ -225,6 +240,7 @@ class GapVisits:
         self.lateness = lateness_seconds
         root = paths.output.rstrip("/")
         self.closed = EpochTable(f"{root}/closed")
+        self.late = EpochTable(f"{root}/late")
         self.open_root = f"{root}/open"
         self.progress = EpochTable(f"{root}/progress")
 
@@ -246,7 +262,9 @@ class GapVisits:
         micros = F.unix_micros("event_time")
         timed = batch.where(F.col("event_time").isNotNull())
         if last_max is not None:
-            timed = timed.where(micros >= F.lit(last_max - self.lateness * 1_000_000))
+            watermark = F.lit(last_max - self.lateness * 1_000_000)
+            self.late.write(timed.where(micros < watermark), epoch_id)
+            timed = timed.where(micros >= watermark)
         batch_max = timed.agg(F.max(micros)).first()[0]
         known = [v for v in (last_max, batch_max) if v is not None]
         max_time = max(known) if known else None
@@ -269,8 +287,15 @@ class GapVisits:
         cols = events.select("user_id", "event_time", "user_session")
         return _start(cols, "append", self.process, self.paths, available_now)
 
+    def late_events(self, spark: SparkSession) -> DataFrame:
+        """Events that came after their visits had been closed; count them to see whether the lateness bound fits."""
+        late = self.late.read(spark)
+        if late is None:
+            return spark.createDataFrame([], "user_id bigint, event_time timestamp, user_session string")
+        return late.drop("epoch")
+
     def read(self, spark: SparkSession, include_open: bool = True) -> DataFrame:
-        """Closed visits, plus the still-open ones when ``include_open`` (end of input)."""
+        """Closed visits; with ``include_open`` all visits at the end of input, late events merged in."""
         last_epoch, _ = self._last(spark)
         if last_epoch is None:
             return number_visits(spark.createDataFrame([], _SUMMARY_SCHEMA))
@@ -278,6 +303,9 @@ class GapVisits:
         visits = closed.where(F.col("epoch") <= F.lit(last_epoch)).select(*SUMMARY_COLUMNS)
         if include_open:
             visits = visits.unionByName(self._open(spark, last_epoch))
+            late = self.late_events(spark)
+            if not late.isEmpty():
+                visits = merge_visits(visits.unionByName(event_summaries(late)), self.gap)
         return number_visits(visits)
 
 
@@ -287,10 +315,10 @@ class GapVisits:
 class EventFileIngest:
     """Validate raw event lines as they land and append new distinct rows.
 
-    Each batch's lines are parsed against the headers seen so far (a file's
-    header may have landed in an earlier batch); valid rows get their labels
-    filled, and rows equal to any already appended are dropped.  Rejected
-    lines go to a quarantine table.  All three tables are written per epoch,
+    Each batch's lines are parsed against the headers seen so far.  Lines that
+    land before their file's header wait until it arrives.  Valid rows get
+    their labels filled, and rows equal to any already appended are dropped.
+    Rejected lines go to a quarantine table.  All tables are written per epoch,
     so a batch run again replaces its own earlier attempt.
     """
 
@@ -300,30 +328,22 @@ class EventFileIngest:
         self.events = EpochTable(f"{root}/events")
         self.quarantine = EpochTable(f"{root}/quarantine")
         self.headers = EpochTable(f"{root}/headers")
+        self.waiting = EpochTable(f"{root}/waiting")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        waiting = self.waiting.read(spark, before=epoch_id)
+        if waiting is not None:  # each epoch writes all lines that still wait after it
+            batch = batch.unionByName(waiting.where(F.col("epoch") == F.lit(epoch_id - 1)).drop("epoch"))
         self.headers.write(batch.where(F.col("line_no") == 1).select("file_name", "line_no", "line"), epoch_id)
         headers = self.headers.read(spark).where(F.col("epoch") <= F.lit(epoch_id)).drop("epoch")
-        events, rejected = ingest_event_lines(batch, header_lines=headers)
-        fresh = (
-            fill_missing_labels(events.select(*EVENT_COLUMNS)).distinct().withColumn("event_date", F.to_date("event_time"))
-        )
-        stored = self.events.read(spark, before=epoch_id)
-        if stored is not None:
-            # Only the batch's days are read back: the table is partitioned by event date.
-            dates = fresh.select("event_date").distinct()
-            stored = stored.join(F.broadcast(dates), "event_date", "left_semi")
-            cond = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS]
-            fresh = fresh.join(stored.select(*EVENT_COLUMNS), cond, "left_anti")
-        self.events.write(fresh, epoch_id, partition_by="event_date")
+        self.waiting.write(batch.join(headers, "file_name", "left_anti"), epoch_id)
+        events, rejected = ingest_event_lines(batch.join(headers, "file_name", "left_semi"), header_lines=headers)
+        append_new(self.events, fill_missing_labels(events.select(*EVENT_COLUMNS)), epoch_id)
         self.quarantine.write(rejected, epoch_id)
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         return _start(lines, "append", self.process, self.paths, available_now)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored = self.events.read(spark)
-        if stored is None:
-            return spark.createDataFrame([], EVENT_SCHEMA)
-        return stored.select(*EVENT_COLUMNS)
+        return _stored_events(spark, self.events)

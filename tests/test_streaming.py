@@ -116,3 +116,41 @@ def test_raw_file_stream_appends_each_distinct_valid_row_once(spark, data_root,
     got = ingest.read(spark)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
     assert spark.read.parquet(f"{scratch}/i/out/quarantine").count() == rejected.count()
+
+
+def test_rows_twenty_days_late_still_count(spark, scratch, landing):
+    t = dt.datetime(2024, 3, 25, 12)
+    old = t - dt.timedelta(days=20)
+    batches = [
+        [event(old, "cart", user=1, session="a"), event(old + dt.timedelta(minutes=50), user=1, session="a")],
+        [event(t, user=2, session="b")],
+        [event(t, user=2, session="b"), event(old + dt.timedelta(minutes=25), "purchase", user=1, session="a"),
+         event(old, "cart", user=1, session="a")],
+    ]
+    visit_stream = q.GapVisits(q.StreamPaths(f"{scratch}/v/out", f"{scratch}/v/ckpt"))
+    sess, dedup = (q.StreamPaths(f"{scratch}/{n}/out", f"{scratch}/{n}/ckpt") for n in ("s", "d"))
+    for i, rows in enumerate(batches):
+        _land(spark, events(spark, rows), landing, f"b{i}")
+        _run(q.start_session_outcomes, q.parquet_stream(spark, landing), sess)
+        _run(q.start_dedup_events, q.parquet_stream(spark, landing), dedup)
+        visit_stream.start(q.parquet_stream(spark, landing)).awaitTermination()
+    everything = events(spark, sum(batches, []))
+    for got, want in (
+        (q.read_session_outcomes(spark, sess), sessions.session_outcomes(everything)),
+        (q.read_dedup_events(spark, dedup), prepare.drop_duplicate_events(everything)),
+        (visit_stream.read(spark), visits.sessionize_by_gap(everything)),
+    ):
+        assert sorted(as_tuples(got), key=str) == sorted(as_tuples(want), key=str)
+    assert visit_stream.late_events(spark).count() == 2
+
+
+def test_lines_wait_for_their_files_header(spark, scratch, landing):
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    row = "2024-10-01 09:15:04 UTC,view,%d,2,a.b,acme,1.50,7,s"
+    landed = [[("f", 2, row % 1)], [("g", 2, row % 9)], [("f", 1, header), ("f", 3, row % 2)]]
+    ingest = q.EventFileIngest(q.StreamPaths(f"{scratch}/i/out", f"{scratch}/i/ckpt"))
+    for i, rows in enumerate(landed):
+        _land(spark, spark.createDataFrame(rows, LINES_SCHEMA), landing, f"f{i}")
+        ingest.start(q.parquet_stream(spark, landing, LINES_SCHEMA)).awaitTermination()
+    assert sorted(r.product_id for r in ingest.read(spark).collect()) == [1, 2]
+    assert spark.read.parquet(f"{scratch}/i/out/quarantine").count() == 0
