@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartlens.checksql import UTC_EVENTS
 
 from cartlens.operators import visits
-from cartlens.schema import CART, PURCHASE, SESSION_CART, SESSION_PURCHASE, SESSION_VIEW
+from cartlens.schema import CART, PURCHASE, REMOVE, SESSION_CART, SESSION_PURCHASE, SESSION_VIEW
 
 
 def _duration(first: str, last: str) -> F.Column:
@@ -115,22 +115,30 @@ def sessionize_by_gap(ev: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def abandoned_cart_sessions(ev: DataFrame) -> DataFrame:
-    """Per day, the sessions that added to the cart but bought nothing, and the value left.
+    """Per day, the sessions that left products in the cart and bought nothing, and their value.
 
-    A session belongs to the calendar day of its first event.  ``cart_value``
-    sums the prices of the session's cart events (repeats counted).
+    A session belongs to the calendar day of its first event.  Removals are taken off the
+    additions of the same product; ``cart_events`` counts the additions left, each valued at
+    the product's latest price in the session's cart.
     """
     t = F.col("event_type")
-    per_session = (
+    per_product = (
         ev.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("user_session")
+        .groupBy("user_session", "product_id")
         .agg(
             F.min("event_time").alias("first"),
             F.bool_or(t == PURCHASE).alias("bought"),
-            F.count_if(t == CART).alias("carts"),
-            F.sum(F.when(t == CART, F.col("price"))).alias("cart_value"),
+            (F.count_if(t == CART) - F.count_if(t == REMOVE)).alias("left"),
+            F.max(F.when(t == CART, F.struct("event_time", "price")))["price"].alias("price"),
         )
     )
+    left = F.greatest("left", F.lit(0))
+    per_session = per_product.groupBy("user_session").agg(
+        F.min("first").alias("first"),
+        F.bool_or("bought").alias("bought"),
+        F.sum(left).alias("carts"),
+        F.sum(left * F.col("price")).alias("cart_value"),
+    )
     return (
         per_session.where((F.col("carts") > 0) & ~F.col("bought"))
         .groupBy(F.to_date("first").alias("date"))
@@ -199,10 +207,14 @@ FROM n GROUP BY user_id, visit_no
 
 ABANDONED_CART_SESSIONS_SQL = f"""
 WITH {UTC_EVENTS},
-s AS (SELECT user_session, min(event_time) AS first, bool_or(event_type = 'purchase') AS bought,
-             count(*) FILTER (WHERE event_type = 'cart') AS carts,
-             sum(price) FILTER (WHERE event_type = 'cart') AS cart_value
-      FROM ev WHERE user_session IS NOT NULL AND event_time IS NOT NULL GROUP BY user_session)
+p AS (SELECT user_session, min(event_time) AS first, bool_or(event_type = 'purchase') AS bought,
+             greatest(0, count(*) FILTER (WHERE event_type = 'cart')
+                         - count(*) FILTER (WHERE event_type = 'remove_from_cart')) AS remaining,
+             max({{'t': event_time, 'price': price}}) FILTER (WHERE event_type = 'cart') AS latest
+      FROM ev WHERE user_session IS NOT NULL AND event_time IS NOT NULL GROUP BY user_session, product_id),
+s AS (SELECT user_session, min(first) AS first, bool_or(bought) AS bought, sum(remaining) AS carts,
+             sum(remaining * latest.price) AS cart_value
+      FROM p GROUP BY user_session)
 SELECT CAST(first AS DATE) AS date, count(*) AS sessions, CAST(sum(carts) AS BIGINT) AS cart_events,
        CAST(sum(cart_value) AS DECIMAL(20,2)) AS cart_value
 FROM s WHERE carts > 0 AND NOT bought GROUP BY 1 ORDER BY 1

@@ -258,7 +258,7 @@ def write_events(spark: SparkSession, root: str) -> DataFrame:
 def write_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the formatted top-categories report and read it back."""
     dest = new_work_dir(spark, "report")
-    path = files.write_report(format_top_categories(spark, root), dest, "top_categories", show=False)
+    path = files.write_report(format_top_categories(spark, root), dest, "top_categories")
     return files.read_report(spark, path)
 
 
@@ -272,25 +272,25 @@ def prepare_event_sample(spark: SparkSession, root: str, fraction: float = 0.1)
 
 def insight_reports_run(spark: SparkSession, root: str) -> DataFrame:
     dest = new_work_dir(spark, "insights")
-    return reports.run_insight_reports(spark, shop_events(spark, root), dest, show=False)
+    return reports.run_insight_reports(spark, shop_events(spark, root), dest)
 
 
 def raw_to_insight_reports(spark: SparkSession, root: str) -> DataFrame:
     dest = new_work_dir(spark, "raw-insights")
-    return pipelines.raw_to_insight_reports(event_lines(spark, root), dest, show=False)
+    return pipelines.raw_to_insight_reports(event_lines(spark, root), dest)
 
 
 def earlier_reports_run(spark: SparkSession, root: str) -> DataFrame:
     dest = new_work_dir(spark, "earlier")
-    return reports.run_earlier_reports(spark, shop_events(spark, root), dest, show=False)
+    return reports.run_earlier_reports(spark, shop_events(spark, root), dest)
 
 
 def session_analysis_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.session_analysis_report(shop_events(spark, root), new_work_dir(spark, "sessions"), show=False)
+    return reports.session_analysis_report(shop_events(spark, root), new_work_dir(spark, "sessions"))
 
 
 def data_profile_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.data_profile_report(shop_events(spark, root), new_work_dir(spark, "profile"), show=False)
+    return reports.data_profile_report(shop_events(spark, root), new_work_dir(spark, "profile"))
 
 
 def monthly_extract_export(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +304,7 @@ def split_layout_export(spark: SparkSession, root: str) -> DataFrame:
 
 def split_layout_reports(spark: SparkSession, root: str) -> DataFrame:
     facts, catalog = split_tables(spark, root)
-    return pipelines.split_layout_reports(facts, catalog, new_work_dir(spark, "split-reports"), show=False)
+    return pipelines.split_layout_reports(facts, catalog, new_work_dir(spark, "split-reports"))
 
 
 def load_new_event_files(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from cartlens.operators.prepare import (
 from cartlens.plans.reports import run_insight_reports
 from cartlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from cartlens.sources.csv_lines import ingest_event_lines, parse_event_lines, split_parsed
-from cartlens.sources.files import read_raw_lines
+from cartlens.sources.files import CSV_READ, CSV_WRITE, read_raw_lines
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def prepare_event_sample(
     raw = events.select(*EVENT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
     prepare_events(raw, fraction, seed).write.mode("overwrite").parquet(dest)
     raw_rows = int(seen.get["rows"])
-    log.info("prepared a %.0f%% sample of %d raw events at %s", fraction * 100, raw_rows, dest)
+    print(f"Prepared a {fraction:.0%} sample of {raw_rows:,} raw events at {dest}")
     return dest, raw_rows
 
 
@@ -126,7 +126,7 @@ def monthly_extract_export(ev: DataFrame, dest: str, n: int = 3000) -> DataFrame
         .sortWithinPartitions("part_month", "position")
         .write.mode("overwrite")
         .partitionBy("part_month")
-        .option("header", True)
+        .options(**CSV_WRITE)
         .csv(dest)
     )
     return read_extract(ev.sparkSession, dest)
@@ -139,7 +139,7 @@ EXTRACT_SCHEMA = T.StructType(
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Monthly extract files read back with their types."""
-    df = spark.read.option("header", True).schema(EXTRACT_SCHEMA).csv(path)
+    df = spark.read.options(**CSV_READ).schema(EXTRACT_SCHEMA).csv(path)
     return df.select(*EXTRACT_SCHEMA.fieldNames())
 
 
@@ -151,13 +151,13 @@ def split_layout_export(ev: DataFrame, dest: str) -> tuple[DataFrame, DataFrame]
     spark = ev.sparkSession
     facts, products = split_events(ev)
     facts_path, products_path = _join(dest, "events"), _join(dest, "products")
-    facts.write.mode("overwrite").option("header", True).csv(facts_path)
-    products.write.mode("overwrite").option("header", True).csv(products_path)
+    facts.write.mode("overwrite").options(**CSV_WRITE).csv(facts_path)
+    products.write.mode("overwrite").options(**CSV_WRITE).csv(products_path)
     fact_schema = "event_type string, date_time timestamp, user_id bigint, user_session string, product_id bigint, price decimal(10,2)"
     product_schema = "id bigint, category_id bigint, category_code string, brand string"
     return (
-        spark.read.option("header", True).schema(fact_schema).csv(facts_path),
-        spark.read.option("header", True).schema(product_schema).csv(products_path),
+        spark.read.options(**CSV_READ).schema(fact_schema).csv(facts_path),
+        spark.read.options(**CSV_READ).schema(product_schema).csv(products_path),
     )
 
 
@@ -210,8 +210,8 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
     left out; they are appended to ``<table>/events`` (partitioned by event
     date), rejected lines to ``<table>/quarantine``, and the files to the load
     log ``<table>/loaded_files``.  A batch that was stored but not logged when a
-    run stopped is simply applied again: its rows are already stored, so
-    nothing is added twice.  Returns the stored events.
+    run stopped is simply applied again: its rows are already stored and its
+    quarantine is overwritten, so nothing is added twice.  Returns the stored events.
     """
     spark = lines.sparkSession
     events_path, quarantine_path, log_path = (
@@ -219,21 +219,19 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         _join(table, "quarantine"),
         _join(table, "loaded_files"),
     )
-    loaded = _read_or_empty(spark, log_path, _LOADED_SCHEMA)
-    last_batch = loaded.agg(F.max("batch_id")).first()[0] or 0
-    # The list of new file names is small (one row per file): it drives the loop.
-    new_files = [
-        r.file_name
-        for r in lines.select("file_name").distinct().join(loaded, "file_name", "left_anti").orderBy("file_name").collect()
-    ]
     stored_schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
-    files_per_batch = files_per_batch or max(1, len(new_files))
-    for i in range(0, len(new_files), files_per_batch):
-        batch_files = new_files[i : i + files_per_batch]
-        batch_id = last_batch + 1 + i // files_per_batch
-        names = spark.createDataFrame([(f,) for f in batch_files], "file_name string")
-        # The batch's file list is a local table of known size: Spark broadcasts it
-        # when it is small and falls back to a shuffled semi join otherwise.
+    while True:
+        loaded = _read_or_empty(spark, log_path, _LOADED_SCHEMA)
+        batch_id = (loaded.agg(F.max("batch_id")).first()[0] or 0) + 1
+        new_files = lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
+        if files_per_batch:
+            new_files = new_files.orderBy("file_name").limit(files_per_batch)
+        names_path = _join(table, "batch_files", f"batch_id={batch_id}")
+        new_files.write.mode("overwrite").parquet(names_path)
+        names = spark.read.schema("file_name string").parquet(names_path)
+        if names.isEmpty():
+            break
+        # The file list has a measured size: Spark broadcasts it when it is small.
         batch_lines = lines.join(names, "file_name", "left_semi")
         parsed = parse_event_lines(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
         events, rejected = split_parsed(parsed, batch_lines)
@@ -245,10 +243,10 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         # Rebalancing by date gives few files per date; adaptive execution splits
         # a date that holds a large share of the batch over several tasks.
         new_rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(events_path)
-        rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_path)
+        rejected.write.mode("overwrite").parquet(_join(quarantine_path, f"batch_id={batch_id}"))
         parsed.unpersist()
         names.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-        log.info("loaded batch %d: %s", batch_id, ", ".join(batch_files))
+        log.info("loaded batch %d", batch_id)
     return _read_or_empty(spark, events_path, stored_schema).select(*EVENT_COLUMNS)
 
 

@@ -163,13 +163,15 @@ def write_counted(df: DataFrame, dest: str, name: str, preview: int = 20, show:
     The report is small and kept in memory while it is previewed and written,
     so it is computed once; the rows are counted on the write itself.
     """
-    report = df.cache()
+    owned = not df.is_cached  # a caller's own cache is left to the caller
+    report = df.cache() if owned else df
     if show and preview > 0:
         report.show(preview, truncate=False)
     seen = Observation(f"rows_{name}")
     path = write_report(report.observe(seen, F.count(F.lit(1)).alias("rows")), dest, name, preview, show=False)
     rows = int(seen.get["rows"])
-    report.unpersist()
+    if owned:
+        report.unpersist()
     return path, rows
 
 

@@ -39,6 +39,7 @@ PRODUCT_COLUMNS = ("id", "category_id", "category_code", "brand")
 
 # Event types the reports count; any other type is ignored by them.
 VIEW, CART, PURCHASE = "view", "cart", "purchase"
+REMOVE = "remove_from_cart"
 FUNNEL_TYPES = (VIEW, CART, PURCHASE)
 
 # Labels written in place of missing values when events are prepared.

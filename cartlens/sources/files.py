@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from cartlens.sources.csv_lines import read_event_lines
+from cartlens.sources.csv_lines import read_event_lines, strip_bom
+
+
+# Text keeps its outer spaces.  An empty text is written as "" and a null as nothing; the
+# reader tells them apart as long as its mark for null is a text that no file holds.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = {**CSV_WRITE, "nullValue": "\u0000"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,13 +24,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``(file_name, line_no, line)``, numbered from 1 per file.
 
+    ``file_name`` is the full path, as files in different folders may share a name.
     Files are read in splits by many tasks.  A line's number is its position in
     its split plus the number of lines in the file's earlier splits; the second
     part comes from a small per-split count table, so no file is ever read by
     one task as a whole.
     """
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         F.col("value").alias("line"),
@@ -70,8 +77,35 @@ def read_events(
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files with column types inferred from the data (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    """Headed CSV files with column types inferred from the data (two extra passes).
+
+    Spark binds CSV columns by position, so files with the same header line are read together
+    and the groups are joined by column name.  A column that some files lack is null there; one
+    whose type differs between groups, other than among numbers, becomes text.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        strip_bom(F.col("value")).alias("line"),
+    )
+    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("line", "row").alias("header"))
+    groups = []
+    # One row per header; the file names are what Spark's own scan lists on the driver as well.
+    for row in heads.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect():
+        part = spark.read.csv(row.files, header=True, inferSchema=True)
+        groups.append(part.toDF(*[c.removeprefix("\ufeff") for c in part.columns]))
+    if not groups:
+        return spark.read.csv(path, header=True, inferSchema=True)
+    types: dict[str, set[T.DataType]] = {}
+    for field in (f for part in groups for f in part.schema):
+        types.setdefault(field.name, set()).add(field.dataType)
+    mixed = [c for c, t in types.items() if len(t) > 1 and not all(isinstance(x, T.NumericType) for x in t)]
+    merged = None
+    for part in groups:
+        part = part.withColumns({c: F.col(f"`{c}`").cast("string") for c in mixed if c in part.columns})
+        merged = part if merged is None else merged.unionByName(part, allowMissingColumns=True)
+    return merged
 
 
 def write_events(ev: DataFrame, path: str) -> str:
@@ -93,10 +127,10 @@ def write_report(df: DataFrame, root: str, name: str, preview: int = 20, show: b
     path = f"{root.rstrip('/')}/results/{name}"
     if show and preview > 0:
         df.show(preview, truncate=False)
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(path)
     return path
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report read back as text columns."""
-    return spark.read.option("header", True).csv(path)
+    return spark.read.options(**CSV_READ).csv(path)

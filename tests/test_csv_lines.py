@@ -1,5 +1,6 @@
 """Parsing raw event CSV lines: header binding, quoting, validation and quarantine."""
 
+import os
 import datetime as dt
 import decimal
 
@@ -98,7 +99,7 @@ def test_raw_files_are_numbered_per_file(spark, scratch):
         with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
             fh.write("\n".join(body) + "\n")
     raw = sorted(tuple(r) for r in read_raw_lines(spark, scratch).collect())
-    assert [(f, n) for f, n, _ in raw] == [("x.csv", 1), ("x.csv", 2), ("x.csv", 3), ("x.csv", 4), ("y.csv", 1)]
+    assert [(os.path.basename(f), n) for f, n, _ in raw] == [("x.csv", 1), ("x.csv", 2), ("x.csv", 3), ("x.csv", 4), ("y.csv", 1)]
     typed = read_events_csv(spark, scratch).collect()
     assert sorted(r.line_no for r in typed) == [2, 4]
 
@@ -110,3 +111,19 @@ def test_inferred_scan_types_columns_from_the_data(spark, scratch):
     types = dict(df.dtypes)
     assert types["product_id"] in ("int", "bigint") and types["price"] == "double"
     assert types["category_id"] == "bigint" and df.count() == 2
+
+
+def test_files_with_other_column_orders_and_equal_names_keep_their_columns(spark, scratch):
+    def turned(line):
+        return ",".join(reversed(line.split(",")))
+
+    for folder, lines in (("a", [HEADER, GOOD]), ("b", [turned(HEADER), turned(GOOD), turned(GOOD)])):
+        os.makedirs(f"{scratch}/{folder}")
+        with open(f"{scratch}/{folder}/e.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    inferred = read_csv_inferred(spark, f"{scratch}/*/e.csv")
+    assert inferred.count() == 3 and inferred.distinct().count() == 1
+    assert dict(inferred.dtypes)["price"] == "double" and dict(inferred.dtypes)["event_type"] == "string"
+    typed = read_events_csv(spark, f"{scratch}/*")
+    assert typed.count() == 3 and typed.drop("file_name", "line_no").distinct().count() == 1
+    assert sorted(r.line_no for r in typed.collect()) == [2, 2, 3]

@@ -90,8 +90,10 @@ def test_a_batch_stored_but_not_logged_is_not_added_twice(spark, data_root, scra
     logged.where(F.col("batch_id") < last).write.mode("overwrite").parquet(f"{scratch}/log-copy")
     spark.read.parquet(f"{scratch}/log-copy").write.mode("overwrite").parquet(f"{table}/loaded_files")
     before = spark.read.parquet(f"{table}/events").count()
+    rejected = spark.read.parquet(f"{table}/quarantine").count()
     after = pipelines.load_new_event_files(lines, table, files_per_batch=1).count()
     assert after == before
+    assert spark.read.parquet(f"{table}/quarantine").count() == rejected == ingest_event_lines(lines)[1].count()
 
 
 def test_product_dimension_matches_one_pass_whatever_the_batches(spark, odd, scratch):
@@ -172,7 +174,8 @@ def test_reports_from_raw_csv_files(spark, data_root, scratch):
     _write_csv_files(spark, lines, f"{scratch}/raw")
     typed = files.read_events_csv(spark, f"{scratch}/raw")
     # Read from files or from the lines table, the lenient scan keeps the same rows.
-    assert sorted(typed.collect()) == sorted(read_event_lines(lines).collect())
+    named = typed.withColumn("file_name", F.element_at(F.split("file_name", "/"), -1))
+    assert sorted(named.collect()) == sorted(read_event_lines(lines).collect())
     path, raw_rows = pipelines.prepare_event_files(spark, f"{scratch}/raw", fraction=0.5, seed=4)
     assert path == f"{scratch}/raw/sample" and raw_rows == ingest_event_lines(lines)[0].count()
     out = pipelines.run_reports(spark, f"{scratch}/raw", prepared=False, dest=f"{scratch}/out", show=False)
@@ -206,3 +209,23 @@ def test_session_report_equals_the_direct_histogram(spark, odd, scratch):
     assert written == sessions.session_duration_histogram(ev).collect()
     stored = spark.read.parquet(f"{scratch}/sr/sessions")
     assert stored.count() == sessions.session_outcomes(ev).count()
+
+
+def test_text_survives_csv_exports(spark, scratch):
+    brands = [" Acme ", "", None, 'say "hi", all', "back\\slash"]
+    ev = events(spark, [event(i, product=i, brand=b) for i, b in enumerate(brands)])
+    _, products = pipelines.split_layout_export(ev, f"{scratch}/split")
+    assert [r.brand for r in products.orderBy("id").collect()] == brands
+    extract = pipelines.monthly_extract_export(ev, f"{scratch}/extract")
+    assert [r.brand for r in extract.orderBy("product_id").collect()] == brands
+
+
+def test_written_reports_hold_the_computed_text(spark, odd, scratch):
+    ev = spark.read.parquet(f"{odd}/shop_events.parquet")
+    written = reports.run_insight_reports(spark, ev, scratch).collect()
+    inputs = reports.ReportInputs(ev)
+    computed = {spec.name: spec.display(inputs) for spec in reports.INSIGHT_REPORTS}
+    assert len(written) == len(computed) == 8
+    for row in written:
+        want = [tuple(None if v is None else str(v) for v in r) for r in computed[row.report].collect()]
+        assert [tuple(r) for r in files.read_report(spark, row.path).collect()] == want, row.report

@@ -80,3 +80,17 @@ def test_visits_match_brute_force(spark):
     assert got == brute_force_visits(rows, 1800)
     assert [r for r in got if r[0] == 77] == [(77, 1, T0, T0 + dt.timedelta(seconds=1800), 2, 1),
                                              (77, 2, T0 + dt.timedelta(seconds=3601), T0 + dt.timedelta(seconds=3601), 2, 1)]
+
+
+def test_removed_products_are_not_left_in_the_cart(spark):
+    rows = [
+        event(0, "cart", 1, price="5.00", session="a"),
+        event(1, "cart", 1, price="6.00", session="a"),
+        event(2, "remove_from_cart", 1, price="6.00", session="a"),
+        event(3, "cart", 2, price="3.00", session="a"),
+        event(4, "cart", 1, session="b"),
+        event(5, "remove_from_cart", 1, session="b"),
+        event(6, "remove_from_cart", 1, session="b"),
+    ]
+    (row,) = sessions.abandoned_cart_sessions(events(spark, rows)).collect()
+    assert (row.sessions, row.cart_events, str(row.cart_value)) == (1, 2, "9.00")
