@@ -32,6 +32,8 @@ from cartlens.operators.quality import duplicate_event_audit, product_category_c
 from cartlens.operators.sales import (
     brand_monthly_revenue,
     carted_not_purchased,
+    monthly_carted_not_purchased,
+    repeat_buyer_share_by_category,
     category_purchases,
     daily_sales_totals,
     daily_sales_variability,
@@ -64,6 +66,8 @@ __all__ = [
     "brand_share",
     "busiest_days",
     "carted_not_purchased",
+    "monthly_carted_not_purchased",
+    "repeat_buyer_share_by_category",
     "category_funnel",
     "category_purchases",
     "daily_sales_totals",

@@ -362,6 +362,41 @@ def carted_not_purchased(ev: DataFrame) -> DataFrame:
     )
 
 
+def monthly_carted_not_purchased(ev: DataFrame) -> DataFrame:
+    """Per ``yyyy-MM`` month, the products added to a cart that nobody bought that month."""
+    t = F.col("event_type")
+    per_user = (
+        ev.where(t.isin(CART, PURCHASE) & F.col("event_time").isNotNull())
+        .groupBy(month_key(F.col("event_time")).alias("month"), "product_id", "user_id")
+        .agg(F.count_if(t == CART).alias("carts"), F.count_if(t == PURCHASE).alias("buys"))
+    )
+    per_product = per_user.groupBy("month", "product_id").agg(
+        F.sum("carts").alias("cart_events"),
+        F.count_if((F.col("carts") > 0) & F.col("user_id").isNotNull()).alias("cart_users"),
+        F.sum("buys").alias("buys"),
+    )
+    return (
+        per_product.where((F.col("cart_events") > 0) & (F.col("buys") == 0))
+        .select("month", "product_id", "cart_events", "cart_users")
+        .orderBy("month", F.col("cart_events").desc(), "product_id")
+    )
+
+
+def repeat_buyer_share_by_category(ev: DataFrame) -> DataFrame:
+    """Per category and ``yyyy-MM`` month, the share of buyers who bought in the category in an earlier month.
+
+    Each buyer's months in a category are a short set, so one aggregation finds
+    both the months and the first of them.
+    """
+    bought = purchases(ev).where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+    months = bought.groupBy("category_id", "user_id").agg(F.collect_set(month_key(F.col("event_time"))).alias("months"))
+    per_month = months.select("category_id", F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = per_month.groupBy("category_id", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("month") > F.col("first")).alias("repeat_buyers")
+    )
+    return counts.withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+
+
 def brand_monthly_revenue(ev: DataFrame, n: int = 10) -> DataFrame:
     """Per ``yyyy-MM`` month, the brands with the most purchase revenue and their share.
 
@@ -532,6 +567,28 @@ SELECT product_id, cart_events, cart_users FROM c WHERE cart_events > 0 AND buys
 ORDER BY cart_events DESC, product_id
 """
 
+MONTHLY_CARTED_NOT_PURCHASED_SQL = f"""
+WITH {UTC_EVENTS},
+c AS (SELECT strftime(event_time, '%Y-%m') AS month, product_id,
+             count(*) FILTER (WHERE event_type = 'cart') AS cart_events,
+             count(DISTINCT user_id) FILTER (WHERE event_type = 'cart') AS cart_users,
+             count(*) FILTER (WHERE event_type = 'purchase') AS buys
+      FROM ev WHERE event_time IS NOT NULL GROUP BY 1, 2)
+SELECT month, product_id, cart_events, cart_users FROM c WHERE cart_events > 0 AND buys = 0
+ORDER BY month, cart_events DESC, product_id
+"""
+
+REPEAT_BUYER_SHARE_BY_CATEGORY_SQL = f"""
+WITH {UTC_EVENTS},
+m AS (SELECT DISTINCT category_id, user_id, strftime(event_time, '%Y-%m') AS month
+      FROM ev WHERE event_type = 'purchase' AND event_time IS NOT NULL AND user_id IS NOT NULL),
+r AS (SELECT *, EXISTS (SELECT 1 FROM m e WHERE e.category_id IS NOT DISTINCT FROM m.category_id
+                        AND e.user_id = m.user_id AND e.month < m.month) AS again FROM m)
+SELECT category_id, month, count(*) AS buyers, count(*) FILTER (WHERE again) AS repeat_buyers,
+       count(*) FILTER (WHERE again) / count(*) AS repeat_share
+FROM r GROUP BY 1, 2
+"""
+
 BRAND_MONTHLY_REVENUE_SQL = f"""
 WITH {UTC_EVENTS},
 b AS (SELECT strftime(event_time, '%Y-%m') AS month, brand, sum(price) AS revenue, count(*) AS purchases

@@ -197,6 +197,14 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
     return approx.approx_price_quantiles_by_category(shop_events(spark, root))
 
 
+def monthly_carted_not_purchased(spark: SparkSession, root: str) -> DataFrame:
+    return sales.monthly_carted_not_purchased(shop_events(spark, root))
+
+
+def repeat_buyer_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales.repeat_buyer_share_by_category(shop_events(spark, root))
+
+
 # --- preparation -------------------------------------------------------------
 
 

@@ -48,6 +48,8 @@ CASES = {
     "category_funnel": (jobs.category_funnel, activity.CATEGORY_FUNNEL_SQL),
     "brand_monthly_revenue": (jobs.brand_monthly_revenue, sales.BRAND_MONTHLY_REVENUE_SQL),
     "abandoned_cart_sessions": (jobs.abandoned_cart_sessions, sessions.ABANDONED_CART_SESSIONS_SQL),
+    "monthly_carted_not_purchased": (jobs.monthly_carted_not_purchased, sales.MONTHLY_CARTED_NOT_PURCHASED_SQL),
+    "repeat_buyer_share_by_category": (jobs.repeat_buyer_share_by_category, sales.REPEAT_BUYER_SHARE_BY_CATEGORY_SQL),
 }
 
 TABLES = ("shop_events", "event_facts", "product_catalog")
