@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,7 @@ class Rule:
     def linked(self, overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * (a + b - overlap)
 
+    @lru_cache(1 << 16)
     def level(self, n: int) -> int:
         """Size class: sets of one level and of the next may be similar, others may not."""
         level, size = 0, 1
@@ -67,6 +69,7 @@ class Rule:
         """Smallest size that is too large to be similar to ``size``."""
         return 100 * size // self.percent + 1
 
+    @lru_cache(1 << 10)
     def most(self, level: int) -> int:
         """Size of the largest sets of a level."""
         size = 1
@@ -79,6 +82,7 @@ class Rule:
         other = min(self.most(level), 100 * n // self.percent)
         return (n + other) * (100 - self.percent) // (100 + self.percent)
 
+    @lru_cache(1 << 10)
     def groups(self, level: int) -> int:
         """A quarter more groups than two similar sets of up to this level can differ in."""
         return 5 * self.difference(self.most(level), level) // 4 + 1
