@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,6 +95,23 @@ def prepare_events(raw: DataFrame, fraction: float = 0.1, seed: int | None = Non
     return fill_missing_labels(distinct.where(keep))
 
 
+def pseudonymise(ev: DataFrame, secret: bytes) -> DataFrame:
+    """The events with user and session ids replaced by keyed digests (HMAC-SHA-256).
+
+    Equal ids get equal pseudonyms under one secret; without it nobody can compute them.  A null
+    id stays null.  The secret is part of the query plan, so keep plans and event logs private.
+    """
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(k ^ pad for k in key)) for pad in (0x36, 0x5C))
+
+    def pseudonym(kind: str, c: str):
+        message = F.concat(F.lit(kind), F.col(c).cast("string")).cast("binary")
+        return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+
+    kept = [c for c in EVENT_COLUMNS if c not in ("user_id", "user_session")]
+    return ev.select(*kept, pseudonym("user:", "user_id").alias("user_pseudonym"), pseudonym("session:", "user_session").alias("session_pseudonym"))
+
+
 def monthly_extract(ev: DataFrame, n: int = 3000) -> DataFrame:
     """The first ``n`` events of each ``yyyy-MM`` month in session order, with positions.
 

@@ -9,9 +9,12 @@ that write datasets put them in a fresh folder under the cluster's shared
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from cartlens.operators import activity, approx, prepare, profiling, quality, sales, sessions
+from cartlens.operators import activity, approx, catalogue, prepare, profiling, quality, sales, sessions, shoppers
 from cartlens.plans import pipelines, reports
 from cartlens.runtime import new_work_dir, use_utc
 from cartlens.schema import EVENT_SCHEMA
@@ -317,3 +320,67 @@ def split_layout_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def load_new_event_files(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.load_new_event_files(event_lines(spark, root), new_work_dir(spark, "landing"))
+
+
+# --- shoppers and catalogue ------------------------------------------------------
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.weekly_retention(shop_events(spark, root))
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.customer_value_scores(shop_events(spark, root))
+
+
+def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign's list, written as Parquet and read back."""
+    path = f"{new_work_dir(spark, 'cart-recovery')}/users"
+    shoppers.cart_recovery_list(shop_events(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def also_bought_products(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.also_bought_products(shop_events(spark, root))
+
+
+def new_user_favourite_products(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.new_user_favourite_products(shop_events(spark, root))
+
+
+def crawler_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.crawler_accounts(shop_events(spark, root))
+
+
+def category_tree_sales(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.category_tree_sales(shop_events(spark, root))
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.price_change_impact(shop_events(spark, root))
+
+
+def catalog_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue.catalog_reconciliation(*split_tables(spark, root))
+
+
+def monthly_sales_side_by_side(spark: SparkSession, root: str) -> DataFrame:
+    """The last quarter of 2024, month by month."""
+    return catalogue.monthly_sales_side_by_side(shop_events(spark, root), ["2024-10", "2024-11", "2024-12"])
+
+
+def next_month_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.next_month_buyers(shop_events(spark, root))
+
+
+def pseudonymised_export(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """The event log for outside analysts, written as Parquet; without ``secret`` a new one is drawn and forgotten."""
+    path = new_work_dir(spark, "pseudonymised")
+    prepare.pseudonymise(shop_events(spark, root), secret or secrets.token_bytes(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_csv_with_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Four columns of the raw event files, with texts as written."""
+    schema = T.StructType.fromDDL("event_time string, product_id string, price string, user_id bigint")
+    return csv_lines.read_lines_with_schema(event_lines(spark, root), schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.schema import EVENT_COLUMNS
 
@@ -210,3 +211,32 @@ def read_event_lines(lines: DataFrame, strict_header: bool = True) -> DataFrame:
         missing = F.raise_error(F.concat(F.lit("event file header lacks an event column: "), F.col("file_name")))
         bound = bound.where(F.when(F.col("header_ok"), F.lit(True)).otherwise(missing.cast("boolean")))
     return bound.select("file_name", "line_no", *[_typed(c) for c in EVENT_COLUMNS])
+
+
+def read_lines_with_schema(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed scan of headed CSV lines with the caller's schema; other columns of the files are ignored.
+
+    One row per line that is neither blank nor equal to its file's header, with its file_name and
+    line_no.  Strings are kept as written, empty ones as null; a cell that doesn't fit its type is
+    null.  A file whose header lacks a column of the schema makes the scan fail.
+    """
+    heads = lines.where(F.col("line_no") == 1).select("file_name", strip_bom(F.col("line")).alias("header"))
+    heads = heads.withColumn("names", split_fields(F.col("header")))
+    body = lines.where(F.col("line_no") != 1).select("file_name", "line_no", strip_bom(F.col("line")).alias("text"))
+    body = body.join(heads, "file_name", "left").where((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header")))
+    lacking = F.array_except(F.array(*[F.lit(f.name) for f in schema]), F.coalesce("names", F.array().cast("array<string>")))
+    failure = F.raise_error(F.concat(F.lit("no column "), F.array_join(lacking, ", "), F.lit(" in "), F.col("file_name")))
+    body = body.where(F.when(F.size(lacking) == 0, F.lit(True)).otherwise(failure.cast("boolean")))
+    split = body.select("file_name", "line_no", "names", F.explode(F.array(split_fields(F.col("text")))).alias("fields"))
+
+    def cell(field: T.StructField) -> Column:
+        text = _blank_to_null(F.try_element_at("fields", F.array_position("names", F.lit(field.name)).cast("int")))
+        if isinstance(field.dataType, T.StringType):
+            return text.alias(field.name)
+        if isinstance(field.dataType, T.LongType):
+            return parse_long(text).alias(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            return parse_event_time(text).alias(field.name)
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return split.select("file_name", "line_no", *[cell(f) for f in schema])

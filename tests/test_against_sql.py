@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from cartlens.operators import activity, prepare, profiling, quality, sales, sessions
+from cartlens.operators import activity, catalogue, prepare, profiling, quality, sales, sessions, shoppers
 from cartlens.plans import jobs, reports
 
 CASES = {
@@ -50,6 +50,15 @@ CASES = {
     "abandoned_cart_sessions": (jobs.abandoned_cart_sessions, sessions.ABANDONED_CART_SESSIONS_SQL),
     "monthly_carted_not_purchased": (jobs.monthly_carted_not_purchased, sales.MONTHLY_CARTED_NOT_PURCHASED_SQL),
     "repeat_buyer_share_by_category": (jobs.repeat_buyer_share_by_category, sales.REPEAT_BUYER_SHARE_BY_CATEGORY_SQL),
+    "weekly_retention": (jobs.weekly_retention, shoppers.WEEKLY_RETENTION_SQL),
+    "customer_value_scores": (jobs.customer_value_scores, shoppers.CUSTOMER_VALUE_SCORES_SQL),
+    "cart_recovery_list": (jobs.cart_recovery_list, shoppers.CART_RECOVERY_LIST_SQL),
+    "also_bought_products": (jobs.also_bought_products, shoppers.ALSO_BOUGHT_PRODUCTS_SQL),
+    "new_user_favourite_products": (jobs.new_user_favourite_products, shoppers.NEW_USER_FAVOURITE_PRODUCTS_SQL),
+    "category_tree_sales": (jobs.category_tree_sales, catalogue.CATEGORY_TREE_SALES_SQL),
+    "price_change_impact": (jobs.price_change_impact, catalogue.PRICE_CHANGE_IMPACT_SQL),
+    "catalog_reconciliation": (jobs.catalog_reconciliation, catalogue.CATALOG_RECONCILIATION_SQL),
+    "monthly_sales_side_by_side": (jobs.monthly_sales_side_by_side, catalogue.MONTHLY_SALES_SIDE_BY_SIDE_SQL),
 }
 
 TABLES = ("shop_events", "event_facts", "product_catalog")
