@@ -170,10 +170,11 @@ class CountVectorTree:
             tops, low, high = self.levels[depth]
             if not depth:
                 rows = rows[alive[self.order[rows]]]
-            overlap = np.minimum(tops[rows], point).sum(1, dtype=np.int64)
+            # No set below a node shares more than its own size, however large the node's coordinates are.
+            overlap = np.minimum(np.minimum(tops[rows], point).sum(1, dtype=np.int64), high[rows])
             # The least union below a node: the smallest set that the overlap fits into.
             least = np.maximum(low[rows], overlap)
-            fits = self.rule.linked(np.minimum(overlap, high[rows]), least, np.full(len(rows), size))
+            fits = self.rule.linked(overlap, least, np.full(len(rows), size))
             rows = rows[fits]
             if depth:
                 rows = (rows[:, None] * LEAF + np.arange(LEAF)).ravel()

@@ -135,3 +135,19 @@ def test_similar_sets_share_a_blocking_key(rule):
             similar += 1
             assert len(np.intersect1d(near_copies.group_keys(a, rule), near_copies.group_keys(b, rule)))
     assert similar > 1000
+
+
+@pytest.mark.parametrize("rule", [near_copies.Rule(3, 90), near_copies.Rule(5, 80)])
+def test_tree_finds_all_sets_that_may_be_similar(rule):
+    rng = np.random.default_rng(2)
+    points = []
+    for size in (1000, 300, 40):
+        whole = rng.integers(0, 2**64 - 1, size, dtype=np.uint64)
+        for share in rng.uniform(0.7, 1, 200):
+            points.append(np.frombuffer(near_copies.counts_of(rng.permutation(whole)[: int(share * size)]), "<u2"))
+    points = np.array(points)
+    sizes, alive = points.sum(1, dtype=np.int64), np.ones(len(points), bool)
+    tree = near_copies.CountVectorTree(points, rule)
+    for point, size in zip(points, sizes):
+        overlap = np.minimum(points, point).sum(1, dtype=np.int64)
+        assert set(tree.near(point, alive)) == set(np.flatnonzero(rule.linked(overlap, sizes, size)))
