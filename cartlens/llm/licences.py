@@ -7,6 +7,8 @@ that equal digests mean the same licence text.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,7 @@ EQUIVALENT = {
     "acknowledgement": "acknowledgment",
     "noncommercial": "non commercial",
     "whilst": "while",
+    "https": "http",
 }
 #: Names under which licences are referred to, by their short identifier.
 NAMES = {
@@ -41,13 +44,21 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
+#: Licences whose text has no title of its own; copies put one of the names above it.
+UNTITLED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")
+#: A line that names a copyright holder or reserves all rights.  A year, a sign or a name follows
+#: "copyright" there; in running text, which may break before the word, other words do.
+HOLDER = (
+    r"(?m)^[^\n\p{L}\p{N}]*(?:(?:(?i:copyright|\(c\))[ \t:,]*(?:(?i:\(c\)|by )|[©\d<\[{]|(?=\p{Lu})"
+    r"(?!(?i:notice|licen[cs]e|holder|owner|law|treaty|disclaimer|permission|statement|interest|right|and |or |on |in |to |you ))"
+    r")|©)[^\n]*|(?i:all rights reserved)[^\n\p{L}\p{N}]*)$"
+)
 VERBS = ("Licensed", "Released", "Distributed", "Published", "This work is licensed", "This software is licensed")
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text; its lines stay apart by single line breaks."""
-    text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\n\p{L}\p{N}]*(copyright|\(c\)|©)[^\n]*$", "")
+    text = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), HOLDER, ""))
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
     def respelled(plain: Column) -> Column:
@@ -65,6 +76,21 @@ def digest(canonical_text: Column) -> Column:
     return F.sha2(F.translate(canonical_text, "\n", " "), 256)
 
 
+def _copies(licence: str, text: str) -> Iterator[str]:
+    """The forms in which a licence's full text is passed on: with or without title, appendix and numbered conditions."""
+    titles = [f"{the}{name}{short}" for name in NAMES[licence] for the in ("", "The ") for short in ("", f" ({licence})")]
+    if licence not in UNTITLED:
+        title, text = text.split("\n\n", 1)
+        titles = [title]
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    bodies = {text, terms, terms + end}
+    if licence in UNTITLED:
+        bodies |= {re.sub(r"(?m)^ *\d\. ", "", body) for body in bodies}
+    for body in sorted(bodies):
+        yield body
+        yield from (f"{title}\n{body}" for title in titles)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """licence and text: the short notices, and the full texts kept beside this module."""
     notices = [
@@ -75,7 +101,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
         for the in ("", "the ", "a ")
     ]
     files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
-    full = [(f.stem, f.read_text(encoding="utf-8")) for f in files]
+    named = [(f.stem.split("_")[0], f.read_text(encoding="utf-8")) for f in files]  # after "_": another wording
+    full = [(licence, copy) for licence, text in named for copy in _copies(licence, text)]
     return spark.createDataFrame(notices + full, "licence string, text string")
 
 

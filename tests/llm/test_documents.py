@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,23 @@ def test_licences_are_found_in_other_spelling_and_layout(spark):
     assert {tuple(r) for r in found.collect()} == {(1, "MIT", None), (2, "MIT", 1)}
 
 
+def test_full_licence_texts_are_found_with_and_without_title(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    text = {name[:-4]: open(os.path.join(folder, name), encoding="utf-8").read() for name in sorted(os.listdir(folder))}
+    holder = "Copyright (c) 2021, Someone\nAll rights reserved.\n\n"  # made up for the test
+    rows = [(name.split("_")[0], body) for name, body in text.items()]
+    rows += [("MIT", "MIT License\n\n" + holder + text["MIT"]), ("MIT", "The MIT License (MIT)\n\n" + holder + text["MIT"])]
+    rows += [("BSD-3-Clause", holder + re.sub(r"(?m)^\d\.", "*", text["BSD-3-Clause"]))]
+    rows += [("Apache-2.0", text["Apache-2.0"].split("APPENDIX")[0]), ("GPL-3.0", text["GPL-3.0"].split("\n\n", 1)[1])]
+    # Other line breaks: one line a paragraph, then lines of 50 characters.
+    for name in ("Apache-2.0", "BSD-2-Clause", "MPL-2.0"):
+        joined = [" ".join(part.split()) for part in text[name].split("\n\n")]
+        rows += [(name, "\n\n".join(joined)), (name, "\n\n".join(textwrap.fill(part, 50) for part in joined))]
+    docs = spark.createDataFrame([(i, body) for i, (_, body) in enumerate(rows)], "doc_id long, text string")
+    found = licences.scan(docs, licences.known_licences(spark)).where("line is null").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_archives_return_every_page(spark, scratch):
     long = "é<p>\r\n\r\nWARC/1.1\r\n" * 9000
     html = [None, "", "short", "short", "x" * 100, "x" * 100, long, long, "x" * 100]
