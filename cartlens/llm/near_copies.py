@@ -17,6 +17,11 @@ yields a tree of pairs, the second looks between the components found so far, an
 verify a few pairs of each class only.  The last pass verifies all pairs that still lie
 between components.  So no link between components is lost, and a group of thousands of
 near copies is never spelled out pair by pair.
+
+Keys with many classes are cut into tiles, so that no task holds a whole key's vectors.  The
+first pass looks inside each tile, which also holds a few representatives of the whole key and
+so is linked with the other tiles.  The later passes look between all pairs of tiles, but leave
+out the keys whose classes are all in one component by then.
 """
 
 from __future__ import annotations
@@ -36,6 +41,9 @@ from cartlens.llm.fingerprint import mix
 
 COORDINATES = 256
 LEAF = 32
+#: So many classes of a key are searched together; their vectors take 4 MB.
+TILE = 8192
+REPRESENTATIVES = 8
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(9, 14), 32]] = True
 _LETTERS = mix(np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint64) + np.uint64(1))
@@ -289,6 +297,50 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(run, "block long, class long").distinct()
 
 
+def _tile(salt: int, tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("class", F.lit(salt)), tiles)
+
+
+def _numbers(n: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), n - 1)
+
+
+def inner_tiles(blocks: DataFrame, tile: int = TILE) -> DataFrame:
+    """``blocks`` (block, class, counts) with large ones cut into tiles of about ``tile`` classes.
+
+    Every tile of a block also gets the block's representatives.
+    """
+    some = [F.min(F.when(F.pmod("class", F.lit(REPRESENTATIVES)) == i, F.col("class"))) for i in range(REPRESENTATIVES)]
+    large = blocks.groupBy("block").agg(F.count("*").alias("n"), F.array_compact(F.array(*some)).alias("some"))
+    large = large.where(F.col("n") > tile).select("block", "some", F.ceil(F.col("n") / tile).alias("tiles"))
+    placed = blocks.join(batches.stored(large, "large-blocks"), "block", "left")
+    tiles = F.when(F.array_contains("some", F.col("class")), _numbers(F.col("tiles"))).otherwise(F.array(_tile(0, F.col("tiles"))))
+    placed = placed.select("block", "class", "counts", F.explode(tiles).alias("tile"))  # null in small blocks
+    return placed.select(F.xxhash64("block", "tile").alias("block"), "class", "counts")
+
+
+def crossing_tiles(placed: DataFrame, tile: int = TILE) -> DataFrame:
+    """``placed`` (block, class, counts, root) as blocks of about two tiles at most.
+
+    Any two classes of a block with different roots meet in one of them: each class outside the
+    block's largest component meets every tile of the block.
+    """
+    roots = placed.groupBy("block", "root").agg(F.count("*").alias("n"))
+    mixed = roots.groupBy("block").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    mixed = mixed.where("n > most")
+    mixed = mixed.select("block", "main", F.ceil(F.col("n") / tile).alias("tiles"), F.ceil((F.col("n") - F.col("most")) / tile).alias("outer"))
+    placed = placed.join(batches.stored(mixed, "mixed-blocks"), "block")
+
+    def pair(outer: Column, inner: Column) -> Column:
+        return F.struct(outer.alias("outer"), inner.alias("inner"))
+
+    answers = F.transform(_numbers(F.col("outer")), lambda i: pair(i, _tile(0, F.col("tiles"))))
+    asks = F.transform(_numbers(F.col("tiles")), lambda i: pair(_tile(1, F.col("outer")), i))
+    met = F.when(F.col("root") == F.col("main"), answers).otherwise(F.array_union(answers, asks))
+    placed = placed.select("block", "class", "counts", "root", F.explode(met).alias("met"))
+    return placed.select(F.xxhash64("block", "met").alias("block"), "class", "counts", "root")
+
+
 def _candidates(blocks: DataFrame, find: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
     """Distinct pairs of classes that ``find`` gives for each block."""
 
@@ -355,11 +407,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, rule: Rule) -
     return batches.stored(found.where(rule.linked(F.col("overlap"), F.col("na"), F.col("nb"))).select("a", "b"), "links")
 
 
-def groups_of_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+def groups_of_copies(docs: DataFrame, rule: Rule = Rule(), tile: int = TILE) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) of every document.
 
     Documents without words are linked with nothing.  doc_id has to be unique where texts
     differ; rows without one are grouped by their texts, and get null if no other has an id.
+    ``tile`` bounds how many classes are searched together and has no effect on the result.
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     classes = _classes(docs, rule)
@@ -367,7 +420,7 @@ def groups_of_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     blocks = _shared_keys(classes)
     points = classes.where("counts is not null").groupBy("class").agg(F.first("counts").alias("counts"))
     blocks = batches.stored(blocks.join(points, "class"), "blocks")
-    links = _verified(_few(_candidates(blocks, lambda t: spanning_pairs(*_points(t), rule))), docs, first, rule)
+    links = _verified(_few(_candidates(inner_tiles(blocks, tile), lambda t: spanning_pairs(*_points(t), rule))), docs, first, rule)
 
     def crossing(table: pa.Table) -> list[tuple[int, int]]:
         return crossing_pairs(*_points(table), table["root"].to_numpy(), rule)
@@ -375,7 +428,7 @@ def groups_of_copies(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     for choose in (_few, lambda pairs: pairs):
         roots = components(links).selectExpr("id as class", "root")
         placed = blocks.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-        links = links.union(_verified(choose(_candidates(placed, crossing)), docs, first, rule))
+        links = links.union(_verified(choose(_candidates(crossing_tiles(placed, tile), crossing)), docs, first, rule))
     roots = components(links).selectExpr("id as class", "root")
     least = roots.join(first, "class").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = first.join(roots, "class", "left").join(least, "root", "left")

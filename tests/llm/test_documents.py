@@ -137,6 +137,8 @@ def test_groups_of_near_copies_match_all_pairs(spark, rule):
     rows = near_copies.groups_of_copies(docs, rule).orderBy("doc_id").collect()
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), r) for s, r in zip(sets, root)]
     assert near_copies.keep_one_of_each(docs, rule).count() == len(set(root))
+    tiled = near_copies.groups_of_copies(docs, rule, tile=3).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in tiled] == root
 
 
 @pytest.mark.parametrize("rule", [near_copies.Rule(3, 90), near_copies.Rule(5, 80)])
@@ -169,3 +171,21 @@ def test_tree_finds_all_sets_that_may_be_similar(rule):
     for point, size in zip(points, sizes):
         overlap = np.minimum(points, point).sum(1, dtype=np.int64)
         assert set(tree.near(point, alive)) == set(np.flatnonzero(rule.linked(overlap, sizes, size)))
+
+
+def test_large_blocks_are_cut_into_tiles_that_cover_all_pairs(spark):
+    rows = [(1, i * 7919, b"", 0 if i < 900 else i) for i in range(1000)] + [(2, i, b"", 0) for i in range(50)]
+    placed = spark.createDataFrame(rows, "block long, class long, counts binary, root long")
+
+    def tiles(df):
+        found = {}
+        for row in df.collect():
+            found.setdefault(row["block"], set()).add(row["class"])
+        return list(found.values())
+
+    inner = tiles(near_copies.inner_tiles(placed.drop("root"), 60))
+    assert set.union(*inner) == {r[1] for r in rows} and max(map(len, inner)) < 120
+    crossing = tiles(near_copies.crossing_tiles(placed, 60))
+    assert max(map(len, crossing)) < 200
+    met = {(a, b) for tile in crossing for a in tile for b in tile}
+    assert all((a[1], b[1]) in met for a in rows[900:1000] for b in rows[:1000])
