@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens import runtime
-from cartlens.llm import bpe, encoding, fingerprint, language, licences, near_copies, packing, quality, token_totals, tokenfile, warc
+from cartlens.llm import (
+    bpe,
+    encoding,
+    fingerprint,
+    language,
+    licences,
+    main_text,
+    near_copies,
+    packing,
+    phrases,
+    quality,
+    token_totals,
+    tokenfile,
+    warc,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +81,13 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by links between sets of three-word shingles that agree to 90 percent."""
     return near_copies.groups_of_copies(_table(spark, root, "documents"), near_copies.Rule(words=3, percent=90))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_table(spark, root, "pages"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most firmly."""
+    return phrases.collocations(_table(spark, root, "documents"))
