@@ -25,7 +25,7 @@ TILE, RANKED = 1024, 4096
 #: A slice fills a tile when it has at least so many pairs for it; fewer are sorted instead.
 FULL = TILE * TILE // 64
 #: Words looked at together, and distinct keys a task holds before it passes them on.
-CHUNK, HELD = 1 << 20, 1 << 21
+CHUNK, HELD = 1 << 18, 1 << 19
 #: Bits of a word's number inside a task; three of them make one key.
 BITS = 21
 #: Size of the bit table that tells frequent words or pairs: a prime below 2 to the 27th.
@@ -187,7 +187,7 @@ def _counted(docs: DataFrame, length: int, words: Frequent, pairs: Frequent) ->
 
         def found() -> Iterator[dict]:
             for batch in parts:
-                for part in batches.slices(batch):
+                for part in batches.slices(batch, limit=4 * CHUNK):
                     for lang in pc.unique(part["lang"]).to_pylist():
                         yield from counts.add(lang, part.filter(pc.equal(part["lang"], lang))["text"])
             yield from counts.take()
