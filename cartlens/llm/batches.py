@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -49,24 +50,35 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
             yield batch.slice(a, b - a)
 
 
+def give_back() -> None:
+    """Return free memory to the system: idle Python workers stay alive beside those at work."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_slices(
-    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, column: str = "text"
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, column: str = "text", limit: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply a function to bounded runs of rows inside the tasks.
 
     ``make`` is called once a task and returns the function; that function gets a
-    record batch and returns the columns of ``schema`` by name.
+    record batch with texts of about ``limit`` bytes and returns the columns of ``schema`` by name.
     """
     arrow = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = make()
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 found = each(part)
                 yield pa.RecordBatch.from_arrays(
                     [_column(found[f.name], f.type) for f in arrow], schema=arrow
                 )
+        del each
+        give_back()
 
     return df.mapInArrow(run, schema)
 

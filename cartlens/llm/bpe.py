@@ -12,11 +12,12 @@ that special token, as the library does by default.
 
 from __future__ import annotations
 
+import copy
 import functools
 import json
 import os
 import re
-from array import array
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -25,10 +26,11 @@ CACHED, CACHED_PIECES = 700_000, 200_000
 _WHITE = b"\t\n\x0b\x0c\r "
 # White space that is more than one byte long, or that regular expression engines disagree on.
 _RARE_WHITE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_BEFORE_BLANK = re.compile(r"[\t-\r ] ")
+_BEFORE_BLANK = [c + " " for c in "\t\n\x0b\x0c\r "]
 # Text that every regular expression engine and Unicode version treats alike: ASCII and Latin letters.
 _PLAIN = re.compile("[\x01-\x7f\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0132-\u017e]+")
-_BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The byte-level pieces of fragments that zero bytes keep apart, each fragment cut as if it stood alone.
+_BYTE_PIECES = r"\x00|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|\s+(?![^\s\x00])|\s+"
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
@@ -65,6 +67,14 @@ def _merger(path: str, pieces: str, end: str = "", end_byte: bytes = b""):
     return tiktoken.Encoding("file", pat_str=pieces, mergeable_ranks=ranks, special_tokens={}), np.array(ids, ID)
 
 
+def _separated(ranks: list[int], between: int, ids: np.ndarray) -> Iterator[bytes]:
+    """The ids of each fragment, from the ranks of all of them with the rank ``between`` in between."""
+    found = np.array(ranks, np.int64)
+    breaks = np.flatnonzero(found == between)
+    data = ids[found].tobytes()
+    return (data[a:b] for a, b in zip([0, *((breaks + 1) * 4).tolist()], [*(breaks * 4).tolist(), len(data)]))
+
+
 class _Encoder:
     """The library's tokenizer with a bounded memory of fragments that it has encoded."""
 
@@ -94,7 +104,7 @@ class _Encoder:
 class WordEncoder(_Encoder):
     """For vocabularies that drop white space: no token spans it, so words are encoded alone."""
 
-    limit = 300_000
+    limit = 150_000
 
     def __init__(self, path: str):
         super().__init__(path)
@@ -113,11 +123,8 @@ class WordEncoder(_Encoder):
             some = plain[k : k + 10_000]
             # Every piece of a word gets its end mark; line breaks keep the words apart.
             marked = self.split.sub("\\g<0>\0", "\n".join(some).lower())
-            ranks = np.array(self.merger.encode_ordinary(marked), np.int64)
-            breaks = np.flatnonzero(ranks == self.between)
-            ids = self.ids[ranks].tobytes()
-            edges = zip([0, *((breaks + 1) * 4).tolist()], [*(breaks * 4).tolist(), len(ids)])
-            found.update(zip((t.encode() for t in some), (ids[a:b] for a, b in edges)))
+            ids = _separated(self.merger.encode_ordinary(marked), self.between, self.ids)
+            found.update(zip((t.encode() for t in some), ids))
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -160,6 +167,7 @@ class ForcedCutEncoder(_Encoder):
         self.decimal = [str(i) for i in range(size)]
         self.pieces: dict[bytes, bytes] = {}
         self.merger, self.ids = _merger(path, _BYTE_PIECES)
+        self.between = self.merger.encode_ordinary("\0")[0]
 
     def fragments(self, texts: list[str]) -> tuple[list[bytes], list[int]]:
         """The texts cut at every certain boundary: all fragments in turn, and where each text's fragments end."""
@@ -167,8 +175,10 @@ class ForcedCutEncoder(_Encoder):
         whole = b"".join(raw)
         ends = np.cumsum([len(r) for r in raw])
         seen = np.frombuffer(whole, np.uint8)
-        cuts = np.flatnonzero(self.cut[seen[:-1], seen[1:]]) + 1
-        bounds = np.union1d(cuts, ends[ends > 0])
+        last = np.zeros(len(seen) + 1, bool)
+        last[1:-1] = self.cut[seen[:-1], seen[1:]]
+        last[ends[ends > 0]] = True
+        bounds = np.flatnonzero(last)
         stops = bounds.tolist()
         return [whole[a:b] for a, b in zip([0, *stops], stops)], np.searchsorted(bounds, ends, "right").tolist()
 
@@ -179,12 +189,15 @@ class ForcedCutEncoder(_Encoder):
         if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
         new = [p.decode() for p in set(fragments).difference(self.pieces)]
-        other = [t for t in new if not _PLAIN.fullmatch(t)]
+        if new and _PLAIN.fullmatch("".join(new)):
+            plain, other = new, []
+        else:
+            plain = [t for t in new if _PLAIN.fullmatch(t)]
+            other = [t for t in new if not _PLAIN.fullmatch(t)]
         self.pieces.update(zip((t.encode() for t in other), self.library(other)))
-        merge, ids = self.merger.encode_ordinary, self.ids.tolist()
-        self.pieces.update(
-            (t.encode(), array("I", [ids[r] for r in merge(t)]).tobytes()) for t in new if _PLAIN.fullmatch(t)
-        )
+        for k in range(0, len(plain), 10_000):
+            some = "\0".join(plain[k : k + 10_000])
+            self.pieces.update(zip(some.encode().split(b"\0"), _separated(self.merger.encode_ordinary(some), self.between, self.ids)))
         found = list(map(self.pieces.__getitem__, fragments))
         return [found[a] if b - a == 1 else b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
@@ -195,10 +208,10 @@ class ForcedCutEncoder(_Encoder):
         rows: list[list[str]] = []
         for i, t in enumerate(texts):
             t = t or ""
-            if self.special.search(t) or _RARE_WHITE.search(t):
+            if self.special.search(t) or ((not t.isascii() or any(c in t for c in "\x1c\x1d\x1e\x1f")) and _RARE_WHITE.search(t)):
                 whole[i] = self.library([t])[0]
                 rows.append([])
-            elif _BEFORE_BLANK.search(t):
+            elif any(pair in t for pair in _BEFORE_BLANK):
                 whole[i] = self._encode_new([t])[0]
                 rows.append([])
             else:
@@ -226,10 +239,17 @@ def forced_cut_encoder(path: str) -> ForcedCutEncoder:
     return ForcedCutEncoder(path)
 
 
-@functools.lru_cache(maxsize=4)
+_word_encoder = functools.lru_cache(maxsize=4)(WordEncoder)
+
+
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder a file and Python process; Spark's workers keep it from task to task."""
-    return WordEncoder(path)
+    """An encoder without remembered words, so that a task's memory of them ends with the task.
+
+    Spark's workers keep the tokenizer itself from task to task.
+    """
+    fresh = copy.copy(_word_encoder(path))
+    fresh.known = {}
+    return fresh
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -30,7 +30,14 @@ FEATURES = 4096
 #: Labelled documents used for each language, about; chosen by a hash of their ids.
 SAMPLE = 1000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Lowest score of a language in the pipeline; documents in a learned language score higher.
+SURE = 0.4
+_LATIN = re.compile("[A-Za-z]")
+
+
+def _has_letter(text: str) -> bool:
+    """Whether any character is a letter; digits and numbers like ½ are none."""
+    return bool(_LATIN.search(text)) or any(map(str.isalpha, text))
 
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +96,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score (0 to 1) of each text; ``und`` and 0 without any letter."""
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and _has_letter(t)]
         languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if not known or not self.families.classes:
             return languages, scores
@@ -180,12 +187,13 @@ def identify(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns.
+def keep_identified(docs: DataFrame, least: float = SURE) -> DataFrame:
+    """The rows of ``docs`` whose language can be told with a score of ``least``, with all their columns.
 
     A missing ``lang`` is filled with the predicted one.
     """
     model = learn(docs.where(~held_out(F.col("doc_id"))))
     name = free_name(docs, "predicted")
-    found = docs.withColumn(name, predicted(F.col("text"), model)["lang"]).where(F.col(name) != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", name)).drop(name)
+    found = docs.withColumn(name, predicted(F.col("text"), model))
+    found = found.where((F.col(name)["lang"] != UNKNOWN) & (F.col(name)["score"] >= least))
+    return found.withColumn("lang", F.coalesce("lang", F.col(name)["lang"])).drop(name)

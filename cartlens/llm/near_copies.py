@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm import batches
 from cartlens.llm.components import components
+from cartlens.llm.expressions import free_name
 from cartlens.llm.fingerprint import mix
 
 COORDINATES = 256
@@ -44,6 +45,8 @@ LEAF = 32
 #: So many classes of a key are searched together; their vectors take 4 MB.
 TILE = 8192
 REPRESENTATIVES = 8
+#: Bytes of text shingled at a time; its arrays take about thirty times as much.
+SLICE = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(9, 14), 32]] = True
 _LETTERS = mix(np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint64) + np.uint64(1))
@@ -242,7 +245,7 @@ def _classes(docs: DataFrame, rule: Rule) -> DataFrame:
         return each
 
     schema = "doc_id long, n_shingles long, class long, keys array<long>, counts binary"
-    return batches.stored(batches.map_slices(docs.select("doc_id", "text"), make, schema), "shingle-classes")
+    return batches.stored(batches.map_slices(docs.select("doc_id", "text"), make, schema, limit=SLICE), "shingle-classes")
 
 
 def _runs(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -292,6 +295,7 @@ def _shared_keys(classes: DataFrame) -> DataFrame:
                 yield shared(keys[:whole], ids[:whole])
         if len(held[0]):
             yield shared(*held)
+        batches.give_back()
 
     keys = classes.where("keys is not null").select(F.explode("keys").alias("key"), "class")
     return keys.repartition("key").sortWithinPartitions("key", "class").mapInArrow(run, "block long, class long").distinct()
@@ -349,6 +353,7 @@ def _candidates(blocks: DataFrame, find: Callable[[pa.Table], list[tuple[int, in
             pairs = np.sort(np.array(find(table), np.int64).reshape(-1, 2), axis=1)
             if len(pairs):
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        batches.give_back()
 
     batches.release_shuffles(blocks.sparkSession)
     ordered = blocks.repartition("block").sortWithinPartitions("block", "class")
@@ -379,6 +384,7 @@ def _possible(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
             overlap = [most_overlap(a, b) for a, b in zip(batch["fa"].to_pylist(), batch["fb"].to_pylist())]
             fits = rule.linked(np.array(overlap, np.int64), batch["na"].to_numpy(), batch["nb"].to_numpy())
             yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+        batches.give_back()
 
     both = pairs.join(sets.selectExpr("class as a", "fine as fa", "n as na"), "a")
     both = both.join(sets.selectExpr("class as b", "fine as fb", "n as nb"), "b").select("a", "b", "fa", "fb", "na", "nb")
@@ -399,7 +405,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, first: DataFrame, rule: Rule) -
         return each
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["class"])
-    sets = batches.stored(batches.map_slices(texts, make, "class long, n long, fine binary, shingles array<long>"), "shingle-sets")
+    sets = batches.stored(batches.map_slices(texts, make, "class long, n long, fine binary, shingles array<long>", limit=SLICE), "shingle-sets")
     batches.release_shuffles(docs.sparkSession)
     both = _possible(pairs, sets, rule).join(sets.selectExpr("class as a", "shingles as sa"), "a").join(sets.selectExpr("class as b", "shingles as sb"), "b")
     overlap = F.size(F.array_intersect("sa", "sb")).alias("overlap")
@@ -438,6 +444,19 @@ def groups_of_copies(docs: DataFrame, rule: Rule = Rule(), tile: int = TILE) ->
 
 
 def keep_one_of_each(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """The rows of ``docs`` without near copies of another row: the smallest doc_id of each group stays."""
-    gone = groups_of_copies(docs, rule).where("doc_id <> component_id").select("doc_id")
-    return docs.join(batches.stored(gone, "dropped-copies"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without near copies of another row: the smallest doc_id of each group stays.
+
+    Of several rows with one doc_id one stays, as does one of several rows without a doc_id but
+    with equal texts.
+    """
+    gone = groups_of_copies(docs, rule).where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(batches.stored(gone, "dropped-copies"), "doc_id", "left_anti").select(docs.columns)
+    repeated = batches.stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # Only rows with a repeated id move; a null id equals no other in a join.
+    name = free_name(docs, "row_key")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.coalesce("text", F.lit("")), 256))
+    again = kept.join(repeated, "doc_id", "left_semi").unionByName(kept.where("doc_id is null"))
+    again = again.withColumn(name, key).dropDuplicates([name]).drop(name)
+    return kept.where("doc_id is not null").join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)

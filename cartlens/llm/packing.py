@@ -10,6 +10,7 @@ sent to the tasks grows with the number of documents.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,6 +137,53 @@ def complete_bins(counts: np.ndarray, effort: int = EFFORT) -> list[tuple[tuple[
     return best
 
 
+def best_fit(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Pieces in falling order, each in the bin with the least room that still takes it.
+
+    Bins with the same filling are handled together, so the work depends on the sizes alone.
+    """
+    capacity = len(counts) - 1
+    bins: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    rooms: list[int] = []  # sorted keys of ``bins``
+    for size in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[size])
+        while left:
+            at = bisect_left(rooms, size)
+            room = rooms[at] if at < len(rooms) else capacity
+            filling, times = bins[room].pop() if at < len(rooms) else ((), left)
+            if at < len(rooms) and not bins[room]:
+                del bins[room], rooms[at]
+            each = min(room // size, left)
+            used = min(times, left // each)
+            for taken, number in ((filling + (size,) * each, used), (filling, times - used)):
+                now = capacity - sum(taken)
+                if number and taken:
+                    if now not in bins:
+                        bins[now] = []
+                        insort(rooms, now)
+                    bins[now].append((taken, number))
+            left -= each * used
+    return [group for found in bins.values() for group in found]
+
+
+def fewest_bins(counts: np.ndarray, effort: int = EFFORT) -> list[tuple[tuple[int, ...], int]]:
+    """The best of three packings: best fit, best fit with its unfilled bins packed anew, and bin completion alone."""
+
+    def total(plan: list[tuple[tuple[int, ...], int]]) -> int:
+        return sum(times for _, times in plan)
+
+    capacity = len(counts) - 1
+    best = best_fit(counts)
+    goal = least_bins(counts) if counts.any() else 0
+    if total(best) > goal:
+        full = [(filling, times) for filling, times in best if sum(filling) == capacity]
+        left = counts.astype(np.int64).copy()
+        for filling, times in full:
+            np.subtract.at(left, list(filling), times)
+        best = min(best, full + complete_bins(left, effort), key=total)
+    return best if total(best) == goal else min(best, complete_bins(counts, effort), key=total)
+
+
 class Places:
     """Where the pieces of each length go: looked up by length and rank among equals."""
 
@@ -191,7 +239,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task int, nth long, ids binary"
-    found = batches.map_slices(docs.select("doc_id", "text"), make, schema)
+    found = batches.map_slices(docs.select("doc_id", "text"), make, schema, limit=1 << 20)
     return found if with_ids else found.drop("ids")
 
 
@@ -206,7 +254,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, effort: int = EFFORT) -> D
     counts = np.zeros(capacity + 1, np.int64)
     for row in runs.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most one row a length
         counts[row["length"]] = row["n"]
-    places = Places(complete_bins(counts, effort))
+    places = Places(fewest_bins(counts, effort))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = runs.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))

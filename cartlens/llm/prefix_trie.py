@@ -22,8 +22,8 @@ from cartlens.llm import batches
 
 #: So many arcs one task ranks together; they take about 200 MB.
 TOGETHER = 1_000_000
-#: Conversations with neighbouring ids, taken together when children or arcs are grouped.
-BLOCK = 1 << 16
+#: Width of the id ranges in which siblings are ordered, and of those whose arcs are first joined.
+BLOCK, NEAR = 1 << 16, 1 << 9
 
 _NODE = ["depth", "x", "y"]
 
@@ -164,7 +164,7 @@ def prefix_sums(arcs: DataFrame) -> DataFrame:
     one task, arcs join with their successors in pairs drawn at random, about a quarter in each
     round; every round is a written table.  The way back adds to each arc the sums of its run's head.
     """
-    near = arcs.repartition(F.floor(F.col("conv_id") / (BLOCK // 16)))
+    near = arcs.repartition(F.floor(F.col("conv_id") / NEAR))
     steps = [batches.stored(near.mapInArrow(_joined_runs, _STEP), "tour")]
     while (left := _runs(steps[-1])).count() > TOGETHER:
         steps.append(batches.stored(_pairs(left, len(steps)), "tour"))

@@ -1,9 +1,10 @@
 """Quality rules for documents: fixed text measures, then likeness to a trusted part of the corpus.
 
-The second rule compares how often a document's n-grams (here the last three letters of
-each word, signs included) occur in trusted documents and in the whole corpus.  Both are
-multinomials over hashed n-grams; the score is the mean log ratio per word, so that long
-and short documents share one threshold.  Everything runs in Spark's own functions.
+The second rule compares how often a document's n-grams occur in trusted documents and in the
+whole corpus.  There are three kinds of n-grams: words, pairs of neighbouring words and word
+endings.  Each kind has two multinomials over hashed n-grams; the score is the sum of log ratios
+per word, so that long and short documents share one threshold.  Everything runs in Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm import batches
 from cartlens.llm.expressions import let
 
 SPACE = r"[\x20\x09-\x0D]+"
-BUCKETS = 1 << 14
-#: Lowest mean log ratio that is kept: below, n-grams are on average over 1.6 times rarer in trusted text.
-THRESHOLD = -0.5
-#: At most so many trusted documents are used, those with the lowest hashes of their ids.
-TRUSTED = 200_000
+#: Hash values of each kind of n-gram.
+BUCKETS, KINDS = 1 << 14, 3
+#: Added to both counts of an n-gram, so that rare ones tell little.
+SMOOTHING = 5
+#: Lowest score that is kept.  Among labelled documents left out of the trusted side, good ones score
+#: above -0.5 and bad ones below -0.75.
+THRESHOLD = -0.65
 WINDOW = 5
 
 
@@ -51,8 +55,20 @@ def repeated_words(found: Column) -> Column:
 
 
 def buckets(found: Column) -> Column:
-    """Hashed n-grams: the last three characters of each word."""
-    return F.transform(found, lambda w: F.pmod(F.xxhash64(F.substring(w, -3, 3)), F.lit(BUCKETS)).cast("int"))
+    """Hashed n-grams of some words: each word, each with the one before, and its last three characters.
+
+    All pairs of equal words are one n-gram, as a word said twice tells more than which word it is.
+    """
+
+    def hashed(kind: int, *parts: Column) -> Column:
+        return (F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)) + kind * BUCKETS).cast("int")
+
+    def pair(word: Column, i: Column) -> Column:
+        before = F.get(found, i - 1)
+        return F.when(before == word, F.lit(BUCKETS)).otherwise(hashed(1, before, word))
+
+    ending = F.transform(found, lambda w: hashed(2, F.substring(w, -3, 3)))
+    return F.concat(F.transform(found, lambda w: hashed(0, w)), F.transform(found, pair), ending)
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> Column:
@@ -63,15 +79,15 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> Column:
     ratio is 0.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    trusted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-    grams = marked.select("trusted", F.explode(buckets(words(F.col("text")))).alias("bucket"))
+    trusted = batches.stored(trusted, "trusted-ids")  # a small file, which Spark broadcasts if it is one
+    marked = docs.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
+    grams = marked.select("trusted", F.explode(let(words(F.col("text")), buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect()
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    corpus, target = np.zeros((KINDS, BUCKETS)), np.zeros((KINDS, BUCKETS))
     for row in counts:  # at most one row a bucket
-        corpus[row["bucket"]], target[row["bucket"]] = row["n"], row["t"]
-    expected = corpus * (target.sum() / max(corpus.sum(), 1))
-    ratio = np.log((target + 1) / (expected + 1))  # rare n-grams stay near 0
+        corpus.flat[row["bucket"]], target.flat[row["bucket"]] = row["n"], row["t"]
+    expected = corpus * (target.sum(1) / np.maximum(corpus.sum(1), 1))[:, None]
+    ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING)).ravel()
     return F.split(F.lit(",".join(f"{r:.5g}" for r in ratio)), ",").cast("array<double>")
 
 

@@ -79,23 +79,28 @@ def records(page: int | None, url: str | None, payload: bytes, refers_to: int |
     return found
 
 
+_PAYLOAD = "cast(coalesce(html, '') as binary)"
+
+
 def first_copies(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of the pages whose payload an earlier page_id has as well."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    sized = pages.where("page_id is not null").select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n"))
+    """page_id, digest and refers_to of the payloads that an earlier page_id has as well."""
+    sized = pages.where("page_id is not null").select("page_id", F.expr(f"sha2({_PAYLOAD}, 256)").alias("digest"), F.expr(f"octet_length({_PAYLOAD})").alias("n"))
     sized = batches.stored(sized.where(F.col("n") >= SHARED_FROM).drop("n"), "page-digests")
     first = sized.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return batches.stored(sized.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to"), "page-copies")
+    copies = sized.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to")
+    return batches.stored(copies.distinct(), "page-copies")
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write a WARC record per row of ``pages`` (page_id, url, html); a null html is empty.
 
     Of equal payloads of at least 100 bytes the smallest page_id has the response, the
-    others revisit it.  Rows without a page_id always have a response of their own.
+    others revisit it.  Rows without a page_id always have a response of their own, and each of
+    several equal rows has its own record.
     """
     copies = first_copies(pages)
-    rows = pages.select("page_id", "url", "html").join(copies, "page_id", "left")
+    rows = pages.select("page_id", "url", "html", F.expr(f"sha2({_PAYLOAD}, 256)").alias("digest"))
+    rows = rows.join(copies, ["page_id", "digest"], "left")
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.llm import fingerprint, language, licences, near_copies, quality, warc
 
@@ -189,3 +190,54 @@ def test_large_blocks_are_cut_into_tiles_that_cover_all_pairs(spark):
     assert max(map(len, crossing)) < 200
     met = {(a, b) for tile in crossing for a in tile for b in tile}
     assert all((a[1], b[1]) in met for a in rows[900:1000] for b in rows[:1000])
+
+
+def test_junk_made_of_ordinary_words_is_dropped(spark):
+    rng = random.Random(9)
+    common = "the of and to in is that it was for on are as with they at be this from have".split()
+    rare = ["".join(rng.choice(["ba", "ko", "ti", "re", "mu"]) for _ in range(3)) + "ing" for _ in range(300)]
+
+    def good(n):
+        return " ".join(w for _ in range(n) for w in (rng.choice(common), rng.choice(rare)))
+
+    stuffed = ["cheap flights booking", "winning casino betting"]  # made up: ordinary endings, no common words
+    junk = [" ".join(rng.choice(stuffed) + " " + rng.choice(rare) for _ in range(60)) for _ in range(12)]
+    twice = [" ".join(f"{w} {w}" for w in good(40).split()) for _ in range(12)]
+    rows = [good(80) for _ in range(150)] + junk + twice
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 150, 2)], "doc_id long, quality int, toxic int")
+    assert {r["doc_id"] for r in quality.keep_good(docs, labels).collect()} == set(range(150))
+
+
+def test_language_stage_drops_texts_without_language_and_fills_gaps(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").withColumn("PREDICTED", F.lit(1))
+    odd = spark.createDataFrame([(-1, "½ ² 12", "en", 2), (-2, None, "en", 2)], "doc_id long, text string, lang string, PREDICTED int")
+    kept = language.keep_identified(docs.withColumn("lang", F.when(F.col("doc_id") > 20, F.col("lang"))).union(odd))
+    assert kept.columns == ["doc_id", "text", "lang", "PREDICTED"]
+    rows = {r["doc_id"]: r["lang"] for r in kept.collect()}
+    known = {r["doc_id"]: r["lang"] for r in docs.collect() if r["text"] and re.search("[a-z]", r["text"])}
+    assert min(rows) >= 0 and None not in rows.values() and len(rows) >= 0.99 * len(known)
+    assert language.identify(docs.limit(0)).count() == 0
+
+
+def test_repeated_pages_have_one_record_each(spark, scratch):
+    rows = [(1, "x" * 200), (2, "x" * 200), (2, "x" * 200), (3, "y" * 200), (3, "x" * 200), (None, "x" * 200)]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string")
+    path = os.path.join(scratch, "repeated")
+    warc.write_archives(pages, path)
+    found = sorted(((r["page_id"], r["refers_to"]) for r in warc.read_pages(spark, path).collect()), key=str)
+    assert found == sorted([(1, None), (2, 1), (2, 1), (3, None), (3, 1), (None, None)], key=str)
+    empty = os.path.join(scratch, "empty")
+    warc.write_archives(pages.limit(0), empty)
+    assert warc.read_pages(spark, empty).count() == 0
+
+
+def test_one_row_of_repeated_and_nameless_copies_stays(spark):
+    rng = random.Random(8)
+    a, b, c = prose(rng, 50), prose(rng, 50), prose(rng, 50)
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, c), (None, c), (None, None)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ROW_KEY int")
+    kept = near_copies.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(1, a), (3, b), (None, c), (None, None)], key=str)
+    assert near_copies.keep_one_of_each(docs.limit(0)).count() == 0

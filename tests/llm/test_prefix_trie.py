@@ -44,8 +44,8 @@ def test_nodes_match_a_direct_count(spark, monkeypatch, together):
             turns.append((conv, turn, rng.choice(["user", "user", "assistant"]), rng.choice(["hé", "yes", "no " * 50])))
     turns += [(7, None, None, None), (7, 1, "user", None), (7, 1, "user", None), (8, 0, "", ""), (8, 0, "user", "hé"), (9, 5, None, "x")]
     ids = {t[0] for t in turns} | {10, -3}  # two conversations without turns
-    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumnRenamed("conv_id", "CONV_ID")
-    found = prefix_trie.trie(rows.withColumnRenamed("CONV_ID", "conv_id"), spark.createDataFrame([(i,) for i in ids], "conv_id long"))
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = prefix_trie.trie(rows, spark.createDataFrame([(i,) for i in ids], "conv_id long"))
     got = [tuple(row) for row in found.collect()]
     assert len(got) == len(set(got)) and set(got) == direct(turns, ids)
 

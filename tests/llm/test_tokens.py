@@ -113,3 +113,26 @@ def test_totals_follow_inserts_revisions_and_deletions_once(spark, scratch):
     assert found == {("a", None, "v1", 1, 5), ("b", "en", "v1", 1, 12), ("a", "en", "v2", 1, 1)}
     with pytest.raises(ValueError):
         store.commit(5, counts([]))
+
+
+def test_packing_never_needs_more_than_best_fit():
+    rng = np.random.default_rng(3)
+    sizes = np.concatenate([rng.integers(1, 512, 3000), np.full(500, 512), rng.integers(200, 330, 900)])
+    for times in (1, 5, 50):
+        counts = np.bincount(sizes, minlength=513) * times
+        room = np.zeros(0, int)  # best fit, piece by piece
+        if times == 1:
+            for size in np.repeat(np.arange(513), counts)[::-1].tolist():
+                fits = np.flatnonzero(room >= size)
+                if not len(fits):
+                    room, fits = np.append(room, 512), [len(room)]
+                room[fits[np.argmin(room[fits])]] -= size
+            assert sum(n for _, n in packing.best_fit(counts)) == len(room)
+        plan = packing.fewest_bins(counts)
+        used = sum(n for _, n in plan)
+        assert packing.least_bins(counts) <= used <= sum(n for _, n in packing.best_fit(counts))
+        packed = np.zeros(513, int)
+        for filling, n in plan:
+            assert sum(filling) <= 512
+            np.add.at(packed, list(filling), n)
+        assert (packed == counts).all()
