@@ -14,9 +14,22 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cartlens.operators import activity, approx, catalogue, prepare, profiling, quality, sales, sessions, shoppers
-from cartlens.plans import pipelines, reports
-from cartlens.runtime import new_work_dir, use_utc
+from cartlens.operators import (
+    activity,
+    approx,
+    breakdowns,
+    catalogue,
+    history,
+    journeys,
+    prepare,
+    profiling,
+    quality,
+    sales,
+    sessions,
+    shoppers,
+)
+from cartlens.plans import pipelines, refresh, reports
+from cartlens.runtime import ensure_checkpoint_dir, new_work_dir, use_utc
 from cartlens.schema import EVENT_SCHEMA
 from cartlens.sources import csv_lines, files
 
@@ -384,3 +397,47 @@ def read_csv_with_schema(spark: SparkSession, root: str) -> DataFrame:
     """Four columns of the raw event files, with texts as written."""
     schema = T.StructType.fromDDL("event_time string, product_id string, price string, user_id bigint")
     return csv_lines.read_lines_with_schema(event_lines(spark, root), schema)
+
+
+# --- paths to purchase, baskets and breakdowns -----------------------------------
+
+
+def refresh_reports_on_delivery(spark: SparkSession, root: str, deliveries: int = 2) -> DataFrame:
+    """The raw event files in ``deliveries`` about equal deliveries, with the reports rewritten after each."""
+    lines = event_lines(spark, root)
+    each = -(-lines.select("file_name").distinct().count() // deliveries)
+    folder = new_work_dir(spark, "deliveries")
+    return refresh.refresh_reports_on_delivery(lines, f"{folder}/table", f"{folder}/reports", max(each, 1))
+
+
+def events_with_category_of_the_time(spark: SparkSession, root: str) -> DataFrame:
+    return history.events_with_category_of_the_time(*split_tables(spark, root), shop_events(spark, root))
+
+
+def purchase_touchpoints(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.purchase_touchpoints(shop_events(spark, root))
+
+
+def baskets_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.baskets_bought_together(shop_events(spark, root))
+
+
+def common_paths_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.common_paths_to_purchase(shop_events(spark, root))
+
+
+def time_to_next_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.time_to_next_purchase(shop_events(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.sales_cube(shop_events(spark, root))
+
+
+def unusual_sales_days(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.unusual_sales_days(shop_events(spark, root))
+
+
+def product_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return journeys.product_transition_rank(shop_events(spark, root))

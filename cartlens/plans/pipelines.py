@@ -174,7 +174,7 @@ def split_layout_reports(facts: DataFrame, products: DataFrame, dest: str, show:
 _LOADED_SCHEMA = "file_name string, batch_id bigint"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """A Parquet table, or an empty one of ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -201,11 +201,26 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> D
     return left.join(right, cond, "left_anti")
 
 
-def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stored_events(spark: SparkSession, table: str) -> DataFrame:
+    """The cleaned events at ``table``, with the ``event_date`` they are partitioned by."""
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+    return read_or_empty(spark, _join(table, "events"), schema)
+
+
+def new_files(lines: DataFrame, table: str) -> DataFrame:
+    """Names of the files in ``lines`` that the load log of ``table`` lacks."""
+    loaded = read_or_empty(lines.sparkSession, _join(table, "loaded_files"), _LOADED_SCHEMA)
+    return lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
+
+
+def load_new_event_files(
+    lines: DataFrame, table: str, files_per_batch: int | None = None, most_batches: int | None = None
+) -> DataFrame:
     """Add landed event files to the cleaned event table at ``table``, each file once.
 
     Files not yet in the table's load log are taken in file-name order,
-    ``files_per_batch`` at a time (all of them in one batch by default).  A batch's valid rows get their labels
+    ``files_per_batch`` at a time (all of them in one batch by default), until none or
+    ``most_batches`` are done.  A batch's valid rows get their labels
     filled, repeats inside the batch are dropped and rows already stored are
     left out; they are appended to ``<table>/events`` (partitioned by event
     date), rejected lines to ``<table>/quarantine``, and the files to the load
@@ -219,15 +234,16 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         _join(table, "quarantine"),
         _join(table, "loaded_files"),
     )
-    stored_schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
-    while True:
-        loaded = _read_or_empty(spark, log_path, _LOADED_SCHEMA)
+    done = 0
+    while most_batches is None or done < most_batches:
+        done += 1
+        loaded = read_or_empty(spark, log_path, _LOADED_SCHEMA)
         batch_id = (loaded.agg(F.max("batch_id")).first()[0] or 0) + 1
-        new_files = lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
+        waiting = new_files(lines, table)
         if files_per_batch:
-            new_files = new_files.orderBy("file_name").limit(files_per_batch)
+            waiting = waiting.orderBy("file_name").limit(files_per_batch)
         names_path = _join(table, "batch_files", f"batch_id={batch_id}")
-        new_files.write.mode("overwrite").parquet(names_path)
+        waiting.write.mode("overwrite").parquet(names_path)
         names = spark.read.schema("file_name string").parquet(names_path)
         if names.isEmpty():
             break
@@ -238,7 +254,7 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         fresh = drop_duplicate_events(fill_missing_labels(events.select(*EVENT_COLUMNS))).withColumn(
             "event_date", F.to_date("event_time")
         )
-        stored = only_dates_of(_read_or_empty(spark, events_path, stored_schema), fresh)
+        stored = only_dates_of(stored_events(spark, table), fresh)
         new_rows = _null_safe_anti(fresh, stored, [*EVENT_COLUMNS, "event_date"])
         # Rebalancing by date gives few files per date; adaptive execution splits
         # a date that holds a large share of the batch over several tasks.
@@ -247,7 +263,7 @@ def load_new_event_files(lines: DataFrame, table: str, files_per_batch: int | No
         parsed.unpersist()
         names.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
         log.info("loaded batch %d", batch_id)
-    return _read_or_empty(spark, events_path, stored_schema).select(*EVENT_COLUMNS)
+    return stored_events(spark, table).select(*EVENT_COLUMNS)
 
 
 # --- product dimension kept up to date from event batches ---------------------
@@ -303,7 +319,7 @@ class ProductDimension:
         self.path = path.rstrip("/")
 
     def _commits(self) -> DataFrame:
-        return _read_or_empty(self.spark, f"{self.path}/_commits", _COMMIT_SCHEMA)
+        return read_or_empty(self.spark, f"{self.path}/_commits", _COMMIT_SCHEMA)
 
     def _head(self) -> tuple[int, int]:
         row = self._commits().agg(F.max("version"), F.max("batch_id")).first()

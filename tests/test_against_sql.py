@@ -7,7 +7,19 @@ import math
 import duckdb
 import pytest
 
-from cartlens.operators import activity, catalogue, prepare, profiling, quality, sales, sessions, shoppers
+from cartlens.operators import (
+    activity,
+    breakdowns,
+    catalogue,
+    history,
+    journeys,
+    prepare,
+    profiling,
+    quality,
+    sales,
+    sessions,
+    shoppers,
+)
 from cartlens.plans import jobs, reports
 
 CASES = {
@@ -59,6 +71,11 @@ CASES = {
     "price_change_impact": (jobs.price_change_impact, catalogue.PRICE_CHANGE_IMPACT_SQL),
     "catalog_reconciliation": (jobs.catalog_reconciliation, catalogue.CATALOG_RECONCILIATION_SQL),
     "monthly_sales_side_by_side": (jobs.monthly_sales_side_by_side, catalogue.MONTHLY_SALES_SIDE_BY_SIDE_SQL),
+    "events_with_category_of_the_time": (jobs.events_with_category_of_the_time, history.EVENTS_WITH_CATEGORY_OF_THE_TIME_SQL),
+    "purchase_touchpoints": (jobs.purchase_touchpoints, journeys.PURCHASE_TOUCHPOINTS_SQL),
+    "time_to_next_purchase": (jobs.time_to_next_purchase, journeys.TIME_TO_NEXT_PURCHASE_SQL),
+    "sales_cube": (jobs.sales_cube, breakdowns.SALES_CUBE_SQL),
+    "unusual_sales_days": (jobs.unusual_sales_days, breakdowns.UNUSUAL_SALES_DAYS_SQL),
 }
 
 TABLES = ("shop_events", "event_facts", "product_catalog")
