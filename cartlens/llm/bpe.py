@@ -21,6 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from cartlens.llm import batches
+
 ID = np.dtype("<u4")
 CACHED, CACHED_PIECES = 700_000, 200_000
 _WHITE = b"\t\n\x0b\x0c\r "
@@ -239,7 +241,11 @@ def forced_cut_encoder(path: str) -> ForcedCutEncoder:
     return ForcedCutEncoder(path)
 
 
-_word_encoder = functools.lru_cache(maxsize=4)(WordEncoder)
+@functools.lru_cache(maxsize=4)
+def _word_encoder(path: str) -> WordEncoder:
+    encoder = WordEncoder(path)
+    batches.give_back()  # what reading the file took
+    return encoder
 
 
 def word_encoder(path: str) -> WordEncoder:

@@ -41,6 +41,8 @@ def _contract(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
     if held:
         yield out()
+        held = []
+    batches.give_back()
 
 
 def components(links: DataFrame) -> DataFrame:
