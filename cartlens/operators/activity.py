@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.checksql import UTC_EVENTS
@@ -142,13 +142,14 @@ def brand_share(ev: DataFrame, n: int = 5) -> DataFrame:
     Null and ``unknown`` brands are not ranked but stay in the denominator.
     """
     per_brand = ev.groupBy("brand").agg(F.count(F.lit(1)).alias("interactions"))
-    # One aggregate feeds both the ranking and, as a scalar, the total.
-    total = per_brand.agg(F.sum("interactions")).scalar()
+    # The total is a window over one row a brand, so the events are read once and filtered afterwards.
+    per_brand = per_brand.withColumn("total", F.sum("interactions").over(Window.partitionBy()))
+    share = half_up_ratio(F.col("interactions"), F.col("total"), 2, scale=100)
     return (
         per_brand.where(F.col("brand").isNotNull() & (F.col("brand") != F.lit(UNKNOWN_BRAND)))
         .orderBy(F.col("interactions").desc(), F.col("brand").asc())
         .limit(n)
-        .select("brand", "interactions", half_up_ratio(F.col("interactions"), total, 2, scale=100).alias("percentage"))
+        .select("brand", "interactions", share.alias("percentage"))
     )
 
 

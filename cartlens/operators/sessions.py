@@ -7,7 +7,7 @@ instance - costs no more than a short one in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.checksql import UTC_EVENTS
@@ -62,19 +62,21 @@ def duration_histogram(sessions: DataFrame, bins: int = 10) -> DataFrame:
     ``sessions`` has ``session_duration_seconds`` and ``session_type``.  The width
     is the longest duration integer-divided by ``bins`` (at least 1 second); a
     band starts at ``d - d % width``, so the longest session may open an extra
-    band.  Empty bands have no row.
+    band.  Empty bands have no row.  Sessions are counted by duration first, so they are
+    computed once and the longest duration is found among the few distinct ones.
     """
-    timed = sessions.where(F.col("session_duration_seconds").isNotNull())
-    longest = timed.agg(F.max("session_duration_seconds")).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"), F.floor(longest / F.lit(bins)).cast("bigint"))
-    d = F.col("session_duration_seconds")
-    banded = timed.select((d - F.pmod(d, width)).alias("range_start_seconds"), width.alias("width"), "session_type")
-    s = F.col("session_type")
-    counts = banded.groupBy("range_start_seconds", "width").agg(
+    d, s = F.col("session_duration_seconds"), F.col("session_type")
+    per_duration = sessions.where(d.isNotNull()).groupBy("session_duration_seconds").agg(
         F.count_if(s == SESSION_PURCHASE).alias("purchase"),
         F.count_if(s == SESSION_CART).alias("cart_view_only"),
         F.count_if(s == SESSION_VIEW).alias("view_only"),
     )
+    longest = F.max("session_duration_seconds").over(Window.partitionBy())
+    width = F.greatest(F.lit(1).cast("bigint"), F.floor(longest / F.lit(bins)).cast("bigint"))
+    outcomes = ["purchase", "cart_view_only", "view_only"]
+    banded = per_duration.select("session_duration_seconds", width.alias("width"), *outcomes)
+    start = (d - F.pmod(d, F.col("width"))).alias("range_start_seconds")
+    counts = banded.groupBy(start, "width").agg(*[F.sum(c).alias(c) for c in outcomes])
     start = F.col("range_start_seconds")
     # Minutes rounded half-up to a whole number: floor((seconds + 30) / 60).
     lo = F.floor((start + F.lit(30)) / F.lit(60)).cast("bigint")
