@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.checksql import UTC_EVENTS
@@ -112,37 +112,37 @@ def pseudonymise(ev: DataFrame, secret: bytes) -> DataFrame:
     return ev.select(*kept, pseudonym("user:", "user_id").alias("user_pseudonym"), pseudonym("session:", "user_session").alias("session_pseudonym"))
 
 
+#: Characters of a session id by which events are counted before a month is cut.
+SESSION_PREFIX = 4
+
+
 def monthly_extract(ev: DataFrame, n: int = 3000) -> DataFrame:
     """The first ``n`` events of each ``yyyy-MM`` month in session order, with positions.
 
     Rows are ordered by session, then by the other eight columns, all ascending
-    with nulls first; repeated rows count separately.  Spark keeps a partial
-    top-``n`` per month in every task before the shuffle, so only ``n`` rows per
-    month and task cross the network.
+    with nulls first; repeated rows count separately.
+
+    Events are first counted by month and the beginning of their session id, in all
+    tasks.  These counts tell which beginnings can hold the first ``n`` events, and
+    only their events are shuffled and put in order.
     """
-    spark = ev.sparkSession
-    _raise_group_limit(spark, n)
-    order = [F.col("user_session").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in EVENT_COLUMNS if c != "user_session"
-    ]
-    w = Window.partitionBy("month").orderBy(*order)
+    # A prefix never sorts after a longer id that a later one starts; a missing session shares the empty prefix.
+    start = F.coalesce(F.substring("user_session", 1, SESSION_PREFIX), F.lit(""))
+    rows = ev.where(F.col("event_time").isNotNull()).withColumns({"month": month_key(F.col("event_time")), "session_start": start})
+    counts = rows.groupBy("month", "session_start").agg(F.count(F.lit(1)).alias("events"))
+    earlier = Window.partitionBy("month").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
+    leading = counts.withColumn("earlier", F.coalesce(F.sum("events").over(earlier), F.lit(0))).where(F.col("earlier") < n)
+    # At most n beginnings a month are left, whatever the size of the log.
+    rows = rows.join(F.broadcast(leading.select("month", "session_start")), ["month", "session_start"], "left_semi")
+    order = ["user_session", *[c for c in EVENT_COLUMNS if c != "user_session"]]
+    w = Window.partitionBy("month").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return (
-        ev.where(F.col("event_time").isNotNull())
-        .withColumn("month", month_key(F.col("event_time")))
-        .withColumn("position", F.row_number().over(w))
+        rows.withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= n)
         .select("month", F.col("position").cast("int"), *EVENT_COLUMNS)
     )
 
 
-def _raise_group_limit(spark: SparkSession, n: int) -> None:
-    """Let Spark's per-task top-k for window ranks handle limits up to ``n``."""
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    current = int(spark.conf.get(key, "1000"))
-    if current >= 0 and n > current:
-        spark.conf.set(key, str(n))
-
-
 def split_events(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The split layout: narrow event facts and the distinct product rows.
 

@@ -58,10 +58,13 @@ def test_scans_read_only_the_needed_columns(ev):
     assert "ReadSchema: struct<event_time:timestamp,event_type:string,user_session:string>" in text
 
 
-def test_top_n_per_month_is_limited_before_the_shuffle(ev):
+def test_a_month_is_cut_before_its_events_are_shuffled(spark, ev):
+    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(setting, None)
     text = plan_text(prepare.monthly_extract(ev, n=3000))
-    assert text.count("WindowGroupLimit") == 2
-    assert text.index("WindowGroupLimit") < text.rindex("Exchange") or "Partial" in text
+    # Top-down: the numbering, the shuffle that feeds it, and below that shuffle the join that drops later sessions.
+    assert text.index("Window") < text.index("Exchange") < text.index("BroadcastHashJoin") and "LeftSemi" in text
+    assert spark.conf.get(setting, None) == before
 
 
 def test_report_windows_run_over_aggregates(ev):
