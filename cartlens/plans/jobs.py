@@ -19,6 +19,7 @@ from cartlens.operators import (
     approx,
     breakdowns,
     catalogue,
+    forecast,
     history,
     journeys,
     prepare,
@@ -27,6 +28,7 @@ from cartlens.operators import (
     sales,
     sessions,
     shoppers,
+    suggestions,
 )
 from cartlens.plans import pipelines, refresh, reports
 from cartlens.runtime import ensure_checkpoint_dir, new_work_dir, use_utc
@@ -441,3 +443,33 @@ def unusual_sales_days(spark: SparkSession, root: str) -> DataFrame:
 def product_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return journeys.product_transition_rank(shop_events(spark, root))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.revenue_change_drivers(shop_events(spark, root))
+
+
+def undersold_products(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.undersold_products(shop_events(spark, root))
+
+
+# --- what comes next ---------------------------------------------------------------
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Rows written as Parquet, in place of an earlier run's, and read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def product_suggestions(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Suggestions from all months but the latest, which is left to judge them by; written to ``dest`` or a new folder."""
+    ensure_checkpoint_dir(spark)
+    found = suggestions.product_suggestions(suggestions.before_latest_month(shop_events(spark, root)))
+    return _stored(found, dest or new_work_dir(spark, "suggestions"))
+
+
+def sales_forecast(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The forecast for the last four weeks beside what they brought; written to ``dest`` or a new folder."""
+    ensure_checkpoint_dir(spark)
+    return _stored(forecast.sales_forecast(shop_events(spark, root)), dest or new_work_dir(spark, "forecast"))

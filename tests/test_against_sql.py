@@ -72,6 +72,8 @@ CASES = {
     "catalog_reconciliation": (jobs.catalog_reconciliation, catalogue.CATALOG_RECONCILIATION_SQL),
     "monthly_sales_side_by_side": (jobs.monthly_sales_side_by_side, catalogue.MONTHLY_SALES_SIDE_BY_SIDE_SQL),
     "events_with_category_of_the_time": (jobs.events_with_category_of_the_time, history.EVENTS_WITH_CATEGORY_OF_THE_TIME_SQL),
+    "revenue_change_drivers": (jobs.revenue_change_drivers, breakdowns.REVENUE_CHANGE_DRIVERS_SQL),
+    "undersold_products": (jobs.undersold_products, breakdowns.UNDERSOLD_PRODUCTS_SQL),
     "purchase_touchpoints": (jobs.purchase_touchpoints, journeys.PURCHASE_TOUCHPOINTS_SQL),
     "time_to_next_purchase": (jobs.time_to_next_purchase, journeys.TIME_TO_NEXT_PURCHASE_SQL),
     "sales_cube": (jobs.sales_cube, breakdowns.SALES_CUBE_SQL),
