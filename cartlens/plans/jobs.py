@@ -12,6 +12,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.operators import (
@@ -30,7 +31,7 @@ from cartlens.operators import (
     shoppers,
     suggestions,
 )
-from cartlens.plans import pipelines, refresh, reports
+from cartlens.plans import erasure, pipelines, refresh, reports
 from cartlens.runtime import ensure_checkpoint_dir, new_work_dir, use_utc
 from cartlens.schema import EVENT_SCHEMA
 from cartlens.sources import csv_lines, files
@@ -473,3 +474,20 @@ def sales_forecast(spark: SparkSession, root: str, dest: str | None = None) -> D
     """The forecast for the last four weeks beside what they brought; written to ``dest`` or a new folder."""
     ensure_checkpoint_dir(spark)
     return _stored(forecast.sales_forecast(shop_events(spark, root)), dest or new_work_dir(spark, "forecast"))
+
+
+# --- requests by users --------------------------------------------------------------
+
+
+def erase_user_data(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
+    """Store the events as a table, erase ``users`` from it and write the eight reports from what is left.
+
+    Without a list of requests every user whose id is divisible by 100 is erased.
+    """
+    ev = shop_events(spark, root)
+    users = ev.select("user_id").where(F.col("user_id") % 100 == 0) if users is None else users
+    folder = new_work_dir(spark, "erasure")
+    erasure.store_events(ev, f"{folder}/table")
+    found = erasure.erase_users(spark, f"{folder}/table", users)
+    reports.run_insight_reports(spark, erasure.stored_events(spark, f"{folder}/table").drop("month"), f"{folder}/reports", show=False)
+    return found

@@ -20,7 +20,7 @@ from cartlens.operators import (
     sessions,
     shoppers,
 )
-from cartlens.plans import jobs, reports
+from cartlens.plans import erasure, jobs, reports
 
 CASES = {
     "top_categories": (jobs.top_categories, sales.TOP_CATEGORIES_SQL),
@@ -72,6 +72,7 @@ CASES = {
     "catalog_reconciliation": (jobs.catalog_reconciliation, catalogue.CATALOG_RECONCILIATION_SQL),
     "monthly_sales_side_by_side": (jobs.monthly_sales_side_by_side, catalogue.MONTHLY_SALES_SIDE_BY_SIDE_SQL),
     "events_with_category_of_the_time": (jobs.events_with_category_of_the_time, history.EVENTS_WITH_CATEGORY_OF_THE_TIME_SQL),
+    "erase_user_data": (jobs.erase_user_data, erasure.ERASED_USERS_SQL),
     "revenue_change_drivers": (jobs.revenue_change_drivers, breakdowns.REVENUE_CHANGE_DRIVERS_SQL),
     "undersold_products": (jobs.undersold_products, breakdowns.UNDERSOLD_PRODUCTS_SQL),
     "purchase_touchpoints": (jobs.purchase_touchpoints, journeys.PURCHASE_TOUCHPOINTS_SQL),
