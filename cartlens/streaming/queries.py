@@ -174,20 +174,29 @@ def read_session_outcomes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --- deduplication ------------------------------------------------------------
 
 
-def append_new(table: EpochTable, rows: DataFrame, epoch_id: int) -> None:
-    """Append the distinct event rows that no earlier epoch stored.
+def unseen_events(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The distinct event rows that aren't in ``stored``, with their ``event_date``.
 
-    The table is partitioned by event date, so only the days of ``rows`` are read back.
+    ``stored`` is partitioned by event date, so only the days of ``rows`` are read from it.  New and
+    stored rows are shuffled once, by ranges of days and of a hash of the row: equal rows meet, a
+    task gets few days, and a busy day is spread over several tasks.
     """
     day = F.coalesce(F.to_date("event_time"), F.lit("1970-01-01").cast("date"))  # rows without a time go to one day
-    fresh = rows.select(*EVENT_COLUMNS).distinct().withColumn("event_date", day)
-    stored = table.read(rows.sparkSession, before=epoch_id)
+    columns = [*EVENT_COLUMNS, "event_date"]
+    found = rows.select(*EVENT_COLUMNS, day.alias("event_date"), F.lit(False).alias("known"))
     if stored is not None:
-        dates = fresh.select("event_date").distinct()
+        dates = found.select("event_date").distinct()
         stored = stored.join(F.broadcast(dates), "event_date", "left_semi")
-        cond = [fresh[c].eqNullSafe(stored[c]) for c in EVENT_COLUMNS]
-        fresh = fresh.join(stored.select(*EVENT_COLUMNS), cond, "left_anti")
-    table.write(fresh, epoch_id, partition_by="event_date")
+        found = found.unionByName(stored.select(*columns, F.lit(True).alias("known")))
+    found = found.withColumn("place", F.xxhash64(*EVENT_COLUMNS)).repartitionByRange("event_date", "place")
+    fresh = found.groupBy(*columns, "place").agg(F.max("known").alias("known")).where(~F.col("known"))
+    return fresh.select(*columns)
+
+
+def append_new(table: EpochTable, rows: DataFrame, epoch_id: int) -> None:
+    """Append the distinct event rows that no earlier epoch stored."""
+    stored = table.read(rows.sparkSession, before=epoch_id)
+    table.write(unseen_events(rows, stored), epoch_id, partition_by="event_date")
 
 
 def _stored_events(spark: SparkSession, table: EpochTable) -> DataFrame:

@@ -82,9 +82,10 @@ class EpochTable:
         self.path = path.rstrip("/")
 
     def write(self, batch: DataFrame, epoch_id: int, partition_by: str | None = None) -> None:
+        """Write an epoch's rows; with ``partition_by``, each task should hold few of its values."""
         writer = batch.write.mode("overwrite")
         if partition_by:
-            writer = batch.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+            writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.path}/epoch={epoch_id}")
 
     def read(self, spark: SparkSession, schema=None, before: int | None = None) -> DataFrame | None:

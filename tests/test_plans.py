@@ -4,6 +4,7 @@ import pytest
 
 from cartlens.operators import activity, approx, prepare, sales, sessions
 from cartlens.plans import jobs
+from cartlens.streaming import queries
 
 
 def plan_text(df):
@@ -71,3 +72,7 @@ def test_report_windows_run_over_aggregates(ev):
     text = plan_text(sales.top_categories(ev))
     # The only windows sit above the aggregation: the scan feeds an aggregate first.
     assert text.rindex("HashAggregate") > text.rindex("Window")
+
+
+def test_new_events_are_shuffled_once(ev):
+    assert plan_text(queries.unseen_events(ev, None)).count("Exchange") == 1
