@@ -74,5 +74,17 @@ def test_report_windows_run_over_aggregates(ev):
     assert text.rindex("HashAggregate") > text.rindex("Window")
 
 
+REPEATS = {
+    "drop_duplicate_events": prepare.drop_duplicate_events,
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPEATS))
+def test_whole_rows_are_not_combined_before_they_are_shuffled(ev, name):
+    text = plan_text(REPEATS[name](ev))
+    below = text[text.rindex("REPARTITION_BY_COL") :]
+    assert "Aggregate" not in below[: below.index("Scan")]
+
+
 def test_new_events_are_shuffled_once(ev):
     assert plan_text(queries.unseen_events(ev, None)).count("Exchange") == 1
