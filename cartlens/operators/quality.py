@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from cartlens.checksql import UTC_EVENTS
 
+from cartlens.operators.prepare import equal_rows_together
 from cartlens.schema import EVENT_COLUMNS
 
 
 def duplicate_event_audit(ev: DataFrame) -> DataFrame:
     """Every event row that occurs more than once, with its number of copies.
 
-    Rows are equal when all nine columns are equal, nulls included.  The count is
-    combined map-side, so one row sent a million times costs one shuffle record
-    per task.
+    Rows are equal when all nine columns are equal, nulls included.
     """
     return (
-        ev.groupBy(*EVENT_COLUMNS)
+        equal_rows_together(ev.select(*EVENT_COLUMNS))
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
