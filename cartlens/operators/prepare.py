@@ -51,9 +51,9 @@ def sample_events(ev: DataFrame, fraction: float = 0.1, seed: int | None = None)
 
     With a seed, the decision for a copy is a hash of the seed, the row's values
     and the copy's number among equal rows, so the sample is the same however
-    the input is partitioned.  Equal rows are first counted (combined
-    map-side) and then expanded again in bounded chunks, so a heavily repeated
-    row is spread over many tasks.
+    the input is partitioned.  Equal rows are first counted and then expanded
+    again in bounded chunks, so a heavily repeated row is spread over many tasks.
+    Rows that occur once are decided before that, and only kept ones move on.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
@@ -63,8 +63,9 @@ def sample_events(ev: DataFrame, fraction: float = 0.1, seed: int | None = None)
         return ev.select(*EVENT_COLUMNS).sample(withReplacement=False, fraction=fraction)
     s = int(seed)
     cols = [F.col(c) for c in EVENT_COLUMNS]
-    counted = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    chunks = counted.withColumn(
+    counted = equal_rows_together(ev.select(*EVENT_COLUMNS)).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    first_kept = unit_hash(s, *cols, F.lit(0).cast("bigint")) < F.lit(float(fraction))
+    chunks = counted.where((F.col("copies") > 1) | first_kept).withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("copies") - 1) / F.lit(_COPY_CHUNK))))
     ).repartition(F.xxhash64(F.lit(s), *cols, F.col("chunk")))
     first = F.col("chunk") * F.lit(_COPY_CHUNK)
