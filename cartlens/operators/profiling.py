@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.operators.prepare import equal_rows_together
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 _FIXED_WIDTH = {
     T.BooleanType: 1,
@@ -55,7 +57,7 @@ def profile_overview(df: DataFrame) -> DataFrame:
     numeric = sum(1 for f in fields if is_numeric(f.dataType))
     missing = sum((F.count_if(_missing(f)) for f in fields), F.lit(0).cast("bigint"))
     size = sum((F.sum(_cell_bytes(f)) for f in fields), F.lit(0).cast("bigint"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = equal_rows_together(df).distinct().agg(F.count(F.lit(1))).scalar()
     main = df.agg(F.count(F.lit(1)).alias("rows"), missing.alias("missing_cells"), size.alias("size_bytes"))
     return main.select(
         F.col("rows").cast("bigint"),

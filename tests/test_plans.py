@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartlens.operators import activity, approx, prepare, quality, sales, sessions
+from cartlens.operators import activity, approx, prepare, profiling, quality, sales, sessions
 from cartlens.plans import jobs
 from cartlens.streaming import queries
 
@@ -77,6 +77,7 @@ def test_report_windows_run_over_aggregates(ev):
 REPEATS = {
     "drop_duplicate_events": prepare.drop_duplicate_events,
     "duplicate_event_audit": quality.duplicate_event_audit,
+    "profile_overview": profiling.profile_overview,
     "sample_events": lambda e: prepare.sample_events(e, 0.1, seed=1),
 }
 
