@@ -37,6 +37,14 @@ def test_quality_measures_match_a_direct_count(spark):
     assert quality.judge(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_trusted_ids_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    counts = quality.gram_counts(docs, labels)
+    assert "Broadcast" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.agg(F.sum("n"), F.sum("t")).first()[:] == (12, 6)
+
+
 def test_junk_unlike_the_trusted_documents_is_dropped(spark):
     rng = random.Random(4)
     good = [(i, prose(rng, 60)) for i in range(40)]
