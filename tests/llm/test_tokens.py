@@ -25,6 +25,15 @@ def test_fragments_give_the_ids_of_the_whole_text(encoder):
     assert encoder.encode(texts) == encoder.library(texts)
 
 
+@pytest.mark.parametrize("make, path", [(bpe.WordEncoder, WORD), (bpe.ForcedCutEncoder, BYTE)])
+def test_a_fragment_is_encoded_once_whatever_word_it_is_in(make, path):
+    encoder = make(path)
+    words = ["apple", "river", "stone", "cloud", "table", "green", "quick", "north", "paper", "light"]
+    texts = [" ".join(word + sign for word in words) for sign in ",.;:!?)]}%"]
+    assert encoder.encode(texts) == encoder.library(texts)
+    assert len(encoder.known) <= 40  # of 100 different words
+
+
 def test_encoding_and_decoding_round_trip(spark):
     docs = documents(spark, ODD)
     texts = encoding.decoded(encoding.encoded(docs, BYTE), BYTE).collect()
