@@ -182,6 +182,13 @@ def test_tree_finds_all_sets_that_may_be_similar(rule):
         assert set(tree.near(point, alive)) == set(np.flatnonzero(rule.linked(overlap, sizes, size)))
 
 
+def test_counts_shuffled_with_each_block_are_small(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, prose(rng, 300)) for i in range(20)], "doc_id long, text string")
+    rows = near_copies._classes(docs, near_copies.Rule()).collect()
+    assert len(rows) == 20 and all(len(r["counts"]) < near_copies.COORDINATES for r in rows)
+
+
 def test_large_blocks_are_cut_into_tiles_that_cover_all_pairs(spark):
     rows = [(1, i * 7919, b"", 0 if i < 900 else i) for i in range(1000)] + [(2, i, b"", 0) for i in range(50)]
     placed = spark.createDataFrame(rows, "block long, class long, counts binary, root long")
