@@ -30,12 +30,13 @@ def erase_users(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
 
     Only months that hold such events are rewritten.  What stays of them is written beside the table
     first and then put in place, so a run that stopped is completed by the next one, and no copy of an
-    erased row is left.  Returns, for each month the table held, ``users_erased``, ``rows_erased`` and
+    erased row is left.  Each month is written by itself: writing several at once would make every task
+    sort its rows by month.  Returns, for each month the table held, ``users_erased``, ``rows_erased`` and
     ``rows_left``; a run that completes an earlier one counts only what that one had not prepared.
     """
     complete_erasure(spark, table)
     stored = stored_events(spark, table)
-    asked = users.select("user_id").where("user_id is not null").distinct()
+    asked = users.select("user_id").where("user_id is not null").distinct().persist()  # ids only
     found = stored.select("month", "user_id").join(asked.withColumn("asked", F.lit(True)), "user_id", "left")
     # Rows are added up for each user first, which spreads a busy account and a busy month over tasks.
     found = found.groupBy("month", "user_id", "asked").agg(F.count("*").alias("n")).groupBy("month").agg(
@@ -46,8 +47,11 @@ def erase_users(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
     found.write.mode("overwrite").parquet(f"{table}/erasure/counts")
     found = spark.read.schema(found.schema).parquet(f"{table}/erasure/counts")
     months = found.where("rows_erased > 0").select("month")
-    kept = stored.join(F.broadcast(months), "month", "left_semi").join(asked, "user_id", "left_anti")  # one row a month
-    kept.select(*_STORED.names).write.mode("overwrite").partitionBy("month").parquet(f"{table}/erasure/kept")
+    _clear_kept(spark, table)  # a stopped run may have left other months there
+    for month in [r["month"] for r in months.collect()]:
+        kept = stored.where(F.col("month") == month).join(asked, "user_id", "left_anti")
+        kept.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/erasure/kept/month={month}")
+    asked.unpersist()
     months.write.mode("overwrite").parquet(f"{table}/erasure/ready")
     complete_erasure(spark, table)
     return found
@@ -62,6 +66,11 @@ def complete_erasure(spark: SparkSession, table: str) -> None:
     for month in ready:  # calendar months; one without rows left is overwritten too
         kept.where(F.col("month") == month).drop("month").write.mode("overwrite").parquet(f"{table}/events/month={month}")
     spark.createDataFrame([], "month string").write.mode("overwrite").parquet(f"{table}/erasure/ready")
+    _clear_kept(spark, table)
+
+
+def _clear_kept(spark: SparkSession, table: str) -> None:
+    """Put an empty table in place of the prepared months."""
     spark.createDataFrame([], _STORED).write.mode("overwrite").parquet(f"{table}/erasure/kept")
 
 

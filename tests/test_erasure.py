@@ -1,6 +1,7 @@
 """Erased users leave no rows behind, everybody else's stay, and a stopped run is completed."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartlens.plans import erasure
@@ -47,3 +48,39 @@ def test_a_stopped_run_is_completed(spark, scratch, monkeypatch):
     assert left(spark, scratch) == sorted(map(str, ROWS))
     complete(spark, scratch)
     assert left(spark, scratch) == sorted(str(r) for r in ROWS if r[7] != 1)
+
+
+def test_remaining_rows_are_not_sorted_by_month(spark, scratch, monkeypatch):
+    erasure.store_events(events(spark, ROWS, 2), scratch)
+    partitioned = []  # Spark sorts the rows of each task before it writes them to partitions
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *names: partitioned.append(names) or self)
+    erasure.erase_users(spark, scratch, ids(spark, 1))
+    assert partitioned == []
+    assert left(spark, scratch) == sorted(str(r) for r in ROWS if r[7] != 1)
+
+
+def test_what_a_stopped_run_prepared_for_other_months_goes(spark, scratch, monkeypatch):
+    erasure.store_events(events(spark, ROWS, 2), scratch)
+    write = DataFrameWriter.parquet
+
+    def stop_before_ready(self, path, *args, **options):
+        if path.endswith("/ready"):
+            raise KeyboardInterrupt
+        write(self, path, *args, **options)
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(DataFrameWriter, "parquet", stop_before_ready)
+        erasure.erase_users(spark, scratch, ids(spark, 2))
+    erasure.erase_users(spark, scratch, ids(spark, 1, 3))
+    assert left(spark, scratch) == sorted(str(r) for r in ROWS if r[7] not in (1, 3))
+    everything = spark.read.option("recursiveFileLookup", True).schema("user_id bigint").parquet(scratch)
+    assert everything.where("user_id in (1, 3)").count() == 0
+
+
+def test_an_empty_table_and_rows_without_time_or_user(spark, scratch):
+    rows = [event(None, user=1), event(None, user=None), event(0, user=None, session=None), event(0, user=1), event(0, user=1)]
+    for name, some in (("odd", rows), ("empty", [])):
+        erasure.store_events(events(spark, some), f"{scratch}/{name}")
+        found = erasure.erase_users(spark, f"{scratch}/{name}", ids(spark, 1, None))
+        assert sorted(as_tuples(found)) == ([("2024-01", 1, 2, 1), ("undated", 1, 1, 1)] if some else [])
+        assert left(spark, f"{scratch}/{name}") == sorted(str(r) for r in some if r[7] != 1)
