data_profile_report: measure the columns once for both reports

Symptom: The overview and the profile of a table each scan it for measures of its columns, besides one scan each for repeated rows and for distinct values.
Evidence: Over 5.5 million events (0.09 GB) four stages read the whole table, 22.0 million rows in all.
Fix: Row count, missing values, size and skewness come from one aggregation, whose single row both reports use.
Effect: at 1 GB of input CPU 790 -> 751 s, shuffle 4.65 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.78 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4309 -> 3243 s, shuffle 30.15 -> 30.15 GB, spill 0.00 -> 0.00 GB, read 23.58 -> 17.69 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 807 -> 730 s, shuffle 4.67 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.74 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -50,16 +50,34 @@ def _cell_bytes(field: T.StructField) -> F.Column:
     return F.when(c.isNotNull(), F.lit(width).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
-def profile_overview(df: DataFrame) -> DataFrame:
-    """One row: rows, columns, missing cells and share, duplicate rows, logical bytes, column kinds."""
+def column_measures(df: DataFrame) -> DataFrame:
+    """One row: ``rows``, ``size_bytes`` and, for column ``i``, missing values ``m{i}`` and, if numeric, skewness ``s{i}``.
+
+    Measures that a caller doesn't select are not computed.
+    """
+    fields = df.schema.fields
+    size = sum((F.sum(_cell_bytes(f)) for f in fields), F.lit(0).cast("bigint"))
+    aggs = [F.count(F.lit(1)).alias("rows"), size.alias("size_bytes")]
+    for i, f in enumerate(fields):
+        aggs.append(F.count_if(_missing(f)).alias(f"m{i}"))
+        if is_numeric(f.dataType):
+            x = F.col(f.name).cast("double")
+            aggs.append(F.when(F.var_pop(x) > 0, F.skewness(x)).alias(f"s{i}"))
+    return df.agg(*aggs)
+
+
+def profile_overview(df: DataFrame, measures: DataFrame | None = None) -> DataFrame:
+    """One row: rows, columns, missing cells and share, duplicate rows, logical bytes, column kinds.
+
+    ``measures`` are the ``column_measures`` of the table, if the caller has them already.
+    """
     fields = df.schema.fields
     ncols = len(fields)
     numeric = sum(1 for f in fields if is_numeric(f.dataType))
-    missing = sum((F.count_if(_missing(f)) for f in fields), F.lit(0).cast("bigint"))
-    size = sum((F.sum(_cell_bytes(f)) for f in fields), F.lit(0).cast("bigint"))
+    missing = sum((F.col(f"m{i}") for i in range(ncols)), F.lit(0).cast("bigint"))
     distinct_rows = equal_rows_together(df).distinct().agg(F.count(F.lit(1))).scalar()
-    main = df.agg(F.count(F.lit(1)).alias("rows"), missing.alias("missing_cells"), size.alias("size_bytes"))
-    return main.select(
+    measures = column_measures(df) if measures is None else measures
+    return measures.select("rows", missing.alias("missing_cells"), "size_bytes").select(
         F.col("rows").cast("bigint"),
         F.lit(ncols).cast("int").alias("columns"),
         F.col("missing_cells").cast("bigint"),
@@ -201,32 +219,30 @@ def column_types(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
 
-def data_profile(df: DataFrame, skew_threshold: float = 1.0, cardinality_threshold: int = 50) -> DataFrame:
+def data_profile(
+    df: DataFrame, skew_threshold: float = 1.0, cardinality_threshold: int = 50, measures: DataFrame | None = None
+) -> DataFrame:
     """Per column: type, missing values, distinct values, skewness and flags.
 
     Missing counts and skewness come from one aggregation pass and distinct
-    values from one pass over the unpivoted cells: two scans of the table.
+    values from one pass over the unpivoted cells: two scans of the table, or
+    one if the caller has its ``column_measures`` already.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(_missing(f)).alias(f"m{i}"))
-        if is_numeric(f.dataType):
-            x = F.col(f.name).cast("double")
-            aggs.append(F.when(F.var_pop(x) > 0, F.skewness(x)).alias(f"s{i}"))
     entries = [
         F.struct(
             F.lit(i).alias("position"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("spark_type"),
             F.col(f"m{i}").cast("bigint").alias("missing"),
-            F.try_divide(F.col(f"m{i}").cast("double"), F.col("__rows").cast("double")).alias("missing_share"),
+            F.try_divide(F.col(f"m{i}").cast("double"), F.col("rows").cast("double")).alias("missing_share"),
             (F.col(f"s{i}") if is_numeric(f.dataType) else F.lit(None).cast("double")).alias("skewness"),
             F.lit(is_numeric(f.dataType)).alias("numeric"),
         )
         for i, f in enumerate(fields)
     ]
-    per_column = df.agg(*aggs).select(F.inline(F.array(*entries)))
+    measures = column_measures(df) if measures is None else measures
+    per_column = _unpivot(measures, entries)
     counts = F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint")
     return (
         per_column.join(distinct_counts(df), "position", "left")

@@ -230,12 +230,18 @@ def session_analysis_report(ev: DataFrame, dest: str, bins: int = 10, show: bool
 
 
 def data_profile_report(df: DataFrame, dest: str, show: bool = True) -> DataFrame:
-    """Write the one-row overview and the per-column profile of a table as reports."""
-    write_counted(profiling.profile_overview(df), dest, "profile_overview", 1, show)
+    """Write the one-row overview and the per-column profile of a table as reports.
+
+    The table is scanned three times: for its repeated rows, for the distinct values
+    of its columns, and once for all other measures, which both reports share.
+    """
+    measures = profiling.column_measures(df).cache()  # one row
+    write_counted(profiling.profile_overview(df, measures), dest, "profile_overview", 1, show)
     # One row per column: kept in memory so the caller's use of the result
     # does not profile the table a second time.
-    report = profiling.data_profile(df).cache()
+    report = profiling.data_profile(df, measures=measures).cache()
     write_counted(report, dest, "data_profile", 20, show)
+    measures.unpersist()
     return report
 
 

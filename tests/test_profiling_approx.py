@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import approx, profiling, sessions
 from cartlens.operators.sales import purchases
-from tests.conftest import event, events
+from cartlens.plans import reports
+from cartlens.schema import EVENT_SCHEMA
+from tests.conftest import as_tuples, event, events
 
 
 def test_profile_of_a_small_table(spark):
@@ -22,6 +24,34 @@ def test_profile_of_a_small_table(spark):
     assert missing["brand"] == (6, 2) and missing["category_code"] == (5, 1) and missing["event_time"] == (1, 0)
 
 
+def test_profile_report_reads_its_table_three_times(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [event(0, brand=None), event(0, brand=None), event(None, code="", user=None, session=None), event(5, price="3.00")]
+    table = events(spark, rows)
+    report = reports.data_profile_report(table.mapInArrow(count, EVENT_SCHEMA), scratch, show=False)
+    assert as_tuples(report) == as_tuples(profiling.data_profile(table))
+    written = spark.read.option("header", True).csv(f"{scratch}/results/profile_overview")
+    assert [str(v) for v in written.first()] == [str(v) for v in profiling.profile_overview(table).first()]
+    assert read.value == 3 * len(rows)
+
+
+def test_measures_that_are_not_asked_for_are_not_computed(spark):
+    overview = profiling.profile_overview(events(spark, [event()]))
+    assert "skewness" not in overview._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_profiles_of_an_empty_table(spark):
+    table = events(spark, [])
+    assert as_tuples(profiling.profile_overview(table)) == [(0, 9, 0, None, 0, 0, 4, 5)]
+    assert {r[2:] for r in as_tuples(profiling.data_profile(table))} == {(0, None, 0, None, False, False)}
+
+
 def test_skewness_is_null_for_a_constant_column(spark):
     rows = [event(i, price="2.00", user=i) for i in range(5)]
     dist = {r.column_name: r for r in profiling.profile_distribution(events(spark, rows)).collect()}
