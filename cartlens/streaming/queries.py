@@ -185,8 +185,9 @@ def unseen_events(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     columns = [*EVENT_COLUMNS, "event_date"]
     found = rows.select(*EVENT_COLUMNS, day.alias("event_date"), F.lit(False).alias("known"))
     if stored is not None:
-        dates = found.select("event_date").distinct()
-        stored = stored.join(F.broadcast(dates), "event_date", "left_semi")
+        # A list of calendar days lets Spark skip the folders of all others, which a join would read.
+        days = [r["event_date"] for r in found.select("event_date").distinct().collect()]
+        stored = stored.where(F.col("event_date").isin(days))
         found = found.unionByName(stored.select(*columns, F.lit(True).alias("known")))
     found = found.withColumn("place", F.xxhash64(*EVENT_COLUMNS)).repartitionByRange("event_date", "place")
     fresh = found.groupBy(*columns, "place").agg(F.max("known").alias("known")).where(~F.col("known"))

@@ -1,12 +1,15 @@
 """Streams over landing files with late rows equal the batch results, across restarts."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 
 from cartlens.operators import activity, prepare, sales, sessions, visits
+from cartlens.schema import EVENT_COLUMNS
 from cartlens.sources.csv_lines import ingest_event_lines
 from cartlens.streaming import queries as q
+from cartlens.streaming.sinks import EpochTable
 from tests.conftest import as_tuples, event, events
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -75,6 +78,21 @@ def test_aggregating_streams_equal_batch_results_across_restarts(spark, scratch,
         assert got == want, name
 
 
+def test_new_events_are_compared_with_their_own_days_only(spark, scratch):
+    table = EpochTable(scratch)
+    stored = [event(0), event(None), event(0, user=None, session=None), event(2 * 86400)]
+    q.append_new(table, events(spark, stored), 0)
+    (other_day,) = pathlib.Path(scratch).glob("epoch=0/event_date=2024-01-03/*.parquet")
+    (other_day.parent / f".{other_day.name}.crc").unlink()
+    other_day.write_bytes(b"made up for this test: a file that can't be read as Parquet")
+    again = [event(0), event(0), event(None), event(None, user=8), event(0, user=None, session=None), event(5), event(5)]
+    q.append_new(table, events(spark, again), 1)
+    fresh = table.read(spark).where("epoch = 1")
+    assert sorted(as_tuples(fresh, EVENT_COLUMNS), key=str) == sorted([event(None, user=8), event(5)], key=str)
+    q.append_new(table, events(spark, []), 2)
+    assert table.read(spark).where("epoch = 2").count() == 0
+
+
 def test_gap_visits_stream_merges_late_rows(spark, scratch, landing):
     first, second, late = _batches(spark)
     paths = q.StreamPaths(f"{scratch}/v/out", f"{scratch}/v/ckpt")
