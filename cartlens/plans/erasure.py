@@ -36,7 +36,9 @@ def erase_users(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
     """
     complete_erasure(spark, table)
     stored = stored_events(spark, table)
-    asked = users.select("user_id").where("user_id is not null").distinct().persist()  # ids only
+    asked = users.select("user_id").where("user_id is not null").distinct()
+    asked.write.mode("overwrite").parquet(f"{table}/erasure/asked")  # a few files, as each month reads them
+    asked = spark.read.schema(asked.schema).parquet(f"{table}/erasure/asked")
     found = stored.select("month", "user_id").join(asked.withColumn("asked", F.lit(True)), "user_id", "left")
     # Rows are added up for each user first, which spreads a busy account and a busy month over tasks.
     found = found.groupBy("month", "user_id", "asked").agg(F.count("*").alias("n")).groupBy("month").agg(
@@ -47,11 +49,11 @@ def erase_users(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
     found.write.mode("overwrite").parquet(f"{table}/erasure/counts")
     found = spark.read.schema(found.schema).parquet(f"{table}/erasure/counts")
     months = found.where("rows_erased > 0").select("month")
-    _clear_kept(spark, table)  # a stopped run may have left other months there
+    _write_empty(spark, f"{table}/erasure/kept", _STORED)  # a stopped run may have left other months there
     for month in [r["month"] for r in months.collect()]:
         kept = stored.where(F.col("month") == month).join(asked, "user_id", "left_anti")
         kept.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{table}/erasure/kept/month={month}")
-    asked.unpersist()
+    _write_empty(spark, f"{table}/erasure/asked", asked.schema)
     months.write.mode("overwrite").parquet(f"{table}/erasure/ready")
     complete_erasure(spark, table)
     return found
@@ -65,13 +67,13 @@ def complete_erasure(spark: SparkSession, table: str) -> None:
     kept = spark.read.schema(_STORED).parquet(f"{table}/erasure/kept")
     for month in ready:  # calendar months; one without rows left is overwritten too
         kept.where(F.col("month") == month).drop("month").write.mode("overwrite").parquet(f"{table}/events/month={month}")
-    spark.createDataFrame([], "month string").write.mode("overwrite").parquet(f"{table}/erasure/ready")
-    _clear_kept(spark, table)
+    _write_empty(spark, f"{table}/erasure/ready", "month string")
+    _write_empty(spark, f"{table}/erasure/kept", _STORED)
 
 
-def _clear_kept(spark: SparkSession, table: str) -> None:
-    """Put an empty table in place of the prepared months."""
-    spark.createDataFrame([], _STORED).write.mode("overwrite").parquet(f"{table}/erasure/kept")
+def _write_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> None:
+    """Put an empty table in place of the one at ``path``."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
 # --- DuckDB check queries ------------------------------------------------------

@@ -59,6 +59,19 @@ def test_remaining_rows_are_not_sorted_by_month(spark, scratch, monkeypatch):
     assert left(spark, scratch) == sorted(str(r) for r in ROWS if r[7] != 1)
 
 
+def test_the_list_of_users_is_worked_out_once(spark, scratch):
+    erasure.store_events(events(spark, ROWS, 2), scratch)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    erasure.erase_users(spark, scratch, ids(spark, 1, 2, 3).mapInArrow(count, "user_id bigint"))
+    assert read.value == 3
+
+
 def test_what_a_stopped_run_prepared_for_other_months_goes(spark, scratch, monkeypatch):
     erasure.store_events(events(spark, ROWS, 2), scratch)
     write = DataFrameWriter.parquet
